@@ -191,8 +191,13 @@ def resolve(df: DataFrame, r: str = "ref", b: str = "base", out: str = "abs") ->
     Adds scheme, user, host, has_auth, opaque, omit_host, path (escaped, dots
     removed), query, force and frag.
     """
-    R = lambda s: F.col(f"{r}_{s}")
-    B = lambda s: F.col(f"{b}_{s}")
+
+    def R(s: str) -> Column:
+        return F.col(f"{r}_{s}")
+
+    def B(s: str) -> Column:
+        return F.col(f"{b}_{s}")
+
     absolute = R("has_scheme") | (R("has_auth") & ((R("host") != "") | R("user").isNotNull()))
     inherit_query = (R("path_raw") == "") & ~R("force") & (R("query") == "")
     base_dir = F.regexp_extract(B("path"), r"^(.*/)", 1)
