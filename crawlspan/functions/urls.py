@@ -1,20 +1,28 @@
-"""URL parsing, resolution and canonicalisation as built-in Spark expressions.
-
-The rules are those of a strict URI-reference parser (RFC 3986 with the usual
-web-crawler behaviour): a reference fails to parse on a control character
-before the fragment, a bad percent escape, an invalid host or port, or a colon
-in the first segment of a scheme-less relative path. Resolution removes dot
-segments (RFC 3986 section 5.2.4) on percent-encoded paths. Canonical form
-drops query and fragment and lower-cases the decoded path one character at a
-time, re-encoding with upper-case hex only when needed.
-
-Everything runs JVM-side inside whole-stage code generation; each stage is a
-separate ``select`` so no large expression is evaluated twice.
+"""URL references: parse, resolve against a page, keep web links, canonicalise.
+
+The per-anchor work is a small pure-Python helper (:func:`link_fields`) that
+Spark calls through an Arrow-batched pandas UDF over exploded anchors, so the
+query plans stay small; grouping, joining and counting of links stay in Spark.
+Two cheap column expressions (:func:`host_of`, :func:`path_of`) serve the
+robots, scheduling and host reports, which only need the host and path of
+already-absolute URLs.
+
+Rules follow a strict RFC 3986 URI-reference parser with the usual crawler
+behaviour: a reference fails on a control character before the fragment, a
+bad percent escape, an invalid host or port, or a colon in the first segment
+of a scheme-less relative path. Resolution removes dot segments on the
+percent-encoded path (RFC 3986 section 5.2.4). The canonical form drops query
+and fragment and lower-cases the decoded path one character at a time,
+re-encoding with upper-case hex only when something changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters a path may hold unescaped after re-encoding (besides ASCII letters and digits).
@@ -24,261 +32,238 @@ FRAGMENT_SAFE = "-_.~$&+,/:;=?@!()*"
 # Characters a host may hold unescaped after re-encoding.
 HOST_SAFE = "-_.~!$&'()*+,;=:[]<>\""
 
-# Characters that leave an already-encoded path (or fragment) spelling as it is.
-_VALID_PATH_RE = r"^[A-Za-z0-9\-_.~$&+,/:;=@!'()*\[\]%]*$"
-_VALID_FRAGMENT_RE = r"^[A-Za-z0-9\-_.~$&+,/:;=?@!'()*\[\]%]*$"
-_BAD_ESCAPE_RE = r"%(?![0-9A-Fa-f]{2})"
-_HOST_CHARS_RE = r"^(?:[A-Za-z0-9\-_.~!$&'()*+,;=:\[\]<>\"%]|[^\x00-\x7f])*$"
-_HOST_BAD_ESCAPE_RE = r"%(?!25|[89A-Fa-f][0-9A-Fa-f])"
-_USERINFO_RE = r"^[A-Za-z0-9\-._:~!$&'()*+,;=%@]*$"
-_CTL_RE = r"[\x00-\x1f\x7f]"
-
-
-def _c(x: str | Column) -> Column:
-    return F.col(x) if isinstance(x, str) else x
-
-
-def escape(s: Column, safe: str) -> Column:
-    """Percent-encode every byte except ASCII letters, digits and ``safe``, upper-case hex."""
-    e = F.url_encode(s)
-    e = F.replace(e, F.lit("+"), F.lit("%20"))
-    e = F.replace(e, F.lit("*"), F.lit("%2A"))
-    for ch in safe:
-        if ch in "-_.":
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.\-]*:")
+_CTL = re.compile(r"[\x00-\x1f\x7f]")
+_BAD_ESCAPE = re.compile(r"%(?![0-9A-Fa-f]{2})")
+_VALID_PATH = re.compile(r"[A-Za-z0-9\-_.~$&+,/:;=@!'()*\[\]%]*")
+_VALID_FRAGMENT = re.compile(r"[A-Za-z0-9\-_.~$&+,/:;=?@!'()*\[\]%]*")
+_HOST_CHARS = re.compile(r"(?:[A-Za-z0-9\-_.~!$&'()*+,;=:\[\]<>\"%]|[^\x00-\x7f])*")
+_HOST_BAD_ESCAPE = re.compile(r"%(?!25|[89A-Fa-f][0-9A-Fa-f])")
+_USERINFO = re.compile(r"[A-Za-z0-9\-._:~!$&'()*+,;=%@]*")
+_PORT = re.compile(r"(:[0-9]*)?")
+_PORT_SUFFIX = re.compile(r":[0-9]*$")
+
+# Upper-case letters whose simple lower-case mapping differs from str.lower():
+# capital I with dot above (no combining dot) and capital sigma (no final form).
+_SIMPLE_LOWER = str.maketrans({"İ": "i", "Σ": "σ"})
+
+
+def simple_lower(s: str) -> str:
+    """Lower-case one character at a time, without expansion or the final-sigma rule."""
+    return s.translate(_SIMPLE_LOWER).lower()
+
+
+def escape(s: str, safe: str) -> str:
+    """Percent-encode UTF-8 bytes except ASCII letters, digits and ``safe`` (upper-case hex)."""
+    return quote(s, safe=safe, encoding="utf-8", errors="strict")
+
+
+def unescape(s: str) -> str:
+    """Percent-decode as UTF-8 ('+' stays '+'; invalid UTF-8 becomes U+FFFD)."""
+    return unquote(s, encoding="utf-8", errors="replace") if "%" in s else s
+
+
+@dataclass
+class Ref:
+    """A parsed URI reference; ``host`` is decoded and includes any port."""
+
+    scheme: str = ""
+    user: str | None = None
+    host: str = ""
+    has_auth: bool = False
+    opaque: str | None = None
+    omit_host: bool = False
+    path_raw: str = ""
+    path: str = ""
+    query: str = ""
+    force_query: bool = False
+    fragment: str | None = None
+
+
+def _escaped_path(raw: str) -> str:
+    """The path as written back: its own spelling when validly encoded, else re-encoded."""
+    return raw if _VALID_PATH.fullmatch(raw) else escape(unescape(raw), PATH_SAFE)
+
+
+def parse_ref(s: str) -> Ref | None:
+    """Parse a URI reference; None when it does not parse."""
+    pre, hash_sign, fragment = s.partition("#")
+    if _CTL.search(pre) or pre.startswith(":"):
+        return None
+    m = _SCHEME.match(pre)
+    scheme = m.group(0)[:-1].lower() if m else ""
+    rest = pre[m.end():] if m else pre
+    if rest.endswith("?") and rest.count("?") == 1:
+        rest, query, force = rest[:-1], "", True
+    else:
+        rest, _, query = rest.partition("?")
+        force = False
+    ref = Ref(scheme=scheme, query=query, force_query=force, fragment=fragment if hash_sign else None)
+    if scheme and not rest.startswith("/"):
+        ref.opaque = rest
+        path_raw = ""
+    elif not scheme and ":" in rest.split("/", 1)[0]:
+        return None
+    elif rest.startswith("//") and (scheme or not rest.startswith("///")):
+        authority, slash, tail = rest[2:].partition("/")
+        path_raw = slash + tail
+        user, at, hostport = authority.rpartition("@")
+        if at:
+            if not _USERINFO.fullmatch(user) or _BAD_ESCAPE.search(user):
+                return None
+            ref.user = user
+        if hostport.startswith("["):
+            if "]" not in hostport:
+                return None
+            port = hostport[hostport.rindex("]") + 1:]
+        else:
+            port = hostport[hostport.rindex(":"):] if ":" in hostport else ""
+        if not _PORT.fullmatch(port):
+            return None
+        if not _HOST_CHARS.fullmatch(hostport) or _HOST_BAD_ESCAPE.search(hostport):
+            return None
+        ref.host = unescape(hostport)
+        ref.has_auth = True
+    else:
+        path_raw = rest
+    if _BAD_ESCAPE.search(path_raw) or (ref.fragment is not None and _BAD_ESCAPE.search(ref.fragment)):
+        return None
+    ref.path_raw = path_raw
+    ref.path = _escaped_path(path_raw)
+    return ref
+
+
+def remove_dots(path: str) -> str:
+    """Remove '.' and '..' segments; the result starts with exactly one '/' (or is '')."""
+    if path == "":
+        return ""
+    segs = path.split("/")
+    out: list[str] = []
+    for seg in segs:
+        if seg == ".":
             continue
-        e = F.replace(e, F.lit("%{:02X}".format(ord(ch))), F.lit(ch))
-    return e
-
-
-def unescape(s: Column) -> Column:
-    """Percent-decode (UTF-8); '+' stays '+'."""
-    return F.try_url_decode(F.replace(s, F.lit("+"), F.lit("%2B")))
-
-
-def simple_lower(s: Column) -> Column:
-    """Lower-case one character at a time (capital I with dot and sigma mapped simply)."""
-    return F.lower(F.translate(s, "İΣ", "iσ"))
-
+        if seg == "..":
+            out = out[:-1] if len(out) > 1 else []
+        else:
+            out.append(seg)
+    r = "/" + "/".join(out) + ("/" if segs[-1] in (".", "..") else "")
+    return r[1:] if r.startswith("//") else r
+
+
+def resolve(ref: Ref, base: Ref) -> Ref:
+    """Resolve ``ref`` against ``base`` (RFC 3986 section 5.2)."""
+    absolute = bool(ref.scheme) or (ref.has_auth and (ref.host != "" or ref.user is not None))
+    if absolute:
+        return Ref(
+            scheme=ref.scheme or base.scheme, user=ref.user, host=ref.host, has_auth=ref.has_auth,
+            opaque=ref.opaque, omit_host=bool(ref.scheme) and not ref.has_auth and ref.opaque is None,
+            path=remove_dots(ref.path), query=ref.query, force_query=ref.force_query, fragment=ref.fragment,
+        )
+    if ref.path == "":
+        merged = base.path
+    elif ref.path.startswith("/"):
+        merged = ref.path
+    else:
+        merged = base.path[: base.path.rfind("/") + 1] + ref.path
+    out = Ref(
+        scheme=base.scheme, user=base.user, host=base.host, has_auth=base.has_auth,
+        path=remove_dots(merged), query=ref.query, force_query=ref.force_query, fragment=ref.fragment,
+    )
+    if ref.path_raw == "" and not ref.force_query and ref.query == "":
+        out.query, out.force_query = base.query, False
+        if not ref.fragment:
+            out.fragment = base.fragment
+    return out
 
-def escaped_path(raw: Column) -> Column:
-    """The path as it is written back: its own spelling when validly encoded, else re-encoded."""
-    return F.when(raw.rlike(_VALID_PATH_RE), raw).otherwise(escape(unescape(raw), PATH_SAFE))
 
-
-def remove_dots(full: Column) -> Column:
-    """Remove '.' and '..' segments; the result starts with exactly one '/' (or is '')."""
-    segs = F.split(full, "/", -1)
-    acc = F.aggregate(
-        segs,
-        F.array().cast("array<string>"),
-        lambda s, e: F.when(e == ".", s)
-        .when(e == "..", F.when(F.size(s) > 1, F.slice(s, 1, F.size(s) - 1)).otherwise(F.array().cast("array<string>")))
-        .otherwise(F.concat(s, F.array(e))),
-    )
-    last = F.element_at(segs, -1)
-    r0 = F.concat(F.lit("/"), F.array_join(acc, "/"), F.when(last.isin(".", ".."), F.lit("/")).otherwise(F.lit("")))
-    r = F.when(r0.startswith("//"), F.substring(r0, 2, 1 << 30)).otherwise(r0)
-    return F.when(full == "", F.lit("")).otherwise(r)
-
-
-def parse_fields(url: str | Column, p: str) -> list[Column]:
-    """Columns ``{p}_*`` describing a URI reference (stage 1 of parsing)."""
-    u = _c(url)
-    pre = F.substring_index(u, "#", 1)
-    has_frag = F.instr(u, "#") > 0
-    frag = F.when(has_frag, F.regexp_extract(u, r"(?s)^[^#]*#(.*)$", 1))
-    scheme = F.regexp_extract(pre, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
-    rest0 = F.when(scheme != "", F.substring(pre, F.length(scheme) + 2, 1 << 30)).otherwise(pre)
-    return [
-        u.alias(f"{p}_in"),
-        pre.rlike(_CTL_RE).alias(f"{p}_ctl"),
-        pre.startswith(":").alias(f"{p}_noscheme_err"),
-        F.lower(scheme).alias(f"{p}_scheme"),
-        rest0.alias(f"{p}_rest0"),
-        frag.alias(f"{p}_frag"),
-    ]
-
-
-def parse_split(p: str) -> list[Column]:
-    """Stage 2: query, authority and path from the scheme-less rest."""
-    rest0 = F.col(f"{p}_rest0")
-    scheme = F.col(f"{p}_scheme")
-    n_q = F.length(rest0) - F.length(F.replace(rest0, F.lit("?"), F.lit("")))
-    force = rest0.endswith("?") & (n_q == 1)
-    rest = F.when(force, F.expr(f"substring({p}_rest0, 1, length({p}_rest0) - 1)")).otherwise(
-        F.substring_index(rest0, "?", 1)
-    )
-    query = F.when(force, F.lit("")).when(F.instr(rest0, "?") > 0, F.regexp_extract(rest0, r"^[^?]*\?(.*)$", 1))
-    return [
-        force.alias(f"{p}_force"),
-        rest.alias(f"{p}_rest"),
-        F.coalesce(query, F.lit("")).alias(f"{p}_query"),
-        (scheme != "").alias(f"{p}_has_scheme"),
-    ]
-
-
-def parse_parts(p: str) -> list[Column]:
-    """Stage 3: opaque, authority, userinfo, host and raw path."""
-    rest = F.col(f"{p}_rest")
-    has_scheme = F.col(f"{p}_has_scheme")
-    opaque = has_scheme & ~rest.startswith("/")
-    colon_err = ~has_scheme & ~rest.startswith("/") & F.substring_index(rest, "/", 1).contains(":")
-    has_auth = rest.startswith("//") & (has_scheme | ~rest.startswith("///"))
-    authority = F.when(has_auth, F.regexp_extract(rest, r"^//([^/]*)", 1))
-    path = F.when(has_auth, F.regexp_extract(rest, r"^//[^/]*(.*)$", 1)).when(opaque, F.lit("")).otherwise(rest)
-    return [
-        opaque.alias(f"{p}_opaque"),
-        colon_err.alias(f"{p}_colon_err"),
-        has_auth.alias(f"{p}_has_auth"),
-        F.when(authority.contains("@"), F.regexp_extract(authority, r"^(.*)@", 1)).alias(f"{p}_user"),
-        F.regexp_replace(authority, r"^.*@", "").alias(f"{p}_hostport"),
-        path.alias(f"{p}_path_raw"),
-    ]
-
-
-def parse_check(p: str) -> list[Column]:
-    """Stage 4: validity and the decoded host, escaped path and host for output."""
-    hp = F.coalesce(F.col(f"{p}_hostport"), F.lit(""))
-    bracket = hp.startswith("[")
-    port_part = F.when(
-        bracket, F.regexp_extract(hp, r"^\[.*\](.*)$", 1)
-    ).otherwise(F.when(hp.contains(":"), F.regexp_extract(hp, r"(:[^:]*)$", 1)).otherwise(F.lit("")))
-    port_bad = (bracket & ~hp.rlike(r"\]")) | ~port_part.rlike(r"^(:[0-9]*)?$")
-    host_bad = ~hp.rlike(_HOST_CHARS_RE) | hp.rlike(_HOST_BAD_ESCAPE_RE)
-    user = F.col(f"{p}_user")
-    user_bad = user.isNotNull() & (~user.rlike(_USERINFO_RE) | user.rlike(_BAD_ESCAPE_RE))
-    path_raw = F.col(f"{p}_path_raw")
-    frag = F.col(f"{p}_frag")
-    err = (
-        F.col(f"{p}_ctl")
-        | F.col(f"{p}_noscheme_err")
-        | F.col(f"{p}_colon_err")
-        | port_bad
-        | host_bad
-        | user_bad
-        | path_raw.rlike(_BAD_ESCAPE_RE)
-        | F.coalesce(frag.rlike(_BAD_ESCAPE_RE), F.lit(False))
-    )
-    host = F.when(hp.contains("%"), unescape(hp)).otherwise(hp)
-    return [
-        (~err).alias(f"{p}_ok"),
-        host.alias(f"{p}_host"),
-        escaped_path(path_raw).alias(f"{p}_path"),
-    ]
-
-
-def with_parsed(df: DataFrame, url: str, p: str) -> DataFrame:
-    """Add the ``{p}_*`` columns that describe the parsed URL reference in column ``url``."""
-    keep = [F.col(c) for c in df.columns]
-    df = df.select(*keep, *parse_fields(url, p))
-    keep = [F.col(c) for c in df.columns]
-    df = df.select(*keep, *parse_split(p))
-    keep = [F.col(c) for c in df.columns]
-    df = df.select(*keep, *parse_parts(p))
-    keep = [F.col(c) for c in df.columns]
-    df = df.select(*keep, *parse_check(p))
-    drop = [f"{p}_{s}" for s in ("ctl", "noscheme_err", "rest0", "colon_err", "hostport")]
-    return df.drop(*drop)
-
-
-def host_out(host: Column) -> Column:
-    return F.when(host.rlike(r"[^\x00-\x7f]"), escape(host, HOST_SAFE)).otherwise(host)
-
-
-def resolve(df: DataFrame, r: str = "ref", b: str = "base", out: str = "abs") -> DataFrame:
-    """Resolve parsed reference ``r`` against parsed base ``b``: adds ``{out}_*`` columns.
-
-    Adds scheme, user, host, has_auth, opaque, omit_host, path (escaped, dots
-    removed), query, force and frag.
-    """
-
-    def R(s: str) -> Column:
-        return F.col(f"{r}_{s}")
-
-    def B(s: str) -> Column:
-        return F.col(f"{b}_{s}")
-
-    absolute = R("has_scheme") | (R("has_auth") & ((R("host") != "") | R("user").isNotNull()))
-    inherit_query = (R("path_raw") == "") & ~R("force") & (R("query") == "")
-    base_dir = F.regexp_extract(B("path"), r"^(.*/)", 1)
-    merged = (
-        F.when(R("path") == "", B("path"))
-        .when(R("path").startswith("/"), R("path"))
-        .otherwise(F.concat(base_dir, R("path")))
-    )
-    keep = [F.col(c) for c in df.columns]
-    return df.select(
-        *keep,
-        F.when(R("has_scheme"), R("scheme")).otherwise(B("scheme")).alias(f"{out}_scheme"),
-        F.when(absolute, R("user")).otherwise(B("user")).alias(f"{out}_user"),
-        F.when(absolute, R("host")).otherwise(B("host")).alias(f"{out}_host"),
-        F.when(absolute, R("has_auth")).otherwise(B("has_auth")).alias(f"{out}_has_auth"),
-        (absolute & R("opaque")).alias(f"{out}_opaque"),
-        (absolute & R("has_scheme") & ~R("has_auth") & ~R("opaque")).alias(f"{out}_omit_host"),
-        F.when(absolute & R("opaque"), R("rest")).alias(f"{out}_opaque_text"),
-        F.when(absolute, remove_dots(R("path"))).otherwise(remove_dots(merged)).alias(f"{out}_path"),
-        F.when(~absolute & inherit_query, B("query")).otherwise(R("query")).alias(f"{out}_query"),
-        F.when(~absolute & inherit_query, F.lit(False)).otherwise(R("force")).alias(f"{out}_force"),
-        F.when(
-            ~absolute & inherit_query & (F.coalesce(R("frag"), F.lit("")) == ""), B("frag")
-        ).otherwise(R("frag")).alias(f"{out}_frag"),
-    )
+def _host_text(host: str) -> str:
+    return escape(host, HOST_SAFE) if not host.isascii() else host
 
 
-def authority_text(p: str) -> Column:
-    """'//user@host' part of a resolved URL, or '' when it is omitted."""
-    user = F.col(f"{p}_user")
-    host = F.col(f"{p}_host")
-    show = (host != "") | user.isNotNull() | (~F.col(f"{p}_omit_host") & (F.col(f"{p}_path") != ""))
-    return F.when(
-        show,
-        F.concat(F.lit("//"), F.when(user.isNotNull(), F.concat(user, F.lit("@"))).otherwise(F.lit("")), host_out(host)),
-    ).otherwise(F.lit(""))
+def _authority_text(u: Ref) -> str:
+    if u.host != "" or u.user is not None or (not u.omit_host and u.path != ""):
+        user = f"{u.user}@" if u.user is not None else ""
+        return f"//{user}{_host_text(u.host)}"
+    return ""
 
 
-def url_text(p: str, with_query: bool = True, with_fragment: bool = True) -> Column:
-    """Serialise resolved ``{p}_*`` columns back to a URL string."""
-    scheme = F.col(f"{p}_scheme")
-    head = F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit(""))
-    body = F.when(F.col(f"{p}_opaque"), F.col(f"{p}_opaque_text")).otherwise(
-        F.concat(authority_text(p), F.col(f"{p}_path"))
-    )
-    parts = [head, body]
-    if with_query:
-        q = F.col(f"{p}_query")
-        parts.append(
-            F.when(F.col(f"{p}_force") | (q != ""), F.concat(F.lit("?"), q)).otherwise(F.lit(""))
-        )
-    if with_fragment:
-        f = F.col(f"{p}_frag")
-        fe = F.when(f.rlike(_VALID_FRAGMENT_RE), f).otherwise(escape(unescape(f), FRAGMENT_SAFE))
-        parts.append(F.when(F.coalesce(unescape(f), F.lit("")) != "", F.concat(F.lit("#"), fe)).otherwise(F.lit("")))
-    return F.concat(*parts)
+def url_text(u: Ref, with_query: bool = True, with_fragment: bool = True) -> str:
+    """Serialise a resolved reference back to a URL string."""
+    parts = [f"{u.scheme}:" if u.scheme else ""]
+    parts.append(u.opaque if u.opaque is not None else _authority_text(u) + u.path)
+    if with_query and (u.force_query or u.query != ""):
+        parts.append("?" + u.query)
+    if with_fragment and u.fragment and unescape(u.fragment) != "":
+        f = u.fragment
+        parts.append("#" + (f if _VALID_FRAGMENT.fullmatch(f) else escape(unescape(f), FRAGMENT_SAFE)))
+    return "".join(parts)
 
 
-def is_web(p: str) -> Column:
+def is_web(u: Ref) -> bool:
     """Scheme http or https with a non-empty host."""
-    return F.col(f"{p}_scheme").isin("http", "https") & (F.col(f"{p}_host") != "") & ~F.col(f"{p}_opaque")
+    return u.scheme in ("http", "https") and u.host != "" and u.opaque is None
 
 
-def canonical_path(path: Column) -> Column:
+def canonical_path(path: str) -> str:
     """Lower-case the decoded path; keep the spelling when nothing changed, else re-encode."""
     dec = unescape(path)
     low = simple_lower(dec)
-    return F.when(low == dec, path).otherwise(escape(low, PATH_SAFE))
+    return path if low == dec else escape(low, PATH_SAFE)
 
 
-def canonical_text(p: str) -> Column:
+def canonical_text(u: Ref) -> str:
     """scheme://authority + lower-cased path (+ a bare '?' when the reference ended in one)."""
-    return F.concat(
-        F.col(f"{p}_scheme"), F.lit(":"), authority_text(p), canonical_path(F.col(f"{p}_path")),
-        F.when(F.col(f"{p}_force"), F.lit("?")).otherwise(F.lit("")),
+    return f"{u.scheme}:{_authority_text(u)}{canonical_path(u.path)}{'?' if u.force_query else ''}"
+
+
+def canonical_url(url: str) -> str | None:
+    """Canonical form of an absolute web URL (None when it is not one); idempotent."""
+    ref = parse_ref(url)
+    if ref is None:
+        return None
+    u = resolve(ref, ref)
+    return canonical_text(u) if is_web(u) else None
+
+
+# Fields of one anchor, as returned by link_fields.
+LINK_FIELDS = (
+    "ok",          # the page URL and the href both parse
+    "same_host",   # ok, and the href has no host or exactly the page's host (with port)
+    "abs_url",     # the href resolved against the page URL, query and fragment kept
+    "web",         # the resolved URL is http or https with a non-empty host
+    "dst_url",     # canonical form of a web link
+    "open_url",    # web link with the fragment dropped, query and case kept
+    "dst_host",    # the resolved host with any port, as written
+)
+
+
+def link_fields(src_url: str | None, href: str | None, _bases: dict | None = None) -> tuple:
+    """Everything the link operators need about one anchor, as a tuple in LINK_FIELDS order."""
+    if src_url is None or href is None:
+        return (False, False, None, False, None, None, None)
+    if _bases is not None and src_url in _bases:
+        base = _bases[src_url]
+    else:
+        base = parse_ref(src_url)
+        if _bases is not None:
+            _bases[src_url] = base
+    ref = parse_ref(href)
+    if base is None or ref is None:
+        return (False, False, None, False, None, None, None)
+    same = ref.host == "" or ref.host == base.host
+    u = resolve(ref, base)
+    web = is_web(u)
+    return (
+        True, same, url_text(u), web,
+        canonical_text(u) if web else None,
+        url_text(u, with_fragment=False) if web else None,
+        u.host if web else None,
     )
 
 
 def host_of(url: str | Column) -> Column:
     """Host part of an absolute URL, lower-cased, without userinfo or port ('' when none)."""
-    u = _c(url)
+    u = F.col(url) if isinstance(url, str) else url
     authority = F.regexp_extract(u, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
     hostport = F.regexp_replace(authority, r"^.*@", "")
     return F.lower(F.regexp_replace(hostport, r":[0-9]*$", ""))
@@ -286,6 +271,6 @@ def host_of(url: str | Column) -> Column:
 
 def path_of(url: str | Column) -> Column:
     """Path of an absolute URL up to '?' or '#', '/' when empty."""
-    u = _c(url)
+    u = F.col(url) if isinstance(url, str) else url
     p = F.regexp_extract(u, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
     return F.when(p == "", F.lit("/")).otherwise(p)

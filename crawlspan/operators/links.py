@@ -1,18 +1,39 @@
 """Link operators: hrefs, same-host filter, resolution, canonical link graph and link reports.
 
-One parse per current page yields its hrefs; the page URL is parsed once per
-page (before the hrefs are exploded) and every href once per anchor, all with
-built-in expressions from :mod:`crawlspan.functions.urls`.
+One HTML parse per current page yields its hrefs, which are exploded to one
+row per anchor. A single Arrow-batched pandas UDF then describes each anchor
+(parses, same host, resolved URL, web link, canonical URL); every operator
+below is a filter, projection, join or aggregate over those fields, so the
+query plans stay small and Catalyst can prune what a query does not use.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from crawlspan.functions import urls as U
+from crawlspan.functions.urls import LINK_FIELDS, host_of
 from crawlspan.operators.pages import captures, current_pages, failure_reason, is_good
 from crawlspan.operators.text import parse_pages
+from crawlspan.session import ship_package
+
+LINK_TYPE = StructType([
+    StructField(name, BooleanType() if name in ("ok", "same_host", "web") else StringType(), True)
+    for name in LINK_FIELDS
+])
+
+
+def _link_batch(src: pd.Series, href: pd.Series) -> pd.DataFrame:
+    from crawlspan.functions.urls import link_fields
+
+    bases: dict = {}
+    rows = [link_fields(s, h, bases) for s, h in zip(src, href)]
+    return pd.DataFrame(rows, columns=list(LINK_FIELDS))
+
+
+_link_udf = F.pandas_udf(_link_batch, LINK_TYPE)
 
 
 def _pages_with_hrefs(spark: SparkSession, fetches: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -28,51 +49,38 @@ def page_hrefs(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     )
 
 
-def hrefs_with_base(spark: SparkSession, fetches: DataFrame) -> DataFrame:
-    """Hrefs with parsed reference (``ref_*``) and parsed page URL (``base_*``) columns."""
-    pages = _pages_with_hrefs(spark, fetches)
-    pages = U.with_parsed(pages, "url", "base")
-    base_cols = [c for c in pages.columns if c.startswith("base_")]
-    exploded = pages.select(
-        F.col("url").alias("src_url"), *base_cols, F.posexplode("hrefs").alias("pos", "href")
-    ).withColumn("pos", F.col("pos").cast("int"))
-    return U.with_parsed(exploded, "href", "ref")
+def describe_anchors(spark: SparkSession, anchors: DataFrame, src: str = "src_url", href: str = "href") -> DataFrame:
+    """Add the LINK_FIELDS columns describing each (page URL, href) row."""
+    ship_package(spark)
+    return anchors.withColumn("_lf", _link_udf(F.col(src), F.col(href))).select(
+        *[F.col(c) for c in anchors.columns], *[F.col(f"_lf.{f}").alias(f) for f in LINK_FIELDS]
+    )
 
 
-def _same_host(df: DataFrame) -> DataFrame:
-    return df.filter(
-        F.col("base_ok") & F.col("ref_ok") & ((F.col("ref_host") == "") | (F.col("ref_host") == F.col("base_host")))
-    )
+def anchors(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """One row per anchor of the current pages with its LINK_FIELDS."""
+    return describe_anchors(spark, page_hrefs(spark, fetches))
 
 
 def same_host_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Hrefs that parse and have no host or exactly the page's host."""
-    return _same_host(hrefs_with_base(spark, fetches)).select("src_url", "pos", "href")
-
-
-def _resolved(spark: SparkSession, fetches: DataFrame, same_host: bool = True) -> DataFrame:
-    df = hrefs_with_base(spark, fetches)
-    df = _same_host(df) if same_host else df.filter(F.col("base_ok") & F.col("ref_ok"))
-    return U.resolve(df, "ref", "base", "abs")
+    return anchors(spark, fetches).filter("same_host").select("src_url", "pos", "href")
 
 
 def resolve_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Same-host hrefs made absolute against their page URL (query and fragment kept)."""
-    df = _resolved(spark, fetches)
-    return df.select("src_url", "pos", "href", U.url_text("abs").alias("abs_url"))
+    return anchors(spark, fetches).filter("same_host").select("src_url", "pos", "href", "abs_url")
 
 
 def web_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Resolved same-host links whose scheme is http or https and whose host is not empty."""
-    df = _resolved(spark, fetches).filter(U.is_web("abs"))
-    return df.select("src_url", "pos", "href", U.url_text("abs").alias("abs_url"))
+    return anchors(spark, fetches).filter("same_host AND web").select("src_url", "pos", "href", "abs_url")
 
 
 def canonical_links_full(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Canonical same-host links with the pre-canonical ``abs_url`` kept."""
-    df = _resolved(spark, fetches).filter(U.is_web("abs"))
-    df = df.select("src_url", "pos", U.url_text("abs").alias("abs_url"), U.canonical_text("abs").alias("dst_url"))
-    return df.withColumn("dst_key", F.sha2("dst_url", 256))
+    df = anchors(spark, fetches).filter("same_host AND web")
+    return df.select("src_url", "pos", "abs_url", "dst_url", F.sha2("dst_url", 256).alias("dst_key"))
 
 
 def canonical_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
@@ -80,40 +88,25 @@ def canonical_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     return canonical_links_full(spark, fetches).select("src_url", "pos", "dst_url", "dst_key")
 
 
-def canonicalize(df: DataFrame, url: str = "url", out: str = "dst_url") -> DataFrame:
-    """Canonical form of absolute URLs in a column (idempotent on canonical links)."""
-    parsed = U.with_parsed(df, url, "cz")
-    cols = [c for c in df.columns]
-    resolved = U.resolve(parsed, "cz", "cz", "czr")
-    return resolved.select(*cols, F.when(F.col("cz_ok") & U.is_web("czr"), U.canonical_text("czr")).alias(out))
-
-
 def distinct_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """One row per distinct canonical link target."""
     return canonical_links(spark, fetches).select(F.col("dst_url").alias("url"), F.col("dst_key").alias("url_key")).distinct()
 
 
 def outlink_counts(spark: SparkSession, fetches: DataFrame) -> DataFrame:
-    """Canonical links per current page (repeats counted) and distinct targets; zero included."""
-    df = _resolved_with_pages(spark, fetches)
-    return df.groupBy("url").agg(
-        F.count("dst_url").alias("n_links"), F.count_distinct("dst_url").alias("n_distinct")
-    )
-
+    """Canonical links per current page (repeats counted) and distinct targets; zero included.
 
-def _resolved_with_pages(spark: SparkSession, fetches: DataFrame) -> DataFrame:
-    """Every current page with its canonical links (null dst_url for a page without any)."""
+    Pages keep their rows through ``explode_outer``, so a page without links
+    counts 0 without a join back to the page list; the input is already
+    partitioned by page URL, so the count needs no further shuffle.
+    """
     pages = _pages_with_hrefs(spark, fetches)
-    pages = U.with_parsed(pages, "url", "base")
-    base_cols = [c for c in pages.columns if c.startswith("base_")]
-    exploded = pages.select("url", *base_cols, F.explode_outer("hrefs").alias("href"))
-    parsed = U.with_parsed(exploded, "href", "ref")
-    keep = (
-        F.col("base_ok") & F.col("ref_ok") & ((F.col("ref_host") == "") | (F.col("ref_host") == F.col("base_host")))
+    exploded = pages.select("url", F.explode_outer("hrefs").alias("href"))
+    described = describe_anchors(spark, exploded, "url", "href")
+    dst = F.when(F.col("same_host") & F.col("web"), F.col("dst_url"))
+    return described.select("url", dst.alias("dst")).groupBy("url").agg(
+        F.count("dst").alias("n_links"), F.count_distinct("dst").alias("n_distinct")
     )
-    res = U.resolve(parsed, "ref", "base", "abs")
-    dst = F.when(F.col("href").isNotNull() & keep & U.is_web("abs"), U.canonical_text("abs"))
-    return res.select("url", dst.alias("dst_url"))
 
 
 def inlink_counts(spark: SparkSession, fetches: DataFrame) -> DataFrame:
@@ -130,17 +123,16 @@ def inlink_counts(spark: SparkSession, fetches: DataFrame) -> DataFrame:
 
 def open_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """The cross-host link graph: every web link, fragment dropped, query and case kept."""
-    df = _resolved(spark, fetches, same_host=False).filter(U.is_web("abs"))
+    df = anchors(spark, fetches).filter("ok AND web")
     return df.select(
-        "src_url", "pos",
-        U.url_text("abs", with_fragment=False).alias("dst_url"),
-        F.lower(F.regexp_replace(F.col("abs_host"), r":[0-9]*$", "")).alias("dst_host"),
+        "src_url", "pos", F.col("open_url").alias("dst_url"),
+        F.lower(F.regexp_replace("dst_host", r":[0-9]*$", "")).alias("dst_host"),
     )
 
 
 def host_link_matrix(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Anchor counts between hosts (same-host pairs included)."""
-    links = open_links(spark, fetches).withColumn("src_host", U.host_of("src_url"))
+    links = open_links(spark, fetches).withColumn("src_host", host_of("src_url"))
     return links.groupBy("src_host", "dst_host").agg(
         F.count(F.lit(1)).alias("n_anchors"), F.count_distinct("src_url").alias("n_pages")
     )
