@@ -142,13 +142,25 @@ MANIFEST = StructType([
 ])
 
 
+def _file_uri(folder: str) -> str:
+    """A URI for ``folder``: Hadoop-style ``file:/x`` and plain paths become ``file:///x``."""
+    from urllib.parse import urlparse
+
+    parsed = urlparse(folder)
+    if parsed.scheme in ("", "file"):
+        import os
+
+        return "file://" + os.path.abspath(parsed.path)
+    return folder
+
+
 def _write_files(folder: str):
     def write(batches):
         import os
 
         import pyarrow.fs as pafs
 
-        fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + os.path.abspath(folder))
+        fs, root = pafs.FileSystem.from_uri(_file_uri(folder))
         fs.create_dir(root, recursive=True)
         for pdf in batches:
             for name, html in zip(pdf["file_name"], pdf["html"]):

@@ -135,3 +135,11 @@ def test_reindex_from_the_archive(spark, folder):
         expected += [(k, t, n) for t, n in counts.items()]
     missing, extra = frames.diff(expected, frames.spark_rows(jobs.reindex_archive(spark, folder)))
     assert not missing and not extra
+
+
+def test_export_accepts_a_hadoop_style_file_uri(spark, folder, scratch):
+    from crawlspan.sources.tables import read_table
+
+    manifest = AR.export_archive(spark, read_table(spark, folder, "page_archive"), f"file:{scratch}/export")
+    names = {r["file_name"] for r in manifest.collect() if r["ok"]}
+    assert names and names == {n for n in os.listdir(f"{scratch}/export") if n.endswith(".html")}
