@@ -22,6 +22,17 @@ def is_good(status: str = "status", error: str = "error") -> Column:
     return F.coalesce((F.col(status) == 200) & F.col(error).isNull(), F.lit(False))
 
 
+def good_page(status: str = "status", error: str = "error", body: str | None = "body") -> Column:
+    """Filter condition for good pages: status 200, no error and (by default) a body.
+
+    Written as a plain conjunction so Parquet can use ``status = 200`` and the
+    null tests to skip row groups; only use it as a filter, where a null
+    outcome already drops the row. For a boolean column use :func:`is_good`.
+    """
+    cond = (F.col(status) == 200) & F.col(error).isNull()
+    return cond & F.col(body).isNotNull() if body else cond
+
+
 def failure_reason(status: str = "status", error: str = "error") -> Column:
     """The error text, else 'status N', else 'no response'."""
     return F.coalesce(
@@ -48,7 +59,7 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
 
 def ok_pages(fetches: DataFrame) -> DataFrame:
     """Fetch results that are good pages: status 200 and no error, copies once."""
-    return distinct_fetches(fetches.filter(is_good()), *FETCH_COLUMNS)
+    return distinct_fetches(fetches.filter(good_page(body=None)), *FETCH_COLUMNS)
 
 
 def fetch_failures(fetches: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def current_pages(fetches: DataFrame, cols: list[str] | None = None) -> DataFram
     The result is hash-partitioned by ``url``, so later per-page aggregations
     that group by url (and more) need no further shuffle.
     """
-    good = fetches.filter(is_good() & F.col("body").isNotNull())
+    good = fetches.filter(good_page())
     return captures(good, cols)
 
 
@@ -138,7 +149,7 @@ def validate_fetch_results(fetches: DataFrame) -> DataFrame:
 def changed_pages(fetches: DataFrame) -> DataFrame:
     """Consecutive good fetches of a URL whose bodies differ."""
     good = distinct_fetches(
-        fetches.filter(is_good() & F.col("body").isNotNull()), "url", "run_id", "fetched_at", "body"
+        fetches.filter(good_page()), "url", "run_id", "fetched_at", "body"
     ).select("fetch_id", "url", "run_id", "fetched_at", F.sha2("body", 256).alias("h"),
              F.octet_length("body").alias("n"))
     w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")

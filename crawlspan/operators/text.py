@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from crawlspan.operators.pages import current_pages, distinct_fetches, is_good, latest_by, url_key
+from crawlspan.operators.pages import current_pages, distinct_fetches, good_page, latest_by, url_key
 from crawlspan.session import ship_package
 
 PARSED_TYPE = StructType([
@@ -147,7 +147,7 @@ def page_text_stats(spark: SparkSession, fetches: DataFrame) -> DataFrame:
 
 def term_counts_by_run(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Per (run, term): pages using it and its total count, each URL's latest good fetch per run."""
-    good = fetches.filter(is_good() & F.col("body").isNotNull()).select(
+    good = fetches.filter(good_page()).select(
         "run_id", "url", "fetched_at", "fetch_id", "body"
     )
     latest = latest_by(good, ["run_id", "url"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id", "body"])
