@@ -24,6 +24,9 @@ from crawlspan.operators.links import canonical_links
 from crawlspan.operators.pages import captures, is_good, url_key
 from crawlspan.session import work_dir
 
+# Largest round frontier (in URLs, about 100 bytes each) that is broadcast to the edge scan.
+FRONTIER_BROADCAST_ROWS = 2_000_000
+
 FRONTIER = StructType([
     StructField("url", StringType()),
     StructField("depth", IntegerType()),
@@ -158,8 +161,12 @@ def crawl(
             break
         if max_depth is not None and d >= max_depth:
             break
-        current = state.read_round(d).filter(F.col("tried"))
-        targets = current.join(edges, current["url"] == edges["src_url"]).select(F.col("dst_url").alias("url")).distinct()
+        current = state.read_round(d).filter(F.col("tried")).select(F.col("url").alias("src_url"))
+        # A round's frontier is a small committed table, so counting it is cheap. Up to the bound it
+        # is broadcast and the edge table is only scanned; beyond it both sides are shuffled.
+        if current.count() <= FRONTIER_BROADCAST_ROWS:
+            current = F.broadcast(current)
+        targets = edges.join(current, "src_url", "left_semi").select(F.col("dst_url").alias("url")).distinct()
         new = targets.join(state.read_seen(d).select("url"), "url", "left_anti").withColumn("depth", F.lit(d + 1))
         state.write_round(d + 1, _admit(new, scope))
         d += 1
