@@ -42,7 +42,7 @@ def test_scan_decodes_each_codec(spark):
     body = b"<p>caf\xc3\xa9 \xff</p>"  # made-up page with one invalid UTF-8 byte
     rows = [
         ("a", "u1", gzip.compress(body), "gzip", 1),
-        ("b", "u2", gzip.compress(body)[:-6], "gzip", 1),
+        ("b", "u2", gzip.compress(body)[:-6], "gzip", 1),  # made-up cut-off gzip stream
         ("c", "u3", body, "identity", 1),
         ("d", None, zlib.compress(body), None, 1),
         ("e", "u5", body, "brotli", 1),

@@ -69,7 +69,7 @@ def test_half_written_round_is_redone(spark, case, scratch):
     folder, c = case
     seeds, fetches = read_table(spark, folder, "start_urls"), read_table(spark, folder, "fetch_results")
     CR.crawl(spark, seeds, fetches, state_dir=scratch, stop_after_round=1)
-    # An interrupted write of round 2: files but no commit marker.
+    # Made up for the test: an interrupted write of round 2, a damaged file and no commit marker.
     partial = f"{scratch}/frontier/r00002-interrupted"
     os.makedirs(partial)
     with open(f"{partial}/part-00000.parquet", "wb") as f:
