@@ -236,8 +236,7 @@ def distinct_links(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_content(spark: SparkSession, d: str) -> DataFrame:
-    pages = PG.current_pages(_fr(spark, d), ["body", "fetched_at", "fetch_id"])
-    return FR.dedup_content(pages)
+    return FR.dedup_content(FR.content_keys(_fr(spark, d)))
 
 
 # ---------------------------------------------------------------- seen set and frontier

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crawlspan.functions.urls import host_of, path_of
 from crawlspan.operators.numbering import hash_rank
-from crawlspan.operators.pages import captures, url_key
+from crawlspan.operators.pages import captures, current_pages, url_key
 
 # Rules tables up to this many rows are broadcast to the URL side.
 RULES_BROADCAST_ROWS = 1_000_000
@@ -140,9 +140,19 @@ def lookup_pages(frontier: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def dedup_content(pages: DataFrame) -> DataFrame:
-    """One canonical page per identical body: the smallest URL sharing the content hash."""
-    keyed = pages.select("url", F.sha2("body", 256).alias("content_key"))
+def content_keys(fetches: DataFrame) -> DataFrame:
+    """(url, content_key) of every current page; bodies are hashed before any shuffle."""
+    hashed = fetches.withColumn("content_key", F.sha2("body", 256))
+    return current_pages(hashed, ["content_key", "fetched_at", "fetch_id"]).select("url", "content_key")
+
+
+def dedup_content(keyed: DataFrame) -> DataFrame:
+    """One canonical page per identical body: the smallest URL sharing the content hash.
+
+    Takes (url, content_key) rows, one per page. The join back to the per-key
+    groups is keyed on the content hash; a body shared by many pages is a hot
+    key that adaptive execution splits (the group side has one row per key).
+    """
     groups = keyed.groupBy("content_key").agg(F.min("url").alias("canonical_url"), F.count(F.lit(1)).alias("copies"))
     return keyed.join(groups, "content_key").select(
         "url", "content_key", "canonical_url", (F.col("url") == F.col("canonical_url")).alias("is_canonical"), "copies"

@@ -96,11 +96,14 @@ def current_pages(fetches: DataFrame, cols: list[str] | None = None) -> DataFram
 
 
 def latest_captures(fetches: DataFrame) -> DataFrame:
-    """The table of current captures: latest fetch of each URL, whatever its status."""
-    cap = captures(fetches, ["fetch_id", "run_id", "status", "error", "fetched_at", "body"])
+    """The table of current captures: latest fetch of each URL, whatever its status.
+
+    Only the body length is kept, measured before the shuffle, so bodies never move.
+    """
+    sized = fetches.withColumn("body_bytes", F.octet_length("body").cast("long"))
+    cap = captures(sized, ["fetch_id", "run_id", "status", "error", "fetched_at", "body_bytes"])
     return cap.select(
-        "url", url_key().alias("url_key"), "fetch_id", "run_id", "status", "error", "fetched_at",
-        F.octet_length("body").cast("long").alias("body_bytes"),
+        "url", url_key().alias("url_key"), "fetch_id", "run_id", "status", "error", "fetched_at", "body_bytes",
     )
 
 
@@ -114,10 +117,10 @@ def merge_captures(table: DataFrame, new_rows: DataFrame) -> DataFrame:
 def pages_as_of(fetches: DataFrame, as_of) -> DataFrame:
     """Each URL's latest fetch at or before ``as_of``, with a hash of its body."""
     before = fetches.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
-    cap = captures(before, ["fetch_id", "run_id", "status", "fetched_at", "body"])
-    return cap.select(
-        "url", "fetch_id", "run_id", "status", "fetched_at", F.sha2("body", 256).alias("body_sha256"),
-    )
+    # Hash the body before the shuffle; only the 64-character digest moves.
+    hashed = before.withColumn("body_sha256", F.sha2("body", 256))
+    cap = captures(hashed, ["fetch_id", "run_id", "status", "fetched_at", "body_sha256"])
+    return cap.select("url", "fetch_id", "run_id", "status", "fetched_at", "body_sha256")
 
 
 def host_of(url: str | Column = "url") -> Column:
@@ -148,10 +151,12 @@ def validate_fetch_results(fetches: DataFrame) -> DataFrame:
 
 def changed_pages(fetches: DataFrame) -> DataFrame:
     """Consecutive good fetches of a URL whose bodies differ."""
+    # Digest and length are taken before de-duplication, so bodies are never shuffled.
     good = distinct_fetches(
-        fetches.filter(good_page()), "url", "run_id", "fetched_at", "body"
-    ).select("fetch_id", "url", "run_id", "fetched_at", F.sha2("body", 256).alias("h"),
-             F.octet_length("body").alias("n"))
+        fetches.filter(good_page()).select(
+            "fetch_id", "url", "run_id", "fetched_at", F.sha2("body", 256).alias("h"), F.octet_length("body").alias("n")
+        )
+    )
     w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
     prev = good.select(
         "*",

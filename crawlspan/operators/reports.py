@@ -12,9 +12,12 @@ from crawlspan.operators.pages import distinct_fetches, is_good, latest_by
 
 def host_fetch_summary(fetches: DataFrame) -> DataFrame:
     """Per stored host: fetches, good pages, failures, distinct URLs, body bytes, last fetch."""
-    rows = distinct_fetches(fetches, "host", "url", "status", "error", "fetched_at", "body").select(
-        "host", "url", "fetched_at", is_good().alias("_ok"), F.coalesce(F.octet_length("body"), F.lit(0)).alias("_b")
+    # Body length is measured before de-duplication, so bodies are never shuffled.
+    sized = fetches.select(
+        "fetch_id", "host", "url", "fetched_at", is_good().alias("_ok"),
+        F.coalesce(F.octet_length("body"), F.lit(0)).alias("_b"),
     )
+    rows = distinct_fetches(sized)
     agg = rows.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count(F.when(F.col("_ok"), 1)).alias("n_ok"),

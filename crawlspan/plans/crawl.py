@@ -99,10 +99,15 @@ class CrawlState:
         return f"{self.root}/edges"
 
 
+def _capture_columns(fetches: DataFrame) -> DataFrame:
+    return fetches.select("url", "fetch_id", "fetched_at", "status", "error", F.col("body").isNotNull().alias("has_body"))
+
+
 def link_graph(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """Distinct (src_url, dst_url) canonical links of URLs whose capture is a good page."""
-    cap = captures(fetches.select("url", "fetch_id", "fetched_at", "status", "error", "body"), ["status", "error", "body"])
-    good = cap.filter(is_good() & F.col("body").isNotNull()).select(F.col("url").alias("src_url"))
+    # Only whether a body exists matters here, so bodies stay out of the shuffle.
+    cap = captures(_capture_columns(fetches), ["status", "error", "has_body"])
+    good = cap.filter(is_good() & F.col("has_body")).select(F.col("url").alias("src_url"))
     links = canonical_links(spark, fetches).select("src_url", "dst_url")
     return links.join(good, "src_url", "left_semi").distinct()
 
@@ -177,7 +182,7 @@ def crawl(
 
 def crawl_result(reached: DataFrame, fetches: DataFrame, with_outcome: bool = False) -> DataFrame:
     """Reached URLs with key, depth and their capture's status (null when not tried or no capture)."""
-    cap = captures(fetches.select("url", "fetch_id", "fetched_at", "status", "error", "body"), ["status", "error", "body"])
+    cap = captures(_capture_columns(fetches), ["status", "error", "has_body"])
     cap = cap.select("url", "status")
     joined = reached.join(cap, "url", "left")
     status = F.when(F.col("tried"), F.col("status")).cast("int")
