@@ -455,13 +455,30 @@ def crawl_depth_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch and streaming page jobs
 
-def index_pages(spark: SparkSession, d: str) -> DataFrame:
-    """Batch page job: archive, term counts, canonical links and failures of the current pages."""
+def index_pages(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+    """Batch page job: term counts, canonical links, archive and failures of the current pages.
+
+    Current pages are selected and parsed once and staged as a committed table;
+    terms, links and archive entries are derived from it (each reads only the
+    columns it needs). With ``archive``, the pages are upserted into that
+    archive table as its next version; otherwise a new archive is written.
+    """
     fetches = _fr(spark, d)
     out = new_output(spark, "index_pages")
-    versioned.write_version(TX.term_frequencies(spark, fetches), f"{out}/terms")
-    versioned.write_version(LK.canonical_links(spark, fetches), f"{out}/links")
-    AR.archive_write(spark, fetches, f"{out}/archive")
+    pages = TX.parse_pages(spark, PG.current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"]))
+    staged = pages.select("url", "run_id", "fetched_at", "body", "parsed")
+    versioned.write_version(staged, f"{out}/pages")
+    staged = versioned.read_latest(spark, f"{out}/pages")
+    texts = staged.select("url", F.col("parsed.text").alias("text"))
+    terms = TX.count_terms(texts, ["url"]).select(PG.url_key().alias("url_key"), "term", "freq")
+    versioned.write_version(terms, f"{out}/terms")
+    hrefs = staged.select("url", F.col("parsed.hrefs").alias("hrefs"))
+    versioned.write_version(LK.links_of_pages(spark, hrefs), f"{out}/links")
+    entries = AR.entries_of_pages(spark, staged.select("url", "run_id", "fetched_at", "body"))
+    if archive is not None and versioned.latest_path(spark, archive) is not None:
+        versioned.write_version(AR.merge_entries(AR.read_archive(spark, archive), entries), archive)
+    else:
+        versioned.write_version(entries, archive or f"{out}/archive")
     versioned.write_version(PG.fetch_failures(fetches), f"{out}/failures")
     return versioned.read_latest(spark, f"{out}/terms")
 

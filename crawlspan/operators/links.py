@@ -88,6 +88,15 @@ def canonical_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     return canonical_links_full(spark, fetches).select("src_url", "pos", "dst_url", "dst_key")
 
 
+def links_of_pages(spark: SparkSession, pages: DataFrame, hrefs: str = "hrefs") -> DataFrame:
+    """Canonical same-host links of already-parsed pages (``url`` and an array of hrefs)."""
+    exploded = pages.select(F.col("url").alias("src_url"), F.posexplode(hrefs).alias("pos", "href"))
+    described = describe_anchors(spark, exploded.withColumn("pos", F.col("pos").cast("int")))
+    return described.filter("same_host AND web").select(
+        "src_url", "pos", "dst_url", F.sha2("dst_url", 256).alias("dst_key")
+    )
+
+
 def distinct_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """One row per distinct canonical link target."""
     return canonical_links(spark, fetches).select(F.col("dst_url").alias("url"), F.col("dst_key").alias("url_key")).distinct()

@@ -25,16 +25,20 @@ class UndecodableEntry(RuntimeError):
     """Strict scan found an archive entry whose body does not decode."""
 
 
-def archive_entries(spark: SparkSession, fetches: DataFrame) -> DataFrame:
-    """Archive rows for the current good pages: gzip body under the URL key."""
+def entries_of_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Archive rows for selected pages (url, run_id, fetched_at, body): gzip body under the URL key."""
     ship_package(spark)
-    pages = current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"])
     return pages.select(
         url_key().alias("url_key"), "url", gzip_col("body").alias("body"), F.lit("gzip").alias("codec"),
         "run_id", F.col("fetched_at").alias("stored_at"),
     )
 
 
+def archive_entries(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """Archive rows for the current good pages: gzip body under the URL key."""
+    return entries_of_pages(spark, current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"]))
+
+
 def archive_write(spark: SparkSession, fetches: DataFrame, table: str) -> str:
     """Store the current good pages as the next version of the archive at ``table`` (one commit)."""
     return versioned.write_version(archive_entries(spark, fetches), table)
@@ -103,7 +107,12 @@ def archive_upsert(spark: SparkSession, archive: DataFrame, fetches: DataFrame,
     A new entry beats an archive entry with the same run_id and stored_at.
     """
     run_rows = fetches.filter(F.col("run_id") == run_id)
-    new = archive_entries(spark, run_rows).withColumn("_new", F.lit(1))
+    return merge_entries(archive, archive_entries(spark, run_rows))
+
+
+def merge_entries(archive: DataFrame, entries: DataFrame) -> DataFrame:
+    """Archive rows merged with new entries: per key the greatest (run_id, stored_at), new entries winning ties."""
+    new = entries.select(*ARCHIVE_COLUMNS).withColumn("_new", F.lit(1))
     old = archive.select(*ARCHIVE_COLUMNS).withColumn("_new", F.lit(0))
     both = old.unionByName(new)
     cols = [c for c in ARCHIVE_COLUMNS if c != "url_key"]

@@ -143,3 +143,23 @@ def test_export_accepts_a_hadoop_style_file_uri(spark, folder, scratch):
     manifest = AR.export_archive(spark, read_table(spark, folder, "page_archive"), f"file:{scratch}/export")
     names = {r["file_name"] for r in manifest.collect() if r["ok"]}
     assert names and names == {n for n in os.listdir(f"{scratch}/export") if n.endswith(".html")}
+
+
+def test_index_pages_upserts_into_an_existing_archive(spark, folder, scratch):
+    from crawlspan.sources import versioned
+    from crawlspan.sources.tables import read_table
+
+    table = f"{scratch}/archive"
+    versioned.write_version(read_table(spark, folder, "page_archive"), table)
+    jobs.index_pages(spark, folder, archive=table)
+    merged = {k: (r["run_id"], r["stored_at"], 0, r["url"], decode_body(r["body"], r["codec"]))
+              for k, r in _latest_entries(read(folder, "page_archive")).items()}
+    for u, p in Corpus(folder).pages.items():
+        cand = (p["run_id"], p["fetched_at"], 1, u, p["body"])
+        if sha(u) not in merged or cand[:3] > merged[sha(u)][:3]:
+            merged[sha(u)] = cand
+    got = AR.read_archive(spark, table).collect()
+    assert len(versioned.versions(spark, table)) == 2
+    assert {r["url_key"]: (r["run_id"], r["url"], decode_body(r["body"], r["codec"])) for r in got} == {
+        k: (v[0], v[3], v[4]) for k, v in merged.items()
+    }
