@@ -96,6 +96,11 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
     return RP.run_summary(_fr(spark, d), _t(spark, d, "crawl_runs"))
 
 
+def politeness_audit(spark: SparkSession, d: str, delay_ms: int = 800) -> DataFrame:
+    """Per run and host: how often consecutive fetches came closer than the politeness pause."""
+    return RP.politeness_audit(_fr(spark, d), delay_ms)
+
+
 def run_url_diff(spark: SparkSession, d: str, run_a: int = 5, run_b: int = 6) -> DataFrame:
     return RP.run_url_diff(_fr(spark, d), run_a, run_b)
 

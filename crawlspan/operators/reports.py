@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlspan.functions.urls import host_of
@@ -108,3 +108,33 @@ def crawl_coverage(crawl: DataFrame, fetches: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == 200, 1)).alias("n_reached_ok"),
         F.max("depth").cast("int").alias("max_depth"),
     )
+
+
+def politeness_audit(fetches: DataFrame, delay_ms: int = 800) -> DataFrame:
+    """Per (run, host): fetches, gaps between consecutive fetches, and gaps shorter than the pause.
+
+    A hot host can hold a third of all fetches, so no window spans a whole
+    host: gaps are taken inside hourly buckets, and the first fetch of a bucket
+    is compared with the last fetch of the nearest earlier bucket, looked up in
+    a per-bucket summary (one row per run, host and hour).
+    """
+    rows = distinct_fetches(fetches, "run_id", "host", "fetched_at").select(
+        "run_id", "host", "fetch_id", "fetched_at", F.date_trunc("hour", "fetched_at").alias("_hour")
+    )
+    keys = ["run_id", "host"]
+    in_bucket = Window.partitionBy(*keys, "_hour").orderBy("fetched_at", "fetch_id")
+    local = rows.select("*", F.lag("fetched_at").over(in_bucket).alias("_prev"))
+    buckets = rows.groupBy(*keys, "_hour").agg(F.max("fetched_at").alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_hour")
+    carried = buckets.select(*keys, "_hour", F.lag("_last").over(earlier).alias("_carry"))
+    joined = local.join(carried, [*keys, "_hour"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    gap_ms = ((F.unix_micros(F.col("fetched_at")) - F.unix_micros(prev)) / 1000).cast("long")
+    gaps = joined.select(*keys, gap_ms.alias("gap_ms"))
+    return gaps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count("gap_ms").alias("n_gaps"),
+        F.min("gap_ms").alias("min_gap_ms"),
+        F.percentile_approx("gap_ms", 0.5).alias("median_gap_ms"),
+        F.count(F.when(F.col("gap_ms") < delay_ms, 1)).alias("n_too_fast"),
+    )

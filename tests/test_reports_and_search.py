@@ -158,3 +158,18 @@ def test_fetching_from_captures_equals_lookup(spark, case):
     lookup = {r["url"]: (r["status"], r["body"], r["error"]) for r in jobs.lookup_pages(spark, folder).collect()}
     fetched = {r["url"]: (r["status"], r["body"], r["error"]) for r in jobs.fetch_pages(spark, folder).collect()}
     assert fetched == lookup
+
+
+def test_politeness_audit(spark, case):
+    folder, c = case
+    by_key = defaultdict(dict)
+    for r in c.fetches:
+        by_key[(r["run_id"], r["host"])][r["fetch_id"]] = r
+    expected = []
+    for (run, host), rows in by_key.items():
+        ordered = sorted(rows.values(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+        gaps = [int((b["fetched_at"] - a["fetched_at"]).total_seconds() * 1000) for a, b in zip(ordered, ordered[1:])]
+        median = sorted(gaps)[(len(gaps) + 1) // 2 - 1] if gaps else None
+        expected.append((run, host, len(ordered), len(gaps), min(gaps) if gaps else None, median,
+                         sum(g < 800 for g in gaps)))
+    _same(expected, jobs.politeness_audit(spark, folder))
