@@ -407,20 +407,32 @@ def _crawl_site_rows(spark: SparkSession, d: str, max_depth: int | None = None,
 
 
 def crawl_site(spark: SparkSession, d: str) -> DataFrame:
-    """Crawl from the start list; writes seed quarantine, round state, archive, terms and failures."""
+    """Crawl from the start list; writes seed quarantine, round state, archive, terms and failures.
+
+    The current pages are selected and parsed once into a staged table; the
+    link graph, the archive and the term counts of the tried pages all come
+    from it.
+    """
     fetches = _fr(spark, d)
     out = new_output(spark, "crawl_site")
     seeds = FR.seed_frontier_with_reasons(_t(spark, d, "start_urls"))
     seeds.filter(~F.col("valid")).select("url", "reason").write.parquet(f"{out}/invalid_seeds")
-    reached = CR.crawl(spark, _t(spark, d, "start_urls"), fetches, state_dir=f"{out}/state")
+    pages = TX.parse_pages(spark, PG.current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"]))
+    versioned.write_version(pages.select("url", "run_id", "fetched_at", "body", "parsed"), f"{out}/pages")
+    staged = versioned.read_latest(spark, f"{out}/pages")
+    links = LK.links_of_pages(spark, staged.select("url", F.col("parsed.hrefs").alias("hrefs")))
+    reached = CR.crawl(spark, _t(spark, d, "start_urls"), fetches, state_dir=f"{out}/state", links=links)
     result = CR.crawl_result(reached, fetches)
     versioned.write_version(result, f"{out}/result")
     result = versioned.read_latest(spark, f"{out}/result")
     tried = result.select("url")
-    tried_fetches = fetches.join(tried, "url", "left_semi")
-    AR.archive_write(spark, tried_fetches, f"{out}/archive")
-    versioned.write_version(TX.term_frequencies(spark, tried_fetches), f"{out}/terms")
-    cap = PG.captures(tried_fetches, ["run_id", "status", "error", "fetched_at", "fetch_id"])
+    tried_pages = staged.join(tried, "url", "left_semi")
+    entries = AR.entries_of_pages(spark, tried_pages.select("url", "run_id", "fetched_at", "body"))
+    versioned.write_version(entries, f"{out}/archive")
+    texts = tried_pages.select("url", F.col("parsed.text").alias("text"))
+    terms = TX.count_terms(texts, ["url"]).select(PG.url_key().alias("url_key"), "term", "freq")
+    versioned.write_version(terms, f"{out}/terms")
+    cap = PG.captures(fetches.join(tried, "url", "left_semi"), ["run_id", "status", "error", "fetched_at", "fetch_id"])
     cap.filter(~PG.is_good()).select("url", "fetch_id", "run_id", PG.failure_reason().alias("reason")).write.parquet(
         f"{out}/failures"
     )

@@ -103,12 +103,16 @@ def _capture_columns(fetches: DataFrame) -> DataFrame:
     return fetches.select("url", "fetch_id", "fetched_at", "status", "error", F.col("body").isNotNull().alias("has_body"))
 
 
-def link_graph(spark: SparkSession, fetches: DataFrame) -> DataFrame:
-    """Distinct (src_url, dst_url) canonical links of URLs whose capture is a good page."""
+def link_graph(spark: SparkSession, fetches: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Distinct (src_url, dst_url) canonical links of URLs whose capture is a good page.
+
+    ``links`` are the canonical links of the current pages when the caller has
+    them already (from a parse it shares); otherwise they are computed here.
+    """
     # Only whether a body exists matters here, so bodies stay out of the shuffle.
     cap = captures(_capture_columns(fetches), ["status", "error", "has_body"])
     good = cap.filter(is_good() & F.col("has_body")).select(F.col("url").alias("src_url"))
-    links = canonical_links(spark, fetches).select("src_url", "dst_url")
+    links = (links if links is not None else canonical_links(spark, fetches)).select("src_url", "dst_url")
     return links.join(good, "src_url", "left_semi").distinct()
 
 
@@ -125,14 +129,13 @@ def _admit(frontier: DataFrame, scope: Scope) -> DataFrame:
     return dec.select("url", "depth", outcome.isNull().alias("tried"), outcome.alias("outcome"))
 
 
-def _prepare_edges(spark: SparkSession, state: CrawlState, fetches: DataFrame) -> DataFrame:
+def _prepare_edges(spark: SparkSession, state: CrawlState, fetches: DataFrame, links: DataFrame | None) -> DataFrame:
     from crawlspan.sources import versioned
 
     path = state.edges_path()
     latest = versioned.latest_path(spark, path)
     if latest is None:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        versioned.write_version(link_graph(spark, fetches).repartition(n, "src_url"), path)
+        versioned.write_version(link_graph(spark, fetches, links), path)
         latest = versioned.latest_path(spark, path)
     return spark.read.parquet(latest)
 
@@ -145,16 +148,18 @@ def crawl(
     max_depth: int | None = None,
     scope: Scope | None = None,
     stop_after_round: int | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Run (or resume) a crawl; returns every reached URL with its least depth.
 
     ``state_dir`` holds the round folders; a crawl started again with the same
     folder resumes after its last complete round. ``stop_after_round`` stops
-    the loop early, as an interruption would.
+    the loop early, as an interruption would. ``links`` optionally supplies the
+    canonical links of the current pages, to share a parse with other outputs.
     """
     scope = scope or Scope()
     state = CrawlState(spark, state_dir or f"{work_dir(spark)}/crawl/{uuid.uuid4().hex}")
-    edges = _prepare_edges(spark, state, fetches)
+    edges = _prepare_edges(spark, state, fetches, links)
 
     d = state.last_complete()
     if d < 0:
