@@ -201,9 +201,9 @@ def web_links(spark: SparkSession, d: str) -> DataFrame:
     return LK.web_links(spark, _fr(spark, d))
 
 
-def canonical_links(spark: SparkSession, d: str) -> DataFrame:
-    """Write the canonical link table and return it read back."""
-    out = new_output(spark, "canonical_links")
+def canonical_links(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the canonical link table (as the next version at ``path``) and return it read back."""
+    out = path or new_output(spark, "canonical_links")
     versioned.write_version(LK.canonical_links(spark, _fr(spark, d)), out)
     return versioned.read_latest(spark, out)
 
@@ -254,9 +254,9 @@ def approx_unseen_urls(spark: SparkSession, d: str, capacity: int = 10_000_000,
     return SN.approx_unseen_urls(_t(spark, d, "link_feed"), _t(spark, d, "seen_urls"), capacity, fp_rate)
 
 
-def mark_seen(spark: SparkSession, d: str) -> DataFrame:
-    """Write the new seen set as a new version (visible once complete) and return it."""
-    out = new_output(spark, "seen")
+def mark_seen(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the new seen set as the next version at ``path`` (visible once complete) and return it."""
+    out = path or new_output(spark, "seen")
     versioned.write_version(SN.mark_seen(_t(spark, d, "seen_urls"), _t(spark, d, "link_feed")), out)
     return versioned.read_latest(spark, out)
 
@@ -345,8 +345,9 @@ def fetch_pages(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- archive
 
-def archive_write(spark: SparkSession, d: str) -> DataFrame:
-    table = new_output(spark, "archive")
+def archive_write(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Archive the current good pages as the next version of the table at ``path`` (one commit)."""
+    table = path or new_output(spark, "archive")
     AR.archive_write(spark, _fr(spark, d), table)
     return AR.read_archive(spark, table)
 
@@ -367,15 +368,22 @@ def archive_head(spark: SparkSession, d: str, n: int = 100) -> DataFrame:
     return AR.archive_head(_t(spark, d, "page_archive"), n)
 
 
-def archive_compact(spark: SparkSession, d: str) -> DataFrame:
-    table = new_output(spark, "archive_compact")
+def archive_compact(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the latest entry per key as the next version at ``path``; readers switch once it commits."""
+    table = path or new_output(spark, "archive_compact")
     versioned.write_version(AR.archive_compact(_t(spark, d, "page_archive")), table)
     return AR.read_archive(spark, table)
 
 
-def archive_upsert(spark: SparkSession, d: str, run_id: int = 8) -> DataFrame:
-    table = new_output(spark, "archive_upsert")
-    versioned.write_version(_t(spark, d, "page_archive"), table)
+def archive_upsert(spark: SparkSession, d: str, run_id: int = 8, path: str | None = None) -> DataFrame:
+    """Merge one run's good pages into the archive table at ``path`` as its next version.
+
+    Without ``path``, the given page_archive is first copied to a new table.
+    The previous version stays readable until the merged one commits.
+    """
+    table = path or new_output(spark, "archive_upsert")
+    if versioned.latest_path(spark, table) is None:
+        versioned.write_version(_t(spark, d, "page_archive"), table)
     AR.upsert_to(spark, table, _fr(spark, d), run_id)
     return AR.read_archive(spark, table)
 
@@ -384,8 +392,9 @@ def archive_integrity(spark: SparkSession, d: str) -> DataFrame:
     return AR.archive_integrity(spark, _t(spark, d, "page_archive"))
 
 
-def export_archive(spark: SparkSession, d: str) -> DataFrame:
-    return AR.export_archive(spark, _t(spark, d, "page_archive"), new_output(spark, "export"))
+def export_archive(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """Export page_N.html files and a manifest under ``folder``; return the manifest."""
+    return AR.export_archive(spark, _t(spark, d, "page_archive"), folder or new_output(spark, "export"))
 
 
 def reindex_archive(spark: SparkSession, d: str) -> DataFrame:
