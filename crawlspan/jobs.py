@@ -340,7 +340,12 @@ def fetch_pages(spark: SparkSession, d: str) -> DataFrame:
     transport = FE.CapturedTransport.from_fetches(spark, fetches)
     frontier = _t(spark, d, "start_urls").select("url").filter(F.col("url").isNotNull()).distinct()
     # The captured transport contacts no host, so it needs no politeness pause.
-    return FE.fetch_pages(spark, frontier, transport, delay_ms=0)
+    responses = FE.fetch_pages(spark, frontier, transport, delay_ms=0)
+    # Written once and read back: every later action reads the stored responses
+    # instead of fetching again.
+    out = new_output(spark, "fetch_pages")
+    versioned.write_version(responses, out)
+    return versioned.read_latest(spark, out, FE.RESPONSES)
 
 
 # ---------------------------------------------------------------- archive
