@@ -94,3 +94,31 @@ def test_write_terms_and_index_pages_equal_term_frequencies(spark, case):
     folder, c = case
     _same(c.term_frequencies(), jobs.write_terms(spark, folder))
     _same(c.term_frequencies(), jobs.index_pages(spark, folder))
+
+
+def test_page_tokens_positions(spark, case):
+    folder, c = case
+    from brute import sha, tokens
+
+    _same([(sha(u), p, t) for u, text in c.text.items() for p, t in enumerate(tokens(text))],
+          jobs.page_tokens(spark, folder))
+
+
+def test_href_stages(spark, case):
+    folder, c = case
+    from crawlspan.functions.urls import link_fields
+
+    hrefs, same, resolved, web = [], [], [], []
+    for u, hs in c.hrefs.items():
+        for pos, h in enumerate(hs):
+            hrefs.append((u, pos, h))
+            f = link_fields(u, h)
+            if f[1]:
+                same.append((u, pos, h))
+                resolved.append((u, pos, h, f[2]))
+                if f[3]:
+                    web.append((u, pos, h, f[2]))
+    _same(hrefs, jobs.page_hrefs(spark, folder))
+    _same(same, jobs.same_host_links(spark, folder))
+    _same(resolved, jobs.resolve_links(spark, folder))
+    _same(web, jobs.web_links(spark, folder))
