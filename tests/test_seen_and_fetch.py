@@ -42,3 +42,18 @@ def test_fetches_to_one_host_wait_for_the_pause(spark, folder):
     for (h1, t1), (h2, t2) in zip(rows, rows[1:]):
         if h1 == h2:
             assert (t2 - t1).total_seconds() >= 0.045
+
+
+def test_fetch_results_with_a_wrong_type_is_rejected(spark, folder, scratch):
+    from pyspark.sql import functions as F
+
+    from crawlspan.sources.tables import SchemaMismatch
+
+    bad = read_table(spark, folder, "fetch_results").withColumn("status", F.col("status").cast("string"))
+    bad.write.parquet(f"{scratch}/fetch_results.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.validate_fetch_results(spark, scratch)
+    missing = read_table(spark, folder, "fetch_results").drop("host")
+    missing.write.parquet(f"{scratch}/other/fetch_results.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.index_pages(spark, f"{scratch}/other")
