@@ -46,18 +46,22 @@ def _fr(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- fetch results
 
 def ok_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Fetch rows that are good pages (status 200, no error), each fetch once."""
     return PG.ok_pages(_fr(spark, d))
 
 
 def fetch_failures(spark: SparkSession, d: str) -> DataFrame:
+    """Every fetch that is not a good page, with its error text or status as the reason."""
     return PG.fetch_failures(_fr(spark, d))
 
 
 def url_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Each fetched URL with its key, the hex SHA-256 of the exact URL string."""
     return PG.url_keys(_fr(spark, d))
 
 
 def pages_as_of(spark: SparkSession, d: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each URL's latest fetch at or before ``as_of``, with a digest of its body, for audits."""
     return PG.pages_as_of(_fr(spark, d), as_of)
 
 
@@ -85,14 +89,17 @@ def validate_fetch_results(spark: SparkSession, d: str) -> DataFrame:
 
 
 def changed_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Consecutive good fetches of a URL whose bodies differ, with the size change."""
     return PG.changed_pages(_fr(spark, d))
 
 
 def host_fetch_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Crawl health per stored host: fetches, good pages, failures, URLs, body bytes."""
     return RP.host_fetch_summary(_fr(spark, d))
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl run: fetches by status class, URLs first seen in it, and its settings."""
     return RP.run_summary(_fr(spark, d), _t(spark, d, "crawl_runs"))
 
 
@@ -102,40 +109,49 @@ def politeness_audit(spark: SparkSession, d: str, delay_ms: int = 800) -> DataFr
 
 
 def run_url_diff(spark: SparkSession, d: str, run_a: int = 5, run_b: int = 6) -> DataFrame:
+    """URLs fetched in one run but not the other, and status changes between two runs."""
     return RP.run_url_diff(_fr(spark, d), run_a, run_b)
 
 
 # ---------------------------------------------------------------- text and terms
 
 def page_text(spark: SparkSession, d: str) -> DataFrame:
+    """Visible text of each current page (text nodes outside script and style)."""
     return TX.page_text(spark, _fr(spark, d))
 
 
 def page_tokens(spark: SparkSession, d: str) -> DataFrame:
+    """Lower-cased tokens of each current page's text, with their positions."""
     return TX.page_tokens(spark, _fr(spark, d))
 
 
 def index_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Tokens worth indexing (3+ UTF-8 bytes, at least one letter), keeping token positions."""
     return TX.index_terms(spark, _fr(spark, d))
 
 
 def term_frequencies(spark: SparkSession, d: str) -> DataFrame:
+    """How often each indexed term occurs on each current page."""
     return TX.term_frequencies(spark, _fr(spark, d))
 
 
 def term_maps(spark: SparkSession, d: str) -> DataFrame:
+    """One term-to-count map per current page; empty for pages without terms."""
     return TX.term_maps(spark, _fr(spark, d))
 
 
 def top_terms_per_page(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent terms of each current page, ties broken by term."""
     return TX.top_terms_per_page(spark, _fr(spark, d), k)
 
 
 def page_text_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per current page: body bytes, text length, tokens, terms, distinct terms, empty flag."""
     return TX.page_text_stats(spark, _fr(spark, d))
 
 
 def term_counts_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """Per run and term: pages using it and its total count over that run's good fetches."""
     return TX.term_counts_by_run(spark, _fr(spark, d))
 
 
@@ -157,12 +173,14 @@ def inverted_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def document_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """Per term: pages using it, total count, and idf over all current pages."""
     fetches = _fr(spark, d)
     n_pages = PG.current_pages(fetches, ["fetched_at", "fetch_id"]).count()
     return IX.document_frequency(TX.term_frequencies(spark, fetches), n_pages)
 
 
 def corpus_top_terms(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
+    """The ``k`` most used terms per host, with the number of the host's pages using each."""
     fetches = _fr(spark, d)
     tf = TX.count_terms(
         TX.parse_pages(spark, PG.current_pages(fetches, ["host", "body", "fetched_at", "fetch_id"])).select(
@@ -186,18 +204,22 @@ def term_search(spark: SparkSession, d: str, words: list[str] | None = None, k:
 # ---------------------------------------------------------------- links
 
 def page_hrefs(spark: SparkSession, d: str) -> DataFrame:
+    """Every href of every anchor of the current pages, in document order."""
     return LK.page_hrefs(spark, _fr(spark, d))
 
 
 def same_host_links(spark: SparkSession, d: str) -> DataFrame:
+    """Hrefs that parse and point to no host or exactly the page's host."""
     return LK.same_host_links(spark, _fr(spark, d))
 
 
 def resolve_links(spark: SparkSession, d: str) -> DataFrame:
+    """Same-host hrefs resolved against their page URL."""
     return LK.resolve_links(spark, _fr(spark, d))
 
 
 def web_links(spark: SparkSession, d: str) -> DataFrame:
+    """Resolved same-host links with an http or https scheme and a host."""
     return LK.web_links(spark, _fr(spark, d))
 
 
@@ -209,48 +231,59 @@ def canonical_links(spark: SparkSession, d: str, path: str | None = None) -> Dat
 
 
 def outlink_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Canonical links per current page, zero included, and their distinct targets."""
     return LK.outlink_counts(spark, _fr(spark, d))
 
 
 def inlink_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per link target: anchors, distinct source pages, and whether it was ever fetched."""
     return LK.inlink_counts(spark, _fr(spark, d))
 
 
 def open_links(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-host link graph: every web link with its fragment dropped."""
     return LK.open_links(spark, _fr(spark, d))
 
 
 def host_link_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Anchor and page counts between source and target hosts."""
     return LK.host_link_matrix(spark, _fr(spark, d))
 
 
 def canonical_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Canonical URLs that distinct raw link targets collapse into."""
     return LK.canonical_collisions(spark, _fr(spark, d))
 
 
 def dead_links(spark: SparkSession, d: str) -> DataFrame:
+    """Links whose target's latest fetch failed, per source page and target."""
     return LK.dead_links(spark, _fr(spark, d))
 
 
 def orphan_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Current pages that no other current page links to."""
     return LK.orphan_pages(spark, _fr(spark, d))
 
 
 def distinct_links(spark: SparkSession, d: str) -> DataFrame:
+    """Each canonical link target once, with its key."""
     return LK.distinct_links(spark, _fr(spark, d))
 
 
 def dedup_content(spark: SparkSession, d: str) -> DataFrame:
+    """Current pages grouped by body digest, each with the smallest URL sharing it."""
     return FR.dedup_content(FR.content_keys(_fr(spark, d)))
 
 
 # ---------------------------------------------------------------- seen set and frontier
 
 def unseen_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Discovered URLs whose key is not in the seen set."""
     return SN.unseen_urls(_t(spark, d, "link_feed"), _t(spark, d, "seen_urls"))
 
 
 def approx_unseen_urls(spark: SparkSession, d: str, capacity: int = 10_000_000, fp_rate: float = 0.001) -> DataFrame:
+    """unseen_urls against a fixed-size Bloom filter of the seen keys (never admits a seen URL)."""
     return SN.approx_unseen_urls(_t(spark, d, "link_feed"), _t(spark, d, "seen_urls"), capacity, fp_rate)
 
 
@@ -262,36 +295,44 @@ def mark_seen(spark: SparkSession, d: str, path: str | None = None) -> DataFrame
 
 
 def duplicate_count(spark: SparkSession, d: str) -> DataFrame:
+    """Link occurrences, new distinct URLs, and the occurrences skipped as already seen."""
     return SN.duplicate_count(_t(spark, d, "link_feed"), _t(spark, d, "seen_urls"))
 
 
 def duplicate_sample(spark: SparkSession, d: str, head: int = 100, every: int = 5000) -> DataFrame:
+    """Audit sample of skipped duplicate links: the first ``head`` and every ``every``-th."""
     return SN.duplicate_sample(_t(spark, d, "link_feed"), _t(spark, d, "seen_urls"), head, every)
 
 
 def seen_growth_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """Keys each run first added to the seen set, and the running total."""
     return SN.seen_growth_by_run(_t(spark, d, "seen_urls"))
 
 
 def cap_frontier(spark: SparkSession, d: str, run_id: int = 6) -> DataFrame:
+    """Discovered URLs in key order, the first frontier_cap of the run admitted, the rest flagged."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     return FR.cap_frontier(_t(spark, d, "link_feed"), run["frontier_cap"])
 
 
 def filter_urls(spark: SparkSession, d: str, run_id: int = 2) -> DataFrame:
+    """Discovered URLs inside a run's literal include and exclude patterns."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     return FR.filter_urls(_t(spark, d, "link_feed"), run["include_pattern"], run["exclude_pattern"])
 
 
 def robots_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Robots decision per captured URL: longest matching prefix decides, allow wins ties."""
     return FR.robots_filter(_fr(spark, d), _t(spark, d, "robots_rules"))
 
 
 def robots_blocked_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per host: captured URLs, those the robots rules disallow, and whether it has rules."""
     return RP.robots_blocked_report(_fr(spark, d), _t(spark, d, "robots_rules"))
 
 
 def fetch_schedule(spark: SparkSession, d: str, delay_ms: int = 800) -> DataFrame:
+    """A polite fetch plan: per host, URLs in key order, one slot every ``delay_ms``."""
     return FR.fetch_schedule(_t(spark, d, "link_feed"), delay_ms)
 
 
@@ -304,6 +345,7 @@ def seed_frontier(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lookup_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Each seed answered from its latest capture; a URL never captured is an error row."""
     return FR.lookup_pages(_t(spark, d, "start_urls"), _fr(spark, d))
 
 
@@ -358,18 +400,22 @@ def archive_write(spark: SparkSession, d: str, path: str | None = None) -> DataF
 
 
 def archive_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Every archive row with its original bytes restored; undecodable entries flagged."""
     return AR.archive_scan(spark, _t(spark, d, "page_archive"))
 
 
 def archive_sorted(spark: SparkSession, d: str) -> DataFrame:
+    """The archive in key order, as an export reads it."""
     return AR.archive_sorted(_t(spark, d, "page_archive"))
 
 
 def number_pages(spark: SparkSession, d: str) -> DataFrame:
+    """A gap-free position from 0 for every archived key, in key order."""
     return AR.number_pages(_t(spark, d, "page_archive"))
 
 
 def archive_head(spark: SparkSession, d: str, n: int = 100) -> DataFrame:
+    """The latest entries of the ``n`` smallest archive keys."""
     return AR.archive_head(_t(spark, d, "page_archive"), n)
 
 
@@ -394,6 +440,7 @@ def archive_upsert(spark: SparkSession, d: str, run_id: int = 8, path: str | Non
 
 
 def archive_integrity(spark: SparkSession, d: str) -> DataFrame:
+    """Per archive row: key matches its URL, body decodes, and whether it is the latest."""
     return AR.archive_integrity(spark, _t(spark, d, "page_archive"))
 
 
@@ -454,11 +501,13 @@ def crawl_site(spark: SparkSession, d: str) -> DataFrame:
 
 
 def crawl_to_depth(spark: SparkSession, d: str, run_id: int = 1) -> DataFrame:
+    """The crawl from the start list, cut off at the run's depth limit."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     return _crawl_site_rows(spark, d, max_depth=run["max_depth"])
 
 
 def scoped_crawl(spark: SparkSession, d: str, run_id: int = 4) -> DataFrame:
+    """A crawl under one run's depth limit, URL patterns and robots rules, with each URL's outcome."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     fetches = _fr(spark, d)
     scope = CR.Scope(run["include_pattern"], run["exclude_pattern"], _t(spark, d, "robots_rules"))
@@ -477,10 +526,12 @@ def resume_crawl(spark: SparkSession, d: str, stop_after_round: int = 1) -> Data
 
 
 def crawl_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per host: captured URLs, those the crawl reaches, the good ones, and the greatest depth."""
     return RP.crawl_coverage(_crawl_site_rows(spark, d), _fr(spark, d))
 
 
 def crawl_depth_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl depth: URLs tried, fetched fine, failed, and without a capture."""
     return RP.crawl_depth_profile(_crawl_site_rows(spark, d))
 
 
@@ -515,16 +566,19 @@ def index_pages(spark: SparkSession, d: str, archive: str | None = None) -> Data
 
 
 def stream_new_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming: each link target emitted once, the first time it appears."""
     out = new_output(spark, "stream_new_urls")
     return SL.stream_new_urls(spark, d, "link_feed.parquet", f"{out}/urls", f"{out}/checkpoint")
 
 
 def stream_duplicate_count(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming: running counts of links, distinct targets and repeats."""
     out = new_output(spark, "stream_duplicate_count")
     return SL.stream_duplicate_count(spark, d, "link_feed.parquet", f"{out}/counts", f"{out}/checkpoint")
 
 
 def stream_mark_seen(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming: the seen set kept current from the link stream, each key added once."""
     out = new_output(spark, "stream_mark_seen")
     return SL.stream_mark_seen(
         spark, d, "link_feed.parquet", _t(spark, d, "seen_urls"), f"{out}/added", f"{out}/checkpoint"
@@ -532,6 +586,7 @@ def stream_mark_seen(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_frontier(spark: SparkSession, d: str, run_id: int = 4) -> DataFrame:
+    """Streaming: new, unseen, in-scope, robots-allowed URLs admitted to the frontier once."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     out = new_output(spark, "stream_frontier")
     return SL.stream_frontier(
@@ -541,10 +596,12 @@ def stream_frontier(spark: SparkSession, d: str, run_id: int = 4) -> DataFrame:
 
 
 def stream_failure_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming: failed fetches per host and reason, each fetch counted once."""
     out = new_output(spark, "stream_failure_counts")
     return SF.stream_failure_counts(spark, d, "fetch_results.parquet", f"{out}/counts", f"{out}/checkpoint")
 
 
 def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming page job: archive, term counts and links of arriving pages."""
     out = new_output(spark, "stream_ingest_pages")
     return SF.stream_ingest_pages(spark, d, "fetch_results.parquet", f"{out}/outputs", f"{out}/checkpoint")
