@@ -162,14 +162,18 @@ def write_terms(spark: SparkSession, d: str, path: str | None = None) -> DataFra
     return versioned.read_latest(spark, path)
 
 
-def inverted_index(spark: SparkSession, d: str) -> DataFrame:
-    """Write sharded postings arrays; return the postings in long form."""
-    tf = TX.term_frequencies(spark, _fr(spark, d))
-    tf_path = new_output(spark, "inverted_index")
-    versioned.write_version(tf, f"{tf_path}/terms")
-    tf = versioned.read_latest(spark, f"{tf_path}/terms")
-    versioned.write_version(IX.inverted_index_rows(tf), f"{tf_path}/postings")
-    return IX.inverted_index_long(tf)
+def inverted_index(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the index as sharded postings arrays at ``path``; return it read back in long form.
+
+    The term counts are written first: the index reads them twice (document
+    frequencies and postings), and a written table is read twice where a plan
+    would parse every page twice.
+    """
+    out = path or new_output(spark, "inverted_index")
+    versioned.write_version(TX.term_frequencies(spark, _fr(spark, d)), f"{out}/terms")
+    tf = versioned.read_latest(spark, f"{out}/terms")
+    versioned.write_version(IX.inverted_index_rows(tf), f"{out}/postings")
+    return IX.postings_long(versioned.read_latest(spark, f"{out}/postings"))
 
 
 def document_frequency(spark: SparkSession, d: str) -> DataFrame:
