@@ -200,6 +200,10 @@ def term_search(spark: SparkSession, d: str, words: list[str] | None = None, k:
     fetches = _fr(spark, d)
     tf = TX.term_frequencies(spark, fetches)
     if words is None:
+        # The term counts feed two jobs here (picking the words, then the search); write them once.
+        out = new_output(spark, "term_search")
+        versioned.write_version(tf, out)
+        tf = versioned.read_latest(spark, out)
         top = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).orderBy(F.col("df").desc(), "term").limit(2)
         words = [r["term"] for r in top.collect()]
     return IX.term_search(spark, tf, words, k)
