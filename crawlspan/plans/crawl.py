@@ -172,16 +172,18 @@ def crawl(
         if max_depth is not None and d >= max_depth:
             break
         current = state.read_round(d).filter(F.col("tried")).select(F.col("url").alias("src_url"))
-        # A round's frontier is a small committed table, so counting it is cheap. Up to the bound it
-        # is broadcast and the edge table is only scanned; beyond it both sides are shuffled.
-        if current.count() <= FRONTIER_BROADCAST_ROWS:
+        # A round's frontier is a small committed table, so counting it is cheap. Nothing tried means
+        # nothing found: the crawl is complete. Up to the bound the frontier is broadcast and the edge
+        # table is only scanned; beyond it both sides are shuffled.
+        n_current = current.count()
+        if n_current == 0:
+            break
+        if n_current <= FRONTIER_BROADCAST_ROWS:
             current = F.broadcast(current)
         targets = edges.join(current, "src_url", "left_semi").select(F.col("dst_url").alias("url")).distinct()
         new = targets.join(state.read_seen(d).select("url"), "url", "left_anti").withColumn("depth", F.lit(d + 1))
         state.write_round(d + 1, _admit(new, scope))
         d += 1
-        if state.read_round(d).limit(1).count() == 0:
-            break
     return state.read_seen(d)
 
 
