@@ -57,3 +57,30 @@ def test_fetch_results_with_a_wrong_type_is_rejected(spark, folder, scratch):
     missing.write.parquet(f"{scratch}/other/fetch_results.parquet")
     with pytest.raises(SchemaMismatch):
         jobs.index_pages(spark, f"{scratch}/other")
+
+
+def test_capture_merges_in_any_order_equal_one_pass(spark, folder):
+    import random
+
+    import frames
+    from crawlspan.operators.pages import latest_captures, merge_captures
+
+    fetches = read_table(spark, folder, "fetch_results")
+    runs = [r["run_id"] for r in fetches.select("run_id").distinct().collect()]
+    random.Random(3).shuffle(runs)
+    table = None
+    for run in runs:
+        rows = latest_captures(fetches.filter(fetches.run_id == run))
+        table = rows if table is None else merge_captures(table, rows)
+    missing, extra = frames.diff(frames.spark_rows(latest_captures(fetches)), frames.spark_rows(table))
+    assert not missing and not extra
+
+
+def test_replayed_micro_batch_changes_nothing(spark, folder, scratch):
+    from crawlspan.streaming.batches import committed_batches, write_batch
+
+    batch = read_table(spark, folder, "link_feed").select("link_id", "url")
+    assert write_batch(batch, f"{scratch}/out", 5) is True
+    assert write_batch(batch, f"{scratch}/out", 5) is False
+    assert list(committed_batches(spark, f"{scratch}/out")) == [5]
+    assert spark.read.parquet(f"{scratch}/out").count() == batch.count()
