@@ -77,10 +77,10 @@ def test_capture_merges_in_any_order_equal_one_pass(spark, folder):
 
 
 def test_replayed_micro_batch_changes_nothing(spark, folder, scratch):
-    from crawlspan.streaming.batches import committed_batches, write_batch
+    from crawlspan.streaming.batches import committed_batches, read_batches, write_batch
 
     batch = read_table(spark, folder, "link_feed").select("link_id", "url")
     assert write_batch(batch, f"{scratch}/out", 5) is True
     assert write_batch(batch, f"{scratch}/out", 5) is False
     assert list(committed_batches(spark, f"{scratch}/out")) == [5]
-    assert spark.read.parquet(f"{scratch}/out").count() == batch.count()
+    assert read_batches(spark, f"{scratch}/out", batch.schema).count() == batch.count()
