@@ -133,10 +133,8 @@ def inlink_counts(spark: SparkSession, fetches: DataFrame) -> DataFrame:
 def open_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """The cross-host link graph: every web link, fragment dropped, query and case kept."""
     df = anchors(spark, fetches).filter("ok AND web")
-    return df.select(
-        "src_url", "pos", F.col("open_url").alias("dst_url"),
-        F.lower(F.regexp_replace("dst_host", r":[0-9]*$", "")).alias("dst_host"),
-    )
+    # The host is read from the written URL, so a non-ASCII host keeps its percent-encoded spelling.
+    return df.select("src_url", "pos", F.col("open_url").alias("dst_url"), host_of("open_url").alias("dst_host"))
 
 
 def host_link_matrix(spark: SparkSession, fetches: DataFrame) -> DataFrame:

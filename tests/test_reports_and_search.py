@@ -1,7 +1,6 @@
 """Link reports, search, statistics, per-run terms and frontier rounds against plain Python."""
 
 import os
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -119,7 +118,7 @@ def test_open_links_and_host_matrix(spark, case):
     opened = []
     for u, pos, h, f in _anchors(c):
         if f[0] and f[3]:
-            opened.append((u, pos, f[5], re.sub(r":[0-9]*$", "", f[6]).lower()))
+            opened.append((u, pos, f[5], host_of(f[5])))
     _same(opened, jobs.open_links(spark, folder))
     anchors, srcs = Counter(), defaultdict(set)
     for u, _, _, dh in opened:
