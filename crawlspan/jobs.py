@@ -78,14 +78,19 @@ def latest_captures(spark: SparkSession, d: str) -> DataFrame:
     return versioned.read_latest(spark, table)
 
 
-def validate_fetch_results(spark: SparkSession, d: str) -> DataFrame:
-    """Check rows; rows with a problem go to a quarantine table, the rest pass on unchanged."""
-    checked = PG.validate_fetch_results(_fr(spark, d)).persist()
-    out = new_output(spark, "validate_fetch_results")
-    checked.filter(F.col("problem").isNotNull()).write.parquet(f"{out}/quarantine")
-    checked.filter(F.col("problem").isNull()).drop("problem").write.parquet(f"{out}/passed")
-    result = checked.select("fetch_id", "problem")
-    return result
+def validate_fetch_results(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Check rows; rows with a problem go to a quarantine table, the rest pass on unchanged.
+
+    One write, partitioned by outcome, produces both tables without caching the
+    input: ``<path>/checked/passed=false`` is the quarantine (with ``problem``),
+    ``<path>/checked/passed=true`` holds the passing rows, unchanged apart from a
+    ``problem`` column that is null for all of them.
+    Returns (fetch_id, problem) read back from what was written.
+    """
+    checked = PG.validate_fetch_results(_fr(spark, d))
+    out = path or new_output(spark, "validate_fetch_results")
+    checked.withColumn("passed", F.col("problem").isNull()).write.partitionBy("passed").parquet(f"{out}/checked")
+    return spark.read.parquet(f"{out}/checked").select("fetch_id", "problem")
 
 
 def changed_pages(spark: SparkSession, d: str) -> DataFrame:

@@ -84,3 +84,13 @@ def test_replayed_micro_batch_changes_nothing(spark, folder, scratch):
     assert write_batch(batch, f"{scratch}/out", 5) is False
     assert list(committed_batches(spark, f"{scratch}/out")) == [5]
     assert read_batches(spark, f"{scratch}/out", batch.schema).count() == batch.count()
+
+
+def test_validation_splits_quarantine_and_passed_rows(spark, folder, scratch):
+    result = jobs.validate_fetch_results(spark, folder, path=scratch)
+    n_bad = result.filter("problem IS NOT NULL").count()
+    quarantine = spark.read.parquet(f"{scratch}/checked/passed=false")
+    passed = spark.read.parquet(f"{scratch}/checked/passed=true").drop("problem")
+    assert quarantine.count() == n_bad and quarantine.filter("problem IS NULL").count() == 0
+    assert passed.count() == result.count() - n_bad
+    assert passed.columns == read_table(spark, folder, "fetch_results").columns
