@@ -65,6 +65,7 @@ def is_index_term(tok: Column) -> Column:
 
 
 def term_array(text: Column) -> Column:
+    """Indexed terms of a text, as an array in text order."""
     return F.filter(token_array(text), is_index_term)
 
 

@@ -45,6 +45,7 @@ class Scope:
 
     @property
     def active(self) -> bool:
+        """Whether any admission test is set."""
         return self.include is not None or self.exclude is not None or self.rules is not None
 
 
@@ -84,18 +85,22 @@ class CrawlState:
         return d
 
     def read_round(self, d: int) -> DataFrame:
+        """The committed frontier of round ``d``."""
         return self.spark.read.schema(FRONTIER).parquet(self._complete_rounds()[d])
 
     def read_seen(self, upto: int) -> DataFrame:
+        """Every URL of rounds 0 to ``upto``: the crawl's seen set so far."""
         rounds = self._complete_rounds()
         paths = [rounds[i] for i in range(upto + 1)]
         return self.spark.read.schema(FRONTIER).parquet(*paths)
 
     def write_round(self, d: int, frontier: DataFrame) -> None:
+        """Write round ``d`` to a fresh attempt folder; it counts once its commit marker exists."""
         path = f"{self.root}/frontier/r{d:05d}-{uuid.uuid4().hex}"
         frontier.select([f.name for f in FRONTIER.fields]).write.mode("errorifexists").parquet(path)
 
     def edges_path(self) -> str:
+        """Versioned table of the crawl's link graph."""
         return f"{self.root}/edges"
 
 

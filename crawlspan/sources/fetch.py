@@ -35,9 +35,11 @@ class HttpTransport:
     """GET over HTTP(S) with a timeout and user agent; redirects are followed, no retry."""
 
     def prepare(self, frontier: DataFrame) -> DataFrame:
+        """Columns the requests need; plain HTTP needs only the URL and host."""
         return frontier
 
     def get(self, row: dict, timeout_s: float, user_agent: str) -> tuple[int | None, bytes | None, str | None]:
+        """(status, body, error) of one GET; transport failures become an error text."""
         import urllib.error
         import urllib.request
 
@@ -59,11 +61,13 @@ class CapturedTransport:
 
     @classmethod
     def from_fetches(cls, spark: SparkSession, fetches: DataFrame) -> "CapturedTransport":
+        """A transport answering from the latest fetch of each URL."""
         cap = captures(fetches.select("url", "fetch_id", "fetched_at", "status", "body", "error"), ["status", "body", "error"])
         return cls(cap.select("url", F.col("status").alias("_status"), F.col("body").alias("_body"),
                               F.col("error").alias("_error"), F.lit(True).alias("_captured")))
 
     def prepare(self, frontier: DataFrame) -> DataFrame:
+        """The frontier with each URL's capture joined on, so tasks need no lookups."""
         return frontier.join(self.captured, "url", "left")
 
     def __getstate__(self) -> dict:
@@ -71,6 +75,7 @@ class CapturedTransport:
         return {}
 
     def get(self, row: dict, timeout_s: float, user_agent: str) -> tuple[int | None, bytes | None, str | None]:
+        """(status, body, error) of the capture joined onto the row; no capture is an error."""
         if not row.get("_captured"):
             return None, None, "not captured"
         status = row.get("_status")

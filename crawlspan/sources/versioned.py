@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -41,6 +42,7 @@ def versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
 
 
 def version_path(table: str, n: int) -> str:
+    """Folder of version ``n`` of ``table``."""
     return f"{table.rstrip('/')}/{_PREFIX}{n:0{_WIDTH}d}"
 
 
@@ -64,6 +66,7 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
 
 
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The newest complete version of ``table``, or None when it has none."""
     path = latest_path(spark, table)
     if path is None:
         return None
