@@ -543,6 +543,11 @@ def crawl_coverage(spark: SparkSession, d: str) -> DataFrame:
     return RP.crawl_coverage(_crawl_site_rows(spark, d), _fr(spark, d))
 
 
+def depth_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Recorded fetch depth against the crawl's least depth for every reached, captured URL."""
+    return RP.depth_audit(_crawl_site_rows(spark, d), _fr(spark, d))
+
+
 def crawl_depth_profile(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl depth: URLs tried, fetched fine, failed, and without a capture."""
     return RP.crawl_depth_profile(_crawl_site_rows(spark, d))

@@ -138,3 +138,20 @@ def politeness_audit(fetches: DataFrame, delay_ms: int = 800) -> DataFrame:
         F.percentile_approx("gap_ms", 0.5).alias("median_gap_ms"),
         F.count(F.when(F.col("gap_ms") < delay_ms, 1)).alias("n_too_fast"),
     )
+
+
+def depth_audit(crawl: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per URL the crawl reached and that was captured: recorded depth against the crawl's least depth.
+
+    ``recorded_depth`` is the depth stored on the URL's capture (its latest
+    fetch); ``crawl_depth`` is the least number of link steps from a seed.
+    ``delta`` is recorded minus crawl depth (null when the fetcher stored none).
+    """
+    cap = latest_by(
+        fetches.select("url", "fetched_at", "fetch_id", "depth"), ["url"], ["fetched_at", "fetch_id"],
+        ["fetched_at", "fetch_id", "depth"],
+    ).select("url", F.col("depth").alias("recorded_depth"))
+    joined = crawl.select("url", F.col("depth").alias("crawl_depth")).join(cap, "url")
+    return joined.select(
+        "url", "recorded_depth", "crawl_depth", (F.col("recorded_depth") - F.col("crawl_depth")).alias("delta")
+    )

@@ -131,3 +131,15 @@ def test_site_built_from_documents(spark, data_root, scratch):
         F.count(F.when(F.col("status").isNull(), 1)), F.max("depth"),
     ).first()
     assert tuple(got) == (380, 188, 4, 188, 6)
+
+
+def test_depth_audit(spark, case):
+    folder, c = case
+    reached = crawl(folder, c)
+    expected = []
+    for u, (d, _, _) in reached.items():
+        cap = c.captures.get(u)
+        if cap is not None:
+            rec = cap["depth"]
+            expected.append((u, rec, d, None if rec is None else rec - d))
+    _same(expected, jobs.depth_audit(spark, folder))
