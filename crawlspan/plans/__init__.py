@@ -1,0 +1 @@
+"""Multi-step plans: the breadth-first crawl over captured fetches."""

@@ -1,0 +1 @@
+"""Table schemas, versioned tables, the page archive and bulk fetching."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving link-feed and fetch-result files."""
