@@ -143,3 +143,16 @@ def test_depth_audit(spark, case):
             rec = cap["depth"]
             expected.append((u, rec, d, None if rec is None else rec - d))
     _same(expected, jobs.depth_audit(spark, folder))
+
+
+def test_crawl_ignores_partitioning(spark, case, scratch):
+    folder, c = case
+    seeds = read_table(spark, folder, "start_urls").repartition(5)
+    fetches = read_table(spark, folder, "fetch_results").repartition(3, "host")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        reached = CR.crawl_result(CR.crawl(spark, seeds, fetches, state_dir=scratch), fetches)
+        _same(_rows(crawl(folder, c)), reached)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
