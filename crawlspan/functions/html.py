@@ -19,6 +19,8 @@ from html.entities import html5 as _HTML5_ENTITIES
 RAW_TEXT_ELEMENTS = frozenset({"script", "style", "xmp", "iframe", "noembed", "noframes", "noscript"})
 # Elements whose content is text with character references decoded.
 RCDATA_ELEMENTS = frozenset({"title", "textarea"})
+# Elements whose first newline, right after the start tag, is dropped.
+NEWLINE_EATING_ELEMENTS = frozenset({"pre", "listing", "textarea"})
 # Elements whose text is not part of the visible text.
 HIDDEN_TEXT_ELEMENTS = frozenset({"script", "style"})
 # Elements that never have content, so they are not pushed on the open-element stack.
@@ -277,6 +279,8 @@ def parse_html(s: str) -> tuple[str, list[str]]:
             st.start(tag)
             st.hrefs.extend(hrefs)
             i = end
+            if tag in NEWLINE_EATING_ELEMENTS and tag != "textarea" and s.startswith("\n", i):
+                i += 1  # a newline right after the start tag is not content
             if tag == "plaintext":
                 st.raw_text(tag, s[i:])
                 break
@@ -284,6 +288,8 @@ def parse_html(s: str) -> tuple[str, list[str]]:
                 close = re.compile(r"</" + re.escape(tag) + r"[\t\n\f />]", re.IGNORECASE)
                 mm = close.search(s, i)
                 content = s[i:] if mm is None else s[i:mm.start()]
+                if tag in NEWLINE_EATING_ELEMENTS and content.startswith("\n"):
+                    content = content[1:]
                 if tag in RCDATA_ELEMENTS:
                     content = _decode_text(content)
                 st.raw_text(tag, content)

@@ -14,6 +14,9 @@ TEXT_CASES = [
     ("<title>a<b>c</title>", "a<b>c "),
     ("<iframe><p>abc</p></iframe>", "<p>abc</p> "),
     ("<p>a &amp b &am c</p>", "a & b &am c "),
+    ("<pre>\n  x\n</pre>", "  x\n "),
+    ("<textarea>\n\nt</textarea>", "\nt "),
+    ("<p>\nkept</p>", "\nkept "),
     ("", ""),
     ("<!DOCTYPE html><html><head></head><body></body></html>", ""),
 ]
