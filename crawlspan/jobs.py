@@ -273,6 +273,11 @@ def dead_links(spark: SparkSession, d: str) -> DataFrame:
     return LK.dead_links(spark, _fr(spark, d))
 
 
+def link_rot_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """Per run: links on its pages whose targets were fine, failed or never fetched in that run."""
+    return LK.link_rot_by_run(spark, _fr(spark, d))
+
+
 def orphan_pages(spark: SparkSession, d: str) -> DataFrame:
     """Current pages that no other current page links to."""
     return LK.orphan_pages(spark, _fr(spark, d))

@@ -171,3 +171,32 @@ def orphan_pages(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     targets = links.select(F.col("dst_url").alias("url")).distinct()
     pages = current_pages(fetches, ["host", "depth", "fetched_at", "fetch_id"])
     return pages.join(targets, "url", "left_anti").select("url", "host", "depth")
+
+
+def link_rot_by_run(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """Per run: canonical links on its pages, split by what became of their targets in that run.
+
+    A run's pages are each URL's latest good fetch in the run. A link's target
+    is ``ok`` when its latest fetch in the same run is a good page, ``dead``
+    when that fetch failed, and ``unfetched`` when the run never fetched it.
+    The join is keyed on (run, target); a target linked from everywhere is a
+    hot key, and its side has one row per key for the skew split to use.
+    """
+    from crawlspan.operators.pages import good_page, latest_by
+
+    good = fetches.filter(good_page()).select("run_id", "url", "fetched_at", "fetch_id", "body")
+    pages = latest_by(good, ["run_id", "url"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id", "body"])
+    parsed = parse_pages(spark, pages).select("run_id", "url", F.col("parsed.hrefs").alias("hrefs"))
+    exploded = parsed.select("run_id", F.col("url").alias("src_url"), F.posexplode("hrefs").alias("pos", "href"))
+    links = describe_anchors(spark, exploded).filter("same_host AND web").select("run_id", "dst_url")
+    caps = latest_by(
+        fetches.select("run_id", "url", "fetched_at", "fetch_id", "status", "error"),
+        ["run_id", "url"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id", "status", "error"],
+    ).select("run_id", F.col("url").alias("dst_url"), is_good().alias("_ok"))
+    joined = links.join(caps, ["run_id", "dst_url"], "left")
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.count(F.when(F.col("_ok"), 1)).alias("n_ok"),
+        F.count(F.when(~F.col("_ok"), 1)).alias("n_dead"),
+        F.count(F.when(F.col("_ok").isNull(), 1)).alias("n_unfetched"),
+    )

@@ -172,3 +172,33 @@ def test_politeness_audit(spark, case):
         expected.append((run, host, len(ordered), len(gaps), min(gaps) if gaps else None, median,
                          sum(g < 800 for g in gaps)))
     _same(expected, jobs.politeness_audit(spark, folder))
+
+
+def test_link_rot_by_run(spark, case):
+    folder, c = case
+
+    def latest(rows):
+        best = {}
+        for r in rows:
+            k = (r["run_id"], r["url"])
+            if k not in best or (r["fetched_at"], r["fetch_id"]) > (best[k]["fetched_at"], best[k]["fetch_id"]):
+                best[k] = r
+        return best
+
+    pages = latest([r for r in c.fetches if good(r)])
+    caps = latest(c.fetches)
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for (run, url), r in pages.items():
+        for h in parse_body(r["body"])[1]:
+            f = link_fields(url, h)
+            if f[1] and f[3]:
+                cap = caps.get((run, f[4]))
+                k = counts[run]
+                k[0] += 1
+                if cap is None:
+                    k[3] += 1
+                elif cap["status"] == 200 and cap["error"] is None:
+                    k[1] += 1
+                else:
+                    k[2] += 1
+    _same([(run, *v) for run, v in counts.items()], jobs.link_rot_by_run(spark, folder))
