@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from crawlspan.functions.codec import decode_col, gzip_col
+from crawlspan.functions.codec import decode_col, decoded_length_col, gzip_col
 from crawlspan.operators.numbering import hash_rank
 from crawlspan.operators.pages import current_pages, latest_by, url_key
 from crawlspan.session import ship_package
@@ -165,19 +165,19 @@ def _file_uri(folder: str) -> str:
 
 def _write_files(folder: str):
     def write(batches):
-        import os
-
         import pyarrow.fs as pafs
 
+        from crawlspan.functions.codec import decode_body
+
         fs, root = pafs.FileSystem.from_uri(_file_uri(folder))
         fs.create_dir(root, recursive=True)
         for pdf in batches:
-            for name, html in zip(pdf["file_name"], pdf["html"]):
-                if name is not None and html is not None:
+            for name, body, codec in zip(pdf["file_name"], pdf["body"], pdf["codec"]):
+                if name is not None:
                     # Fixed names: a retried task overwrites the same files.
                     with fs.open_output_stream(f"{root}/{name}") as out:
-                        out.write(bytes(html))
-            yield pdf.drop(columns=["html"])
+                        out.write(decode_body(body, codec))
+            yield pdf.drop(columns=["body", "codec"])
 
     return write
 
@@ -186,23 +186,24 @@ def export_archive(spark: SparkSession, archive: DataFrame, folder: str) -> Data
     """Write one ``page_N.html`` per decodable latest entry under ``folder``; return the manifest.
 
     Entries are numbered 0.. without gaps in key order; entries that do not
-    decode are listed with ok false and get no file. Executors write the files.
+    decode are listed with ok false and get no file. Decodability and length
+    are measured in a map-side pass, the entries are numbered while still
+    compressed, and each writing task decodes its own entries again, so
+    decoded pages never cross the network. Executors write the files.
     """
     ship_package(spark)
-    latest = latest_entries(archive)
-    scanned = latest.select("url_key", decode_col("body", "codec").alias("html"))
-    ok = scanned.filter(F.col("html").isNotNull())
-    ranked = hash_rank(ok.select("url_key", "html"), "url_key", out="ordinal")
+    latest = latest_entries(archive).select("url_key", "body", "codec")
+    sized = latest.select("url_key", "body", "codec", decoded_length_col("body", "codec").alias("n_bytes"))
+    flagged = sized.withColumn("ok", F.col("n_bytes").isNotNull())
+    ranked = hash_rank(flagged, "url_key", group_cols=["ok"], out="_rank")
+    ordinal = F.when(F.col("ok"), F.col("_rank"))
     files = ranked.select(
-        "url_key", "ordinal", F.format_string("page_%d.html", F.col("ordinal")).alias("file_name"),
-        F.octet_length("html").cast("long").alias("n_bytes"), F.lit(True).alias("ok"), "html",
-    )
-    written = files.mapInPandas(_write_files(folder), MANIFEST)
-    bad = scanned.filter(F.col("html").isNull()).select(
-        "url_key", F.lit(None).cast("long").alias("ordinal"), F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("n_bytes"), F.lit(False).alias("ok"),
+        "url_key", ordinal.alias("ordinal"),
+        F.when(F.col("ok"), F.format_string("page_%d.html", F.col("_rank"))).alias("file_name"),
+        "n_bytes", "ok",
+        F.when(F.col("ok"), F.col("body")).alias("body"), "codec",
     )
-    manifest = written.unionByName(bad)
+    manifest = files.mapInPandas(_write_files(folder), MANIFEST)
     manifest_path = folder.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(manifest_path)
     return spark.read.schema(MANIFEST).parquet(manifest_path)
