@@ -138,11 +138,20 @@ def archive_integrity(spark: SparkSession, archive: DataFrame) -> DataFrame:
 
 
 def reindex_entries(spark: SparkSession, archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decodable latest entry per key with its bytes, undecodable entries)."""
-    scanned = archive_scan(spark, archive).select("url_key", "run_id", "stored_at", "html", "ok")
-    good = scanned.filter(F.col("ok"))
-    latest = latest_by(good, ["url_key"], ["run_id", "stored_at"], ["run_id", "stored_at", "html"])
-    return latest.select("url_key", F.col("html").alias("body")), scanned.filter(~F.col("ok"))
+    """(decodable latest entry per key with its bytes, undecodable entries).
+
+    Decodability is tested map-side; the latest decodable entry of each key is
+    picked while still compressed, and only the winners are decoded, so
+    decoded pages never cross the network.
+    """
+    ship_package(spark)
+    sized = archive.select(
+        "url_key", "run_id", "stored_at", "body", "codec", decoded_length_col("body", "codec").alias("_n")
+    )
+    good = sized.filter(F.col("_n").isNotNull())
+    latest = latest_by(good, ["url_key"], ["run_id", "stored_at"], ["run_id", "stored_at", "body", "codec"])
+    entries = latest.select("url_key", decode_col("body", "codec").alias("body"))
+    return entries, sized.filter(F.col("_n").isNull()).select("url_key", "run_id", "stored_at")
 
 
 MANIFEST = StructType([
