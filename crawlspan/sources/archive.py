@@ -131,7 +131,7 @@ def archive_integrity(spark: SparkSession, archive: DataFrame) -> DataFrame:
     checked = archive.join(newest, "url_key").select(
         "url_key", "run_id", "stored_at",
         F.when(F.col("url").isNull(), F.lit(None).cast("boolean")).otherwise(F.sha2("url", 256) == F.col("url_key")).alias("key_ok"),
-        decode_col("body", "codec").isNotNull().alias("decode_ok"),
+        decoded_length_col("body", "codec").isNotNull().alias("decode_ok"),
         (F.struct("run_id", "stored_at") == F.col("_newest")).alias("latest"),
     )
     return checked
