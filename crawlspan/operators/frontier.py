@@ -75,15 +75,16 @@ def rules_by_host(rules: DataFrame) -> DataFrame:
     return r.groupBy("_rhost").agg(F.collect_list("rule").alias("_rules"))
 
 
-def robots_decisions(urls: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
+def robots_decisions(urls: DataFrame, rules: DataFrame, url_col: str = "url", n_rules: int | None = None) -> DataFrame:
     """Add ``allowed`` and ``rule_prefix``: the longest applicable prefix decides, allow wins ties.
 
     The rules of a host are joined as one array (rules per host are few), and
     the deciding rule is picked with array functions, so the test is a
     stateless join: it needs no shuffle of the URL side and runs on streams.
+    ``n_rules`` is the rules table's row count when the caller already has it.
     """
     by_host = rules_by_host(rules)
-    if rules.count() <= RULES_BROADCAST_ROWS:
+    if (rules.count() if n_rules is None else n_rules) <= RULES_BROADCAST_ROWS:
         by_host = F.broadcast(by_host)
     u = urls.select("*", host_of(url_col).alias("_host"), path_of(url_col).alias("_path"))
     joined = u.join(by_host, F.col("_host") == F.col("_rhost"), "left")

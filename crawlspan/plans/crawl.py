@@ -43,6 +43,14 @@ class Scope:
     exclude: str | None = None
     rules: DataFrame | None = None
 
+    n_rules: int | None = None
+
+    def counted(self) -> "Scope":
+        """This scope with its rules counted once, for the broadcast decision of every round."""
+        if self.rules is not None and self.n_rules is None:
+            self.n_rules = self.rules.count()
+        return self
+
     @property
     def active(self) -> bool:
         """Whether any admission test is set."""
@@ -127,7 +135,9 @@ def _admit(frontier: DataFrame, scope: Scope) -> DataFrame:
         return frontier.select("url", "depth", F.lit(True).alias("tried"), F.lit(None).cast("string").alias("outcome"))
     scoped = frontier.withColumn("_in", in_scope("url", scope.include, scope.exclude))
     if scope.rules is not None:
-        dec = robots_decisions(scoped.select("url", "depth", "_in"), scope.rules).select("url", "depth", "_in", "allowed")
+        dec = robots_decisions(scoped.select("url", "depth", "_in"), scope.rules, n_rules=scope.n_rules).select(
+            "url", "depth", "_in", "allowed"
+        )
     else:
         dec = scoped.withColumn("allowed", F.lit(True))
     outcome = F.when(~F.col("_in"), "out_of_scope").when(~F.col("allowed"), "disallowed")
@@ -162,7 +172,7 @@ def crawl(
     the loop early, as an interruption would. ``links`` optionally supplies the
     canonical links of the current pages, to share a parse with other outputs.
     """
-    scope = scope or Scope()
+    scope = (scope or Scope()).counted()
     state = CrawlState(spark, state_dir or f"{work_dir(spark)}/crawl/{uuid.uuid4().hex}")
     edges = _prepare_edges(spark, state, fetches, links)
 
