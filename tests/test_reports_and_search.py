@@ -202,3 +202,11 @@ def test_link_rot_by_run(spark, case):
                 else:
                     k[2] += 1
     _same([(run, *v) for run, v in counts.items()], jobs.link_rot_by_run(spark, folder))
+
+
+def test_approx_unseen_with_default_sizing(spark, case):
+    folder, _ = case
+    exact = {tuple(r) for r in jobs.unseen_urls(spark, folder).collect()}
+    approx = {tuple(r) for r in jobs.approx_unseen_urls(spark, folder).collect()}
+    assert approx <= exact
+    assert len(exact) - len(approx) <= 2 * 0.001 * len(exact) + 3
