@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlspan.llm import binary_codes, language, packing, secrets, tokens, warc
+from crawlspan.llm import binary_codes, chat, language, ngram_lm, packing, secrets, tokens, warc
 from crawlspan.session import new_output, ship_package
 
 
@@ -75,3 +75,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     """For every vector whose id is divisible by 100, the k vectors with the nearest sign codes."""
     vectors = _table(spark, tables_dir, "embeddings")
     return binary_codes.nearest(vectors, vectors.where("vec_id % 100 = 0"), k)
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt on those that aren't held out, beside a plain word-count score."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out("doc_id", 7, 2).alias("held_out"))
+    folder = new_output(spark, "ngram_lm")
+    model, words = ngram_lm.train(docs.where("not held_out").select("text"), folder)
+    scored = ngram_lm.score(docs, model, words, folder)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation turn with its repaired role and its part of the rendered training text."""
+    return chat.format_chats(_table(spark, tables_dir, "conversations"))
