@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlspan.llm import binary_codes, chat, language, ngram_lm, packing, secrets, tokens, warc
+from crawlspan.llm import (
+    binary_codes, chat, language, ngram_lm, packing, passages, repeated_lines, secrets, similar_sets, tokens, warc,
+)
 from crawlspan.session import new_output, ship_package
 
 
@@ -89,3 +91,20 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation turn with its repaired role and its part of the rendered training text."""
     return chat.format_chats(_table(spark, tables_dir, "conversations"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word n-grams overlap by 90 % or more, over any chain of such pairs."""
+    docs = _table(spark, tables_dir, "documents")
+    return similar_sets.similar_groups(docs, new_output(spark, "similar_documents"), size=3, percent=90)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the item and the place; other documents have no row."""
+    return passages.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat a run of an earlier document or of its own."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeats(docs, new_output(spark, "repeated_lines"))
