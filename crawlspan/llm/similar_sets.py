@@ -6,8 +6,9 @@ domain of n-grams is dealt into more than k partitions, so such sets agree on a
 partition. Each set therefore gets one signature for each partition: the hash of its n-grams there. (Larger
 subsets of partitions would also do, but multiply the signatures of a whole document.)
 
-Documents with equal sets form one class. Classes that share signatures form families, and within
-a family every pair is measured, in square tiles of bounded size that give back only
+Documents with equal sets form one class. There are some partitions to spare, so similar sets agree on
+several; a class that shares fewer signatures than that, say for a common passage, has no partner and goes. Classes that
+still share signatures form families, and within a family every pair is measured, in square tiles of bounded size that give back only
 links that connect. So no pair above the threshold is missed, and a family's pairs are never listed.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlspan.llm.components import components
@@ -56,21 +57,21 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array([*tops, (tops[-1] + 1) * 100 // percent], np.int64)
 
 
-def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signatures of every set, first of each set and the end).
+def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(signatures of every set, first of each set and the end, least signatures that a similar set shares).
 
-    Partitions without n-grams say little. There are some more partitions than needed, so a set may leave
-    out its empty ones, unless it has more empty than spare ones.
+    A signature's lowest bit tells whether its band is odd. The least number is for each set and for even and odd.
+    Partitions without n-grams say little: a set leaves out its empty ones, unless it has more empty than spare ones.
     """
     sizes = np.diff(first)
     tops = size_bands(int(sizes.max(initial=1)), percent)
     band = np.searchsorted(tops, sizes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     values = mix(elements + np.uint64(0x632BE59BD9B4E019))
-    found, owners = [], []
+    found, owners, least = [], [], np.ones((len(sizes), 2), np.int64)
     for extra in (0, 1):
         differ = 2 * tops[band + extra] * (100 - percent) // (100 + percent)
-        spare = np.where(differ > 0, 1 + differ // 32, 0)
+        spare = np.where(differ > 0, 1 + differ // 8, 0)
         parts = np.where(sizes > 0, differ + 1 + spare, 0)
         start = np.concatenate([[0], np.cumsum(parts)])
         key = start[owner] + ((elements >> np.uint64(11)) % parts[owner].astype(np.uint64)).astype(np.int64)
@@ -79,10 +80,13 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         empty = np.bincount(of[~full], minlength=len(sizes))
         place = (np.arange(start[-1]) - start[of] + ((band[of] + extra) << 32)).astype(np.uint64)
         keep = full | (empty > spare)[of]
-        found.append(mix(_sums(values, key, start[-1]) + mix(place))[keep])
+        odd = (band + extra) & 1
+        least[np.arange(len(sizes)), odd] = spare + 1 - np.where(empty > spare, 0, empty)
+        made = mix(_sums(values, key, start[-1]) + mix(place)) & ~np.uint64(1) | odd[of].astype(np.uint64)
+        found.append(made[keep])
         owners.append(of[keep])
     order = np.argsort(np.concatenate(owners), kind="stable")
-    return np.concatenate(found)[order], np.searchsorted(np.concatenate(owners)[order], np.arange(len(first)))
+    return np.concatenate(found)[order], np.searchsorted(np.concatenate(owners)[order], np.arange(len(first))), least
 
 
 def _classes(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -135,21 +139,30 @@ def similar_groups(docs: DataFrame, folder: str, size: int, percent: int, id_col
         for batch in batches:
             for part in blocks(batch.column("text")):
                 elements, first = sets_of(batch.column("text")[part], size)
-                found, start = signatures(elements, first, percent)
+                found, start, least = signatures(elements, first, percent)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[part], pa.array(np.diff(first)), pa.array(_classes(elements, first)),
-                     pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(found.view(np.int64)))],
-                    ["id", "n", "class", "signatures"],
+                     pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(found.view(np.int64))),
+                     pa.array(least[:, 0]), pa.array(least[:, 1])],
+                    ["id", "n", "class", "signatures", "even", "odd"],
                 )
 
-    rows.mapInArrow(sign, "id long, n long, class long, signatures array<long>").write.parquet(f"{folder}/signed")
+    rows.mapInArrow(sign, "id long, n long, class long, signatures array<long>, even long, odd long").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     filled = signed.where("n > 0")
+    together = Window.partitionBy("s")
     members = filled.select("class", F.explode("signatures").alias("s"))
-    shared = members.groupBy("s").agg(F.min("class").alias("a"), F.max("class").alias("z")).where("a <> z").select("s", "a")
-    hints = members.join(shared, "s").select("a", F.col("class").alias("b"))
+    shared = members.withColumns({"a": F.min("class").over(together), "z": F.max("class").over(together)}).where("a <> z")
+    shared.select("class", "s").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared").withColumn("side", F.col("s").bitwiseAND(F.lit(1)))
+    first = filled.groupBy("class").agg(F.min("id").alias("id"), F.min("even").alias("even"), F.min("odd").alias("odd"))
+    least = F.when(F.col("side") == 0, F.col("even")).otherwise(F.col("odd"))
+    enough = shared.groupBy("class", "side").agg(F.count("*").alias("n")).join(first, "class").where(F.col("n") >= least)
+    left = shared.join(enough.select("class", "side"), ["class", "side"])
+    hubs = left.groupBy("s").agg(F.min("class").alias("a"), F.max("class").alias("z")).where("a <> z").select("s", "a")
+    hints = left.join(hubs, "s").select("a", F.col("class").alias("b"))
+    first = first.select("class", "id")
     families = components(hints, f"{folder}/families")
-    first = filled.groupBy("class").agg(F.min("id").alias("id"))
     counted = families.groupBy("component").agg(F.count("*").alias("sets"))
     wanted = families.join(counted, "component").join(first.withColumnRenamed("class", "node"), "node")
     wanted.select(F.col("node").alias("class"), "id", F.col("component").alias("family"), "sets").write.parquet(f"{folder}/wanted")
