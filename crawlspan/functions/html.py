@@ -12,7 +12,8 @@ The Spark side calls :func:`parse_body` through an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import re
-from html import unescape as _unescape_text
+from collections import Counter
+from html import unescape as _unescape_name
 from html.entities import html5 as _HTML5_ENTITIES
 
 # Elements whose content is raw text up to the matching end tag.
@@ -34,6 +35,16 @@ HEAD_ELEMENTS = frozenset(
      "title", "noscript"}
 )
 
+# Start tags that end an open paragraph.
+PARAGRAPH_ENDERS = frozenset(
+    {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset",
+     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "dd",
+     "dt", "listing", "main", "menu", "nav", "ol", "p", "plaintext", "pre", "search", "section", "summary", "ul", "xmp"}
+)
+# Table parts: text directly inside these, but not in a cell or caption, moves before the table.
+TABLE_PARTS = frozenset({"table", "thead", "tbody", "tfoot", "tr", "colgroup", "col"})
+CELLS = frozenset({"td", "th", "caption"})
+
 _WS = "\t\n\f\r "
 _TAG_NAME = re.compile(r"[^\t\n\f />]*")
 _ATTR_NAME = re.compile(r"[^\t\n\f />=]*")
@@ -41,6 +52,21 @@ _UNQUOTED = re.compile(r"[^\t\n\f >]*")
 _CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
 
 
+def _numeric(ref: str) -> str:
+    """The character of a numeric reference; control characters stay, as HTML5 asks."""
+    digits = ref.strip("#;")
+    code = int(digits[1:], 16) if digits[0] in "xX" else int(digits)
+    if code == 0 or code > 0x10FFFF or 0xD800 <= code <= 0xDFFF:
+        return "\ufffd"
+    if 0x80 <= code <= 0x9F:
+        return bytes([code]).decode("cp1252", "ignore") or chr(code)
+    return chr(code)
+
+
+def _unescape_text(value: str) -> str:
+    return _CHARREF.sub(lambda m: _numeric(m[1]) if m[1][0] == "#" else _unescape_name(m[0]), value)
+
+
 def _decode_attribute(value: str) -> str:
     """Decode character references in an attribute value.
 
@@ -53,7 +79,7 @@ def _decode_attribute(value: str) -> str:
     def repl(m: re.Match) -> str:
         ref = m.group(1)
         if ref[0] == "#":
-            return _unescape_text(m.group(0))
+            return _numeric(ref)
         if ref.endswith(";") and ref in _HTML5_ENTITIES:
             return _HTML5_ENTITIES[ref]
         # Longest legacy name (no ';') that prefixes the reference.
@@ -76,7 +102,7 @@ def _decode_text(value: str) -> str:
 class _Scan:
     """Collects text nodes and hrefs while tracking coarse tree state."""
 
-    __slots__ = ("nodes", "buf", "hrefs", "mode", "open")
+    __slots__ = ("nodes", "buf", "hrefs", "mode", "open", "counts", "paragraph", "link", "link_open", "link_in_paragraph", "tables")
 
     def __init__(self) -> None:
         self.nodes: list[str] = []
@@ -85,6 +111,36 @@ class _Scan:
         # 'before' (no head yet), 'head', 'after_head', 'body'
         self.mode = "before"
         self.open: list[str] = []
+        self.counts: Counter[str] = Counter()
+        self.paragraph = False
+        # Hrefs of the last <a> without an end tag. Where its element was closed from outside, the next content opens it again.
+        self.link: list[str] | None = None
+        self.link_open = self.link_in_paragraph = False
+        # Of each open table: nodes before it, whether a cell is open, whether loose text continues the last of those nodes.
+        self.tables: list[list] = []
+
+    def reopen_link(self) -> None:
+        if self.link is not None and not self.link_open:
+            self.hrefs += self.link
+            self.link_open, self.link_in_paragraph = True, self.paragraph
+
+    def start_link(self, hrefs: list[str]) -> None:
+        self.hrefs += hrefs
+        self.link, self.link_open, self.link_in_paragraph = hrefs, True, self.paragraph
+
+    def loose_text(self, data: str) -> None:
+        before, _, continues = self.tables[-1]
+        if continues and before:
+            before[-1] += data
+        else:
+            before.append(data)
+        self.tables[-1][2] = True
+
+    def end_table(self) -> None:
+        self.flush()
+        before = self.tables.pop()[0]
+        before.extend(self.nodes)
+        self.nodes = before
 
     def flush(self) -> None:
         if self.buf:
@@ -98,6 +154,10 @@ class _Scan:
         if not data:
             return
         if self.mode == "body":
+            if self.tables and not self.tables[-1][1] and data.strip(_WS):
+                self.loose_text(data)
+                return
+            self.reopen_link()
             self.buf.append(data)
             return
         stripped = data.lstrip(_WS)
@@ -120,7 +180,24 @@ class _Scan:
     def start(self, tag: str) -> None:
         if tag in ("html", "body", "head") and self.mode == "body":
             return  # ignored in body; creates no node
+        text_before = bool(self.buf)
         self.flush()
+        if tag in PARAGRAPH_ENDERS or tag == "table":
+            if self.paragraph and self.link_in_paragraph and tag != "table":
+                self.link_open = False
+            self.paragraph = tag == "p"
+        elif tag in CELLS:
+            self.link, self.paragraph = None, False
+        elif tag != "a" and tag not in TABLE_PARTS and self.mode == "body":
+            self.reopen_link()
+        if tag == "table":
+            self.tables.append([self.nodes, False, text_before])
+            self.nodes = []
+        elif self.tables:
+            if tag in CELLS or tag in TABLE_PARTS:
+                self.tables[-1][1] = tag in CELLS
+            elif not self.tables[-1][1]:
+                self.tables[-1][2] = False
         if tag == "head" and self.mode == "before":
             self.mode = "head"
         elif tag == "body":
@@ -134,6 +211,7 @@ class _Scan:
             self.mode = "body"
         if tag not in VOID_ELEMENTS and tag not in RAW_TEXT_ELEMENTS and tag not in RCDATA_ELEMENTS:
             self.open.append(tag)
+            self.counts[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in ("body", "html"):
@@ -145,10 +223,23 @@ class _Scan:
             return
         if tag in ("p", "br"):
             self.flush()  # a stray </p> or </br> still creates an element
-        if tag in self.open:
+        if tag == "a":
+            self.link = None
+        if tag == "p":
+            self.paragraph = False
+        if self.counts[tag]:
             self.flush()
-            idx = len(self.open) - 1 - self.open[::-1].index(tag)
-            del self.open[idx:]
+            closed = None
+            while closed != tag:
+                closed = self.open.pop()
+                self.counts[closed] -= 1
+                if closed == "a":
+                    self.link_open = False
+        if self.tables and tag == "table":
+            self.end_table()
+        elif self.tables and (tag in CELLS or tag in TABLE_PARTS):
+            self.tables[-1][1] = False
+            self.link = None
 
     def comment(self) -> None:
         self.flush()
@@ -215,6 +306,7 @@ def parse_html(s: str) -> tuple[str, list[str]]:
         s = s.replace("\r\n", "\n").replace("\r", "\n")
     st = _Scan()
     n = len(s)
+    odd_end = s.find("--!>")  # next comment end of the rarer form; never searched for twice
     i = 0
     while i < n:
         j = s.find("<", i)
@@ -232,7 +324,9 @@ def parse_html(s: str) -> tuple[str, list[str]]:
                     i = j + 6
                 else:
                     k = s.find("-->", j + 4)
-                    k2 = s.find("--!>", j + 4)
+                    if 0 <= odd_end < j + 4:
+                        odd_end = s.find("--!>", j + 4)
+                    k2 = odd_end
                     if k < 0 or (0 <= k2 < k):
                         k, width = k2, 4
                     else:
@@ -277,7 +371,8 @@ def parse_html(s: str) -> tuple[str, list[str]]:
             if end < 0:
                 break
             st.start(tag)
-            st.hrefs.extend(hrefs)
+            if tag == "a":
+                st.start_link(hrefs)
             i = end
             if tag in NEWLINE_EATING_ELEMENTS and tag != "textarea" and s.startswith("\n", i):
                 i += 1  # a newline right after the start tag is not content
@@ -304,6 +399,8 @@ def parse_html(s: str) -> tuple[str, list[str]]:
         st.text("<")
         i = j + 1
     st.flush()
+    while st.tables:
+        st.end_table()
     text = "".join(node + " " for node in st.nodes)
     return text, st.hrefs
 

@@ -1,5 +1,7 @@
 """Visible text and anchor hrefs of hand-written HTML."""
 
+import time
+
 import pytest
 
 from crawlspan.functions.html import parse_body, parse_html
@@ -18,6 +20,9 @@ TEXT_CASES = [
     ("<textarea>\n\nt</textarea>", "\nt "),
     ("<p>\nkept</p>", "\nkept "),
     ("", ""),
+    ("foo&#1;bar &#38;amp; &#150;", "foo\x01bar &amp; – "),
+    ("<table><tr><td>cell</td></tr>loose</table>after", "loose cell after "),
+    ("a<table>b<tr><td>c</td></tr>d</table>", "abd c "),
     ("<!DOCTYPE html><html><head></head><body></body></html>", ""),
 ]
 
@@ -36,6 +41,24 @@ def test_hrefs_in_document_order_with_repeats():
     assert parse_html(html)[1] == ["/x", "/y", "/z", "", "/x", "a&b", " /sp "]
 
 
+@pytest.mark.parametrize("html,hrefs", [
+    ('<p><a href="/x">one<p>two', ["/x", "/x"]),
+    ('<div><a href="/x">one</div>two', ["/x", "/x"]),
+    ('<p><a href="/x">one</a><p>two', ["/x"]),
+    ('<a href="/x"><p>one</p></a>two', ["/x"]),
+    ('<p><a href="/x">one<a href="/y">two</a>three', ["/x", "/y"]),
+])
+def test_a_link_left_open_goes_on_in_the_next_block(html, hrefs):
+    assert parse_html(html)[1] == hrefs
+
+
+@pytest.mark.parametrize("unit", ["<!-- c -->", "<b></i>", "</x>", "<div><p>", "<table>x"])
+def test_time_grows_with_the_length_of_the_page(unit):
+    start = time.perf_counter()
+    parse_html(unit * (500_000 // len(unit)))
+    assert time.perf_counter() - start < 3
+
+
 def test_script_text_does_not_end_early():
     html = '<script>var s = "</p>"; if (a < b) {}</script><p>after</p>'
     assert parse_html(html) == ("after ", [])
