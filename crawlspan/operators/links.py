@@ -33,7 +33,8 @@ def _link_batch(src: pd.Series, href: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=list(LINK_FIELDS))
 
 
-_link_udf = F.pandas_udf(_link_batch, LINK_TYPE)
+# Declared non-deterministic so that a filter on its result does not run it a second time.
+_link_udf = F.pandas_udf(_link_batch, LINK_TYPE).asNondeterministic()
 
 
 def _pages_with_hrefs(spark: SparkSession, fetches: DataFrame, cols: list[str] | None = None) -> DataFrame:
