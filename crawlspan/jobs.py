@@ -367,19 +367,20 @@ def lookup_pages(spark: SparkSession, d: str) -> DataFrame:
     return FR.lookup_pages(_t(spark, d, "start_urls"), _fr(spark, d))
 
 
-def next_frontier(spark: SparkSession, d: str, depth: int = 1) -> DataFrame:
+def next_frontier(spark: SparkSession, d: str, depth: int = 1, out: str | None = None) -> DataFrame:
     """One crawl round from pages fetched at ``depth``; the new keys join the seen set."""
     fetches = _fr(spark, d)
     seen = _t(spark, d, "seen_urls")
     pages = PG.current_pages(fetches, ["depth", "fetched_at", "fetch_id"]).filter(F.col("depth") == depth)
-    links = LK.canonical_links(spark, fetches).join(pages.select(F.col("url").alias("src_url")), "src_url", "left_semi")
+    # Only the fetches of these pages' URLs are parsed.
+    links = LK.canonical_links(spark, fetches.join(pages.select("url"), "url", "left_semi"))
     grouped = links.groupBy("dst_key").agg(
         F.first("dst_url").alias("url"), F.count_distinct("src_url").alias("n_sources")
     )
     new = grouped.join(SN.seen_keys(seen).withColumnRenamed("url_key", "dst_key"), "dst_key", "left_anti").select(
         "url", F.col("dst_key").alias("url_key"), F.lit(depth + 1).alias("depth"), "n_sources"
     )
-    out = new_output(spark, "next_frontier")
+    out = out or new_output(spark, "next_frontier")
     versioned.write_version(new, f"{out}/frontier")
     frontier = versioned.read_latest(spark, f"{out}/frontier")
     versioned.write_version(
@@ -485,19 +486,22 @@ def _crawl_site_rows(spark: SparkSession, d: str, max_depth: int | None = None,
     return CR.crawl_result(reached, fetches)
 
 
-def crawl_site(spark: SparkSession, d: str) -> DataFrame:
+def crawl_site(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Crawl from the start list; writes seed quarantine, round state, archive, terms and failures.
 
+    Call it again with the same ``out`` folder after a stop: the crawl goes on from its last complete
+    round, and the other outputs are written anew.
+
     The current pages are selected and parsed once into a staged table; the
     link graph, the archive and the term counts of the tried pages all come
     from it.
     """
     fetches = _fr(spark, d)
-    out = new_output(spark, "crawl_site")
+    out = out or new_output(spark, "crawl_site")
     seeds = FR.seed_frontier_with_reasons(_t(spark, d, "start_urls"))
-    seeds.filter(~F.col("valid")).select("url", "reason").write.parquet(f"{out}/invalid_seeds")
+    seeds.filter(~F.col("valid")).select("url", "reason").write.mode("overwrite").parquet(f"{out}/invalid_seeds")
     pages = TX.parse_pages(spark, PG.current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"]))
-    versioned.write_version(pages.select("url", "run_id", "fetched_at", "body", "parsed"), f"{out}/pages")
+    versioned.write_version(pages.select("url", "run_id", "fetched_at", "fetch_id", "body", "parsed"), f"{out}/pages")
     staged = versioned.read_latest(spark, f"{out}/pages")
     links = LK.links_of_pages(spark, staged.select("url", F.col("parsed.hrefs").alias("hrefs")))
     reached = CR.crawl(spark, _t(spark, d, "start_urls"), fetches, state_dir=f"{out}/state", links=links)
@@ -505,14 +509,16 @@ def crawl_site(spark: SparkSession, d: str) -> DataFrame:
     versioned.write_version(result, f"{out}/result")
     result = versioned.read_latest(spark, f"{out}/result")
     tried = result.select("url")
-    tried_pages = staged.join(tried, "url", "left_semi")
+    # A URL whose latest capture failed is a failure, whatever older pages it has.
+    latest = PG.captures(fetches, ["status", "error"]).filter(PG.is_good()).select("url", "fetch_id")
+    tried_pages = staged.join(tried, "url", "left_semi").join(latest, ["url", "fetch_id"], "left_semi")
     entries = AR.entries_of_pages(spark, tried_pages.select("url", "run_id", "fetched_at", "body"))
     versioned.write_version(entries, f"{out}/archive")
     texts = tried_pages.select("url", F.col("parsed.text").alias("text"))
     terms = TX.count_terms(texts, ["url"]).select(PG.url_key().alias("url_key"), "term", "freq")
     versioned.write_version(terms, f"{out}/terms")
     cap = PG.captures(fetches.join(tried, "url", "left_semi"), ["run_id", "status", "error", "fetched_at", "fetch_id"])
-    cap.filter(~PG.is_good()).select("url", "fetch_id", "run_id", PG.failure_reason().alias("reason")).write.parquet(
+    cap.filter(~PG.is_good()).select("url", "fetch_id", "run_id", PG.failure_reason().alias("reason")).write.mode("overwrite").parquet(
         f"{out}/failures"
     )
     return result
@@ -588,43 +594,51 @@ def index_pages(spark: SparkSession, d: str, archive: str | None = None) -> Data
     return versioned.read_latest(spark, f"{out}/terms")
 
 
-def stream_new_urls(spark: SparkSession, d: str) -> DataFrame:
+def stream_new_urls(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming: each link target emitted once, the first time it appears."""
-    out = new_output(spark, "stream_new_urls")
+    out = out or new_output(spark, "stream_new_urls")
     return SL.stream_new_urls(spark, d, "link_feed.parquet", f"{out}/urls", f"{out}/checkpoint")
 
 
-def stream_duplicate_count(spark: SparkSession, d: str) -> DataFrame:
+def stream_duplicate_count(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming: running counts of links, distinct targets and repeats."""
-    out = new_output(spark, "stream_duplicate_count")
+    out = out or new_output(spark, "stream_duplicate_count")
     return SL.stream_duplicate_count(spark, d, "link_feed.parquet", f"{out}/counts", f"{out}/checkpoint")
 
 
-def stream_mark_seen(spark: SparkSession, d: str) -> DataFrame:
+def stream_mark_seen(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming: the seen set kept current from the link stream, each key added once."""
-    out = new_output(spark, "stream_mark_seen")
+    out = out or new_output(spark, "stream_mark_seen")
     return SL.stream_mark_seen(
         spark, d, "link_feed.parquet", _t(spark, d, "seen_urls"), f"{out}/added", f"{out}/checkpoint"
     )
 
 
-def stream_frontier(spark: SparkSession, d: str, run_id: int = 4) -> DataFrame:
-    """Streaming: new, unseen, in-scope, robots-allowed URLs admitted to the frontier once."""
+def stream_frontier(spark: SparkSession, d: str, run_id: int = 4, out: str | None = None) -> DataFrame:
+    """Streaming: new, unseen, in-scope, robots-allowed URLs admitted to the frontier once.
+
+    Admitted keys join the seen set, which is kept as a versioned table ``seen`` in ``out``; a later call with the
+    same folder starts from it.
+    """
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
-    out = new_output(spark, "stream_frontier")
-    return SL.stream_frontier(
-        spark, d, "link_feed.parquet", _t(spark, d, "seen_urls"), _t(spark, d, "robots_rules"),
+    out = out or new_output(spark, "stream_frontier")
+    start = SN.seen_keys(_t(spark, d, "seen_urls"))
+    seen = versioned.read_latest(spark, f"{out}/seen") or start
+    frontier = SL.stream_frontier(
+        spark, d, "link_feed.parquet", seen, _t(spark, d, "robots_rules"),
         run["include_pattern"], run["exclude_pattern"], f"{out}/frontier", f"{out}/checkpoint",
     )
+    versioned.write_version(start.unionByName(frontier.select("url_key")).distinct(), f"{out}/seen")
+    return frontier
 
 
-def stream_failure_counts(spark: SparkSession, d: str) -> DataFrame:
+def stream_failure_counts(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming: failed fetches per host and reason, each fetch counted once."""
-    out = new_output(spark, "stream_failure_counts")
+    out = out or new_output(spark, "stream_failure_counts")
     return SF.stream_failure_counts(spark, d, "fetch_results.parquet", f"{out}/counts", f"{out}/checkpoint")
 
 
-def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming page job: archive, term counts and links of arriving pages."""
-    out = new_output(spark, "stream_ingest_pages")
+    out = out or new_output(spark, "stream_ingest_pages")
     return SF.stream_ingest_pages(spark, d, "fetch_results.parquet", f"{out}/outputs", f"{out}/checkpoint")

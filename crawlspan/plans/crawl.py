@@ -24,8 +24,6 @@ from crawlspan.operators.links import canonical_links
 from crawlspan.operators.pages import captures, is_good, url_key
 from crawlspan.session import work_dir
 
-# Largest round frontier (in URLs, about 100 bytes each) that is broadcast to the edge scan.
-FRONTIER_BROADCAST_ROWS = 2_000_000
 
 FRONTIER = StructType([
     StructField("url", StringType()),
@@ -43,14 +41,6 @@ class Scope:
     exclude: str | None = None
     rules: DataFrame | None = None
 
-    n_rules: int | None = None
-
-    def counted(self) -> "Scope":
-        """This scope with its rules counted once, for the broadcast decision of every round."""
-        if self.rules is not None and self.n_rules is None:
-            self.n_rules = self.rules.count()
-        return self
-
     @property
     def active(self) -> bool:
         """Whether any admission test is set."""
@@ -135,7 +125,7 @@ def _admit(frontier: DataFrame, scope: Scope) -> DataFrame:
         return frontier.select("url", "depth", F.lit(True).alias("tried"), F.lit(None).cast("string").alias("outcome"))
     scoped = frontier.withColumn("_in", in_scope("url", scope.include, scope.exclude))
     if scope.rules is not None:
-        dec = robots_decisions(scoped.select("url", "depth", "_in"), scope.rules, n_rules=scope.n_rules).select(
+        dec = robots_decisions(scoped.select("url", "depth", "_in"), scope.rules).select(
             "url", "depth", "_in", "allowed"
         )
     else:
@@ -172,7 +162,7 @@ def crawl(
     the loop early, as an interruption would. ``links`` optionally supplies the
     canonical links of the current pages, to share a parse with other outputs.
     """
-    scope = (scope or Scope()).counted()
+    scope = scope or Scope()
     state = CrawlState(spark, state_dir or f"{work_dir(spark)}/crawl/{uuid.uuid4().hex}")
     edges = _prepare_edges(spark, state, fetches, links)
 
@@ -187,14 +177,9 @@ def crawl(
         if max_depth is not None and d >= max_depth:
             break
         current = state.read_round(d).filter(F.col("tried")).select(F.col("url").alias("src_url"))
-        # A round's frontier is a small committed table, so counting it is cheap. Nothing tried means
-        # nothing found: the crawl is complete. Up to the bound the frontier is broadcast and the edge
-        # table is only scanned; beyond it both sides are shuffled.
-        n_current = current.count()
-        if n_current == 0:
+        # Nothing tried means nothing found: the crawl is complete.
+        if current.isEmpty():
             break
-        if n_current <= FRONTIER_BROADCAST_ROWS:
-            current = F.broadcast(current)
         targets = edges.join(current, "src_url", "left_semi").select(F.col("dst_url").alias("url")).distinct()
         new = targets.join(state.read_seen(d).select("url"), "url", "left_anti").withColumn("depth", F.lit(d + 1))
         state.write_round(d + 1, _admit(new, scope))
@@ -204,8 +189,7 @@ def crawl(
 
 def crawl_result(reached: DataFrame, fetches: DataFrame, with_outcome: bool = False) -> DataFrame:
     """Reached URLs with key, depth and their capture's status (null when not tried or no capture)."""
-    cap = captures(_capture_columns(fetches), ["status", "error", "has_body"])
-    cap = cap.select("url", "status")
+    cap = captures(fetches, ["status"]).select("url", "status")
     joined = reached.join(cap, "url", "left")
     status = F.when(F.col("tried"), F.col("status")).cast("int")
     cols = [F.col("url"), url_key().alias("url_key"), F.col("depth").cast("int").alias("depth"), status.alias("status")]

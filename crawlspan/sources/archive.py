@@ -128,10 +128,12 @@ def archive_integrity(spark: SparkSession, archive: DataFrame) -> DataFrame:
     """Per entry: key matches its URL, body decodes, and whether it is the latest of its key."""
     ship_package(spark)
     newest = archive.groupBy("url_key").agg(F.max(F.struct("run_id", "stored_at")).alias("_newest"))
-    checked = archive.join(newest, "url_key").select(
+    # Decoded where the entries are read, so that no body goes through the join.
+    entries = archive.select("url_key", "url", "run_id", "stored_at", decoded_length_col("body", "codec").isNotNull().alias("decode_ok"))
+    checked = entries.join(newest, "url_key").select(
         "url_key", "run_id", "stored_at",
         F.when(F.col("url").isNull(), F.lit(None).cast("boolean")).otherwise(F.sha2("url", 256) == F.col("url_key")).alias("key_ok"),
-        decoded_length_col("body", "codec").isNotNull().alias("decode_ok"),
+        "decode_ok",
         (F.struct("run_id", "stored_at") == F.col("_newest")).alias("latest"),
     )
     return checked
