@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from crawlspan.llm import (
     binary_codes, chat, language, ngram_lm, packing, passages, repeated_lines, secrets, similar_sets, tokens, warc,
 )
-from crawlspan.session import new_output, ship_package
+from crawlspan.llm.setup import prepare
+from crawlspan.session import new_output
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

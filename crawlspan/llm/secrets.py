@@ -99,7 +99,8 @@ def mandatory_strings(pattern: str) -> set[str]:
         return max(best, found or set(), key=weight)
 
     strings = alternatives(_parser.parse(pattern))
-    return strings if weight(strings) >= 3 else set()
+    # A string that holds another one adds nothing.
+    return {s for s in strings if not any(o != s and o in s for o in strings)} if weight(strings) >= 3 else set()
 
 
 def trigrams(string: str) -> set[int]:

@@ -37,11 +37,11 @@ def encoder(path: str):
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(shown[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
     fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    exact = Tokenizer.from_file(path)
+    exact = cache(lambda: Tokenizer.from_file(path))
 
     def encode(text: str) -> np.ndarray:
         if len(text) > _LONG_RUN and max(map(len, text.split(" "))) > _LONG_RUN or " " * _LONG_RUN in text:
-            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(exact().encode(text, add_special_tokens=False).ids, np.uint32)
         return fast.encode_to_numpy(text, allowed_special="all")
 
     return encode

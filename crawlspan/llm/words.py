@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 3)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
