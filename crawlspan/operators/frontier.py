@@ -1,7 +1,7 @@
 """Frontier operators: seeds, scope and robots tests, capacity, fetch plan, lookups.
 
 A frontier is a table of (url, url_key[, depth]). Every test here is a join or
-an expression; rules tables are broadcast only after their row count is checked.
+an expression.
 """
 
 from __future__ import annotations
@@ -15,15 +15,20 @@ from crawlspan.operators.pages import captures, current_pages, url_key
 
 
 def seed_validity(url_col: str = "url"):
-    """(valid, reason) for a seed: absolute http(s) URL, non-empty host, no spaces."""
+    """(valid, reason) for a seed: absolute http(s) URL with a host, no space or control character, sound escapes.
+
+    A ``%`` without two hex digits is accepted in the query, where servers take it as it is.
+    """
     u = F.col(url_col)
     scheme = F.lower(F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))
     host = F.regexp_replace(F.regexp_extract(u, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1), r"^.*@", "")
     reason = (
         F.when(u.contains(" "), F.lit("space in url"))
+        .when(u.rlike(r"\p{Cc}"), F.lit("control character in url"))
         .when(~scheme.isin("http", "https"), F.lit("not an http or https url"))
         .when(~u.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), F.lit("not absolute"))
         .when(F.regexp_replace(host, r":[0-9]*$", "") == "", F.lit("no host"))
+        .when(F.regexp_replace(u, r"^([^?#]*)\?[^#]*", "$1").rlike("%(?![0-9A-Fa-f]{2})"), F.lit("bad percent escape"))
     )
     return reason.isNull(), reason
 

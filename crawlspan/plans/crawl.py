@@ -189,11 +189,15 @@ def crawl(
 
 def crawl_result(reached: DataFrame, fetches: DataFrame, with_outcome: bool = False) -> DataFrame:
     """Reached URLs with key, depth and their capture's status (null when not tried or no capture)."""
-    cap = captures(fetches, ["status"]).select("url", "status")
+    if with_outcome:
+        cap = captures(_capture_columns(fetches), ["status", "error", "has_body"])
+        cap = cap.select("url", "status", (is_good() & F.col("has_body")).alias("good"))
+    else:
+        cap = captures(fetches, ["status"]).select("url", "status")
     joined = reached.join(cap, "url", "left")
     status = F.when(F.col("tried"), F.col("status")).cast("int")
     cols = [F.col("url"), url_key().alias("url_key"), F.col("depth").cast("int").alias("depth"), status.alias("status")]
     if with_outcome:
-        outcome = F.coalesce(F.col("outcome"), F.when(status == 200, "fetched").otherwise("failed"))
+        outcome = F.coalesce(F.col("outcome"), F.when(F.col("good"), "fetched").otherwise("failed"))
         cols.append(outcome.alias("outcome"))
     return joined.select(*cols)

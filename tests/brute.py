@@ -155,6 +155,6 @@ def crawl(folder: str, corpus: Corpus, max_depth=None, include=None, exclude=Non
     for u, (depth, blocked) in reached.items():
         cap = corpus.captures.get(u)
         status = cap["status"] if (blocked is None and cap is not None) else None
-        outcome = blocked or ("fetched" if status == 200 else "failed")
+        outcome = blocked or ("fetched" if cap is not None and good(cap) else "failed")
         out[u] = (depth, status, outcome)
     return out
