@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Queries sent to the workers at a time: 100,000 codes of 64 bits are under 2 MB.
 QUERY_BLOCK = 100_000
+#: Codes that a task indexes at a time.
+INDEX_ROWS = 500_000
 
 
 def codes_of(vectors: pa.Array, width: int) -> np.ndarray:
@@ -90,16 +92,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
 
     def answers(asked: list[int], codes: np.ndarray):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not len(batch):
-                    continue
-                index = CodeIndex(codes_of(batch.column("v"), width), np.asarray(batch.column("id")))
+            held: list[tuple[np.ndarray, np.ndarray]] = []
+
+            def best() -> Iterator[pa.RecordBatch]:
+                index = CodeIndex(*(np.concatenate(x) for x in zip(*held)))
+                held.clear()
                 for query, code in zip(asked, codes):
                     ids, apart = index.search(code, k)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([query] * len(ids), pa.int64()), pa.array(ids), pa.array(apart)], ["query_id", "neighbour_id", "distance"]
                     )
 
+            for batch in batches:
+                if len(batch):
+                    held.append((codes_of(batch.column("v"), width), np.asarray(batch.column("id"))))
+                if sum(len(ids) for _, ids in held) >= INDEX_ROWS:
+                    yield from best()
+            if held:
+                yield from best()
+
         return named[0].mapInArrow(search, "query_id long, neighbour_id long, distance long")
 
     order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
