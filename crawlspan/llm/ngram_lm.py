@@ -37,6 +37,8 @@ MOST_FILTER_BYTES = 64 << 20
 HEAD = 1_000_000
 #: Distinct items a counting task holds before it hands on its counts.
 HELD_ITEMS = 4_000_000
+#: Text scored at a time: a word or pair that repeats there is looked up once.
+SCORED_BYTES = 2 << 20
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +200,7 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in batches:
-            for part in blocks(batch.column(text)):
+            for part in blocks(batch.column(text), SCORED_BYTES):
                 tokens, first = token_hashes(batch.column(text)[part])
                 at = np.minimum(np.searchsorted(model.head, tokens), max(len(model.head) - 1, 0))
                 known = model.head[at] == tokens if len(model.head) else np.zeros(len(tokens), bool)
