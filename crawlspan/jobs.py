@@ -19,6 +19,8 @@ from crawlspan.operators import frontier as FR
 from crawlspan.operators import index as IX
 from crawlspan.operators import links as LK
 from crawlspan.operators import pages as PG
+from crawlspan.operators import rank as RK
+from crawlspan.operators import redirects as RD
 from crawlspan.operators import reports as RP
 from crawlspan.operators import seen as SN
 from crawlspan.operators import text as TX
@@ -293,6 +295,30 @@ def dedup_content(spark: SparkSession, d: str) -> DataFrame:
     return FR.dedup_content(FR.content_keys(_fr(spark, d)))
 
 
+def _chains(spark: SparkSession, d: str, out: str) -> DataFrame:
+    chains = RD.redirect_chains(spark, _t(spark, d, "redirects"), _fr(spark, d), f"{out}/rounds")
+    versioned.write_version(chains, f"{out}/chains")
+    return versioned.read_latest(spark, f"{out}/chains")
+
+
+def redirect_chains(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Where each redirecting URL ends; a report per host and the link table with final URLs are written beside it."""
+    out = out or new_output(spark, "redirect_chains")
+    chains = _chains(spark, d, out)
+    versioned.write_version(RD.redirect_report(chains), f"{out}/hosts")
+    versioned.write_version(RD.replace_targets(LK.canonical_links(spark, _fr(spark, d)), chains), f"{out}/links")
+    return chains
+
+
+def page_rank(spark: SparkSession, d: str) -> DataFrame:
+    """Rank of every current page by the links between pages, redirects followed."""
+    out = new_output(spark, "page_rank")
+    fetches = _fr(spark, d)
+    versioned.write_version(LK.canonical_links(spark, fetches).select("src_url", "dst_url").distinct(), f"{out}/links")
+    links = RD.follow_links(versioned.read_latest(spark, f"{out}/links"), _chains(spark, d, out))
+    return RK.page_rank(fetches.filter(PG.good_page()).select("url").distinct(), links, f"{out}/ranks")
+
+
 # ---------------------------------------------------------------- seen set and frontier
 
 def unseen_urls(spark: SparkSession, d: str) -> DataFrame:

@@ -44,6 +44,10 @@ CRAWL_RUNS = _schema(
     ("max_depth", IntegerType()), ("frontier_cap", IntegerType()), ("include_pattern", StringType()),
     ("exclude_pattern", StringType()),
 )
+REDIRECTS = _schema(
+    ("redirect_id", LongType()), ("run_id", LongType()), ("url", StringType()), ("status", IntegerType()),
+    ("location", StringType()), ("seen_at", TimestampType()),
+)
 
 SCHEMAS: dict[str, StructType] = {
     "fetch_results": FETCH_RESULTS,
@@ -53,6 +57,7 @@ SCHEMAS: dict[str, StructType] = {
     "start_urls": START_URLS,
     "robots_rules": ROBOTS_RULES,
     "crawl_runs": CRAWL_RUNS,
+    "redirects": REDIRECTS,
 }
 
 
