@@ -12,7 +12,7 @@ The Spark side calls :func:`parse_body` through an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from html import unescape as _unescape_name
 from html.entities import html5 as _HTML5_ENTITIES
 
@@ -102,10 +102,10 @@ def _decode_text(value: str) -> str:
 class _Scan:
     """Collects text nodes and hrefs while tracking coarse tree state."""
 
-    __slots__ = ("nodes", "buf", "hrefs", "mode", "open", "counts", "paragraph", "link", "link_open", "link_in_paragraph", "tables")
+    __slots__ = ("nodes", "buf", "hrefs", "mode", "open", "counts", "paragraph", "link", "link_open", "link_in_paragraph", "tables", "link_texts", "link_text", "link_table")
 
     def __init__(self) -> None:
-        self.nodes: list[str] = []
+        self.nodes: deque[str] = deque()
         self.buf: list[str] = []
         self.hrefs: list[str] = []
         # 'before' (no head yet), 'head', 'after_head', 'body'
@@ -118,18 +118,26 @@ class _Scan:
         self.link_open = self.link_in_paragraph = False
         # Of each open table: nodes before it, whether a cell is open, whether loose text continues the last of those nodes.
         self.tables: list[list] = []
+        # Text nodes inside the link of each href, those of the last link, and how many tables that link is in.
+        self.link_texts: list[list[str]] = []
+        self.link_text: list[str] = []
+        self.link_table = 0
 
     def reopen_link(self) -> None:
         if self.link is not None and not self.link_open:
-            self.hrefs += self.link
-            self.link_open, self.link_in_paragraph = True, self.paragraph
+            self.start_link(self.link)
 
     def start_link(self, hrefs: list[str]) -> None:
         self.hrefs += hrefs
+        self.link_text = []
+        self.link_texts += [self.link_text] * len(hrefs)
         self.link, self.link_open, self.link_in_paragraph = hrefs, True, self.paragraph
+        self.link_table = len(self.tables)
 
     def loose_text(self, data: str) -> None:
         before, _, continues = self.tables[-1]
+        if self.link_open:
+            self.link_text.append(data)
         if continues and before:
             before[-1] += data
         else:
@@ -139,13 +147,19 @@ class _Scan:
     def end_table(self) -> None:
         self.flush()
         before = self.tables.pop()[0]
-        before.extend(self.nodes)
-        self.nodes = before
+        # The shorter part moves, so that deeply nested tables stay cheap.
+        if len(before) < len(self.nodes):
+            self.nodes.extendleft(reversed(before))
+        else:
+            before.extend(self.nodes)
+            self.nodes = before
 
     def flush(self) -> None:
         if self.buf:
             self.nodes.append("".join(self.buf))
             self.buf = []
+            if self.link_open:
+                self.link_text.append(self.nodes[-1])
 
     def text(self, data: str) -> None:
         if not data:
@@ -176,6 +190,8 @@ class _Scan:
         if tag not in HIDDEN_TEXT_ELEMENTS and data:
             data = data.replace("\x00", "�")
             self.nodes.append(data)
+            if self.link_open:
+                self.link_text.append(data)
 
     def start(self, tag: str) -> None:
         if tag in ("html", "body", "head") and self.mode == "body":
@@ -188,11 +204,13 @@ class _Scan:
             self.paragraph = tag == "p"
         elif tag in CELLS:
             self.link, self.paragraph = None, False
+            if self.link_table == len(self.tables):
+                self.link_open = False  # it was in the cell before
         elif tag != "a" and tag not in TABLE_PARTS and self.mode == "body":
             self.reopen_link()
         if tag == "table":
             self.tables.append([self.nodes, False, text_before])
-            self.nodes = []
+            self.nodes = deque()
         elif self.tables:
             if tag in CELLS or tag in TABLE_PARTS:
                 self.tables[-1][1] = tag in CELLS
@@ -295,13 +313,7 @@ def _read_tag(s: str, i: int, n: int, want_href: bool):
             hrefs.append(_decode_attribute(value) if value else "")
 
 
-def parse_html(s: str) -> tuple[str, list[str]]:
-    """Return (text, hrefs) for a decoded HTML document.
-
-    text is every text node outside script and style, in document order, each
-    followed by one space. hrefs lists every href attribute of every <a> tag in
-    document order, entity-decoded and untrimmed ('' for a bare href).
-    """
+def _scan(s: str) -> _Scan:
     if "\r" in s:
         s = s.replace("\r\n", "\n").replace("\r", "\n")
     st = _Scan()
@@ -401,8 +413,24 @@ def parse_html(s: str) -> tuple[str, list[str]]:
     st.flush()
     while st.tables:
         st.end_table()
-    text = "".join(node + " " for node in st.nodes)
-    return text, st.hrefs
+    return st
+
+
+def parse_html(s: str) -> tuple[str, list[str]]:
+    """Return (text, hrefs) for a decoded HTML document.
+
+    text is every text node outside script and style, in document order, each
+    followed by one space. hrefs lists every href attribute of every <a> tag in
+    document order, entity-decoded and untrimmed ('' for a bare href).
+    """
+    st = _scan(s)
+    return "".join(node + " " for node in st.nodes), st.hrefs
+
+
+def parse_anchors(s: str) -> list[tuple[str, str]]:
+    """(href, text) of every href that parse_html lists; the text is that of the nodes inside its <a>."""
+    st = _scan(s)
+    return [(href, "".join(node + " " for node in nodes)) for href, nodes in zip(st.hrefs, st.link_texts)]
 
 
 def parse_body(body: bytes | None) -> tuple[str | None, list[str] | None]:

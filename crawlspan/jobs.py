@@ -22,6 +22,7 @@ from crawlspan.operators import pages as PG
 from crawlspan.operators import rank as RK
 from crawlspan.operators import redirects as RD
 from crawlspan.operators import reports as RP
+from crawlspan.operators import repair as RR
 from crawlspan.operators import seen as SN
 from crawlspan.operators import text as TX
 from crawlspan.plans import crawl as CR
@@ -216,8 +217,35 @@ def term_search(spark: SparkSession, d: str, words: list[str] | None = None, k:
     return IX.term_search(spark, tf, words, k)
 
 
+def update_index(spark: SparkSession, d: str, run_id: int = 5, path: str | None = None) -> DataFrame:
+    """What one run changes in the term index; the index at ``path`` gets the changes as its next version.
+
+    A missing index is first built from the runs before. The stored index says which run it has come to, so
+    applying a run again leaves it as it is.
+    """
+    fetches, path = _fr(spark, d), path or new_output(spark, "update_index")
+    index, changes = f"{path}/index", f"{path}/changes"
+    if versioned.latest_path(spark, index) is None:
+        before = TX.term_frequencies(spark, fetches.filter(F.col("run_id") < run_id))
+        versioned.write_version(before.withColumn("upto_run", F.lit(run_id - 1).cast("long")), index)
+    versioned.write_version(IX.index_changes(spark, fetches, run_id), changes)
+    changed = versioned.read_latest(spark, changes)
+    stored = versioned.read_latest(spark, index)
+    reached = stored.agg(F.max("upto_run")).first()[0]
+    if reached is None or reached < run_id:
+        versioned.write_version(IX.apply_changes(stored, changed).withColumn("upto_run", F.lit(run_id).cast("long")), index)
+    return changed
+
+
 # ---------------------------------------------------------------- links
 
+def anchor_terms(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the index of link targets by the words of their links (as the next version at ``path``); return it."""
+    out = path or new_output(spark, "anchor_terms")
+    versioned.write_version(LK.anchor_terms(spark, _fr(spark, d)), out)
+    return versioned.read_latest(spark, out)
+
+
 def page_hrefs(spark: SparkSession, d: str) -> DataFrame:
     """Every href of every anchor of the current pages, in document order."""
     return LK.page_hrefs(spark, _fr(spark, d))
@@ -504,6 +532,18 @@ def reindex_archive(spark: SparkSession, d: str) -> DataFrame:
     return TX.term_frequencies_of_bodies(spark, entries, "url_key")
 
 
+def repair_archive(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Write the repaired archive as the next version at ``path``/archive and list what stays incomplete."""
+    out = path or new_output(spark, "repair_archive")
+    names = ("page_archive", "fetch_results", "link_feed", "seen_urls", "start_urls", "redirects")
+    urls = RR.known_urls([_t(spark, d, name) for name in names])
+    versioned.write_version(RR.repaired_entries(spark, _t(spark, d, "page_archive"), _fr(spark, d), urls), f"{out}/archive")
+    repaired = versioned.read_latest(spark, f"{out}/archive")
+    lacking = repaired.select("url_key", F.col("url").isNull().alias("no_url"), F.col("source").isNull().alias("no_content"))
+    versioned.write_version(lacking.where("no_url or no_content"), f"{out}/incomplete")
+    return repaired
+
+
 # ---------------------------------------------------------------- crawl
 
 def _crawl_site_rows(spark: SparkSession, d: str, max_depth: int | None = None, state_dir: str | None = None) -> DataFrame:

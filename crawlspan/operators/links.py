@@ -12,11 +12,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from crawlspan.functions.urls import LINK_FIELDS, host_of
 from crawlspan.operators.pages import captures, current_pages, failure_reason, is_good
-from crawlspan.operators.text import parse_pages
+from crawlspan.operators.text import parse_pages, term_array
 from crawlspan.session import ship_package
 
 LINK_TYPE = StructType([
@@ -98,6 +98,30 @@ def links_of_pages(spark: SparkSession, pages: DataFrame, hrefs: str = "hrefs")
     )
 
 
+def _anchor_batch(bodies: pd.Series) -> pd.Series:
+    from crawlspan.functions.html import parse_anchors
+
+    return pd.Series([[{"href": h, "text": t} for h, t in parse_anchors(bytes(b).decode("utf-8", "replace"))] for b in bodies], dtype=object)
+
+
+_anchor_udf = F.pandas_udf(_anchor_batch, ArrayType(StructType([StructField("href", StringType()), StructField("text", StringType())])))
+
+
+def anchor_terms(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """(dst_url, term, n_anchors, n_sources): canonical link targets by the terms of the links to them.
+
+    An anchor counts once for a term, however often it has it. Anchors are counted per page first, so that
+    a target linked from everywhere is spread over tasks until the last, small sums.
+    """
+    ship_package(spark)
+    pages = current_pages(fetches, ["body", "fetched_at", "fetch_id"])
+    found = pages.select(F.col("url").alias("src_url"), F.explode(_anchor_udf("body")).alias("anchor"))
+    named = describe_anchors(spark, found.select("src_url", "anchor.href", "anchor.text")).filter("same_host AND web")
+    terms = named.select("src_url", "dst_url", F.explode(F.array_distinct(term_array(F.col("text")))).alias("term"))
+    per_page = terms.groupBy("src_url", "dst_url", "term").agg(F.count("*").alias("n"))
+    return per_page.groupBy("dst_url", "term").agg(F.sum("n").alias("n_anchors"), F.count("*").alias("n_sources"))
+
+
 def distinct_links(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     """One row per distinct canonical link target."""
     return canonical_links(spark, fetches).select(F.col("dst_url").alias("url"), F.col("dst_key").alias("url_key")).distinct()
