@@ -26,6 +26,7 @@ from crawlspan.operators import repair as RR
 from crawlspan.operators import seen as SN
 from crawlspan.operators import text as TX
 from crawlspan.plans import crawl as CR
+from crawlspan.plans import fetching as FC
 from crawlspan.sources import archive as AR
 from crawlspan.sources import versioned
 from crawlspan.sources.tables import read_table
@@ -590,6 +591,36 @@ def crawl_site(spark: SparkSession, d: str, out: str | None = None) -> DataFrame
     return result
 
 
+def fetching_crawl(spark: SparkSession, d: str, out: str | None = None, transport=None, rounds: int | None = None, run_id: int = 0, **fetching) -> DataFrame:
+    """Crawl from the start list by fetching, redirects followed; writes archive, term counts and failures.
+
+    Without a ``transport`` the captured fetches answer, and no pause is needed. Over HTTP, pass an HttpTransport and,
+    if wanted, ``delay_ms``, ``timeout_s`` and ``user_agent``. Call it again with the same ``out`` after a stop.
+    Archive entries carry ``run_id``.
+    """
+    from crawlspan.sources import fetch as FE
+
+    out = out or new_output(spark, "fetching_crawl")
+    if transport is None:
+        # Stored once: every round looks up its URLs here.
+        if versioned.latest_path(spark, f"{out}/captures") is None:
+            versioned.write_version(FE.CapturedTransport.from_fetches(spark, _fr(spark, d)).captured, f"{out}/captures")
+        if versioned.latest_path(spark, f"{out}/chains") is None:
+            chains = RD.redirect_chains(spark, _t(spark, d, "redirects"), _fr(spark, d), new_output(spark, "redirect_rounds"))
+            versioned.write_version(chains, f"{out}/chains")
+        transport = FE.CapturedTransport(*(versioned.read_latest(spark, f"{out}/{name}") for name in ("captures", "chains")))
+        fetching = {"delay_ms": 0} | fetching
+    tried = FC.fetching_crawl(spark, _t(spark, d, "start_urls"), transport, f"{out}/crawl", rounds, **fetching)
+    pages = tried.filter(PG.good_page())
+    entries = AR.entries_of_pages(spark, pages.select("url", F.lit(run_id).cast("long").alias("run_id"), "fetched_at", "body"))
+    versioned.write_version(entries, f"{out}/archive")
+    terms = TX.count_terms(pages.select("url", F.col("parsed.text").alias("text")), ["url"])
+    versioned.write_version(terms.select(PG.url_key().alias("url_key"), "term", "freq"), f"{out}/terms")
+    failures = tried.filter(~PG.is_good() | F.col("body").isNull())
+    versioned.write_version(failures.select("url", PG.failure_reason().alias("reason")), f"{out}/failures")
+    return tried.select("url", PG.url_key().alias("url_key"), "depth", "final_url", "status")
+
+
 def crawl_to_depth(spark: SparkSession, d: str, run_id: int = 1) -> DataFrame:
     """The crawl from the start list, cut off at the run's depth limit."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)

@@ -26,8 +26,14 @@ from crawlspan.session import ship_package
 RESPONSES = StructType([
     StructField("url", StringType()), StructField("host", StringType()), StructField("status", IntegerType()),
     StructField("body", BinaryType()), StructField("error", StringType()), StructField("fetched_at", TimestampType()),
+    StructField("final_url", StringType()),
 ])
 
+#: A fetch that needs this many redirects is given up.
+REDIRECT_LIMIT = 10
+#: (status, body, error, final URL); the last is null where redirects lead to no page.
+Response = tuple[int | None, bytes | None, str | None, str | None]
+
 DEFAULT_USER_AGENT = "crawlspan/0.1 (+batch crawler)"
 
 
@@ -38,26 +44,40 @@ class HttpTransport:
         """Columns the requests need; plain HTTP needs only the URL and host."""
         return frontier
 
-    def get(self, row: dict, timeout_s: float, user_agent: str) -> tuple[int | None, bytes | None, str | None]:
-        """(status, body, error) of one GET; transport failures become an error text."""
+    def open(self, request, timeout_s: float):
+        """Send one request, following fewer than REDIRECT_LIMIT redirects."""
+        import urllib.request
+
+        handler = urllib.request.HTTPRedirectHandler()
+        handler.max_redirections = REDIRECT_LIMIT - 1
+        return urllib.request.build_opener(handler).open(request, timeout=timeout_s)
+
+    def get(self, row: dict, timeout_s: float, user_agent: str) -> Response:
+        """One GET; transport failures and endless redirects become an error text."""
         import urllib.error
         import urllib.request
 
-        req = urllib.request.Request(row["url"], headers={"User-Agent": user_agent}, method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as res:
-                return res.status, res.read(), None
+            request = urllib.request.Request(row["url"], headers={"User-Agent": user_agent}, method="GET")
+            with self.open(request, timeout_s) as res:
+                return res.status, res.read(), None, res.geturl()
         except urllib.error.HTTPError as e:
-            return e.code, e.read(), None
+            if 300 <= e.code < 400:
+                return None, None, "redirects lead to no page", None
+            return e.code, e.read(), None, e.geturl()
         except Exception as e:  # transport errors become error rows
-            return None, None, str(e) or type(e).__name__
+            return None, None, str(e) or type(e).__name__, row["url"]
 
 
 class CapturedTransport:
-    """Answers each URL from its capture (latest fetch); a URL never captured is an error."""
+    """Answers each URL from its capture (latest fetch); a URL never captured is an error.
+
+    With ``chains`` (the result of redirect_chains) a redirecting URL is answered by its final one.
+    """
 
-    def __init__(self, captured: DataFrame):
+    def __init__(self, captured: DataFrame, chains: DataFrame | None = None):
         self.captured = captured
+        self.chains = chains
 
     @classmethod
     def from_fetches(cls, spark: SparkSession, fetches: DataFrame) -> "CapturedTransport":
@@ -68,19 +88,26 @@ class CapturedTransport:
 
     def prepare(self, frontier: DataFrame) -> DataFrame:
         """The frontier with each URL's capture joined on, so tasks need no lookups."""
-        return frontier.join(self.captured, "url", "left")
+        if self.chains is None:
+            return frontier.withColumn("_final", F.col("url")).join(self.captured, "url", "left")
+        final = F.when(F.col("hops") < REDIRECT_LIMIT, F.col("final_url"))
+        ends = self.chains.select("url", final.alias("_end"), F.lit(True).alias("_redirects"))
+        named = frontier.join(ends, "url", "left").withColumn("_final", F.when(F.col("_redirects"), F.col("_end")).otherwise(F.col("url")))
+        return named.drop("_end", "_redirects").join(self.captured.withColumnRenamed("url", "_final"), "_final", "left")
 
     def __getstate__(self) -> dict:
         # Tasks only read the columns that prepare() joined on; the DataFrame stays on the driver.
         return {}
 
-    def get(self, row: dict, timeout_s: float, user_agent: str) -> tuple[int | None, bytes | None, str | None]:
-        """(status, body, error) of the capture joined onto the row; no capture is an error."""
-        if not row.get("_captured"):
-            return None, None, "not captured"
+    def get(self, row: dict, timeout_s: float, user_agent: str) -> Response:
+        """The capture joined onto the row; no capture is an error."""
+        if row["_final"] is None:
+            return None, None, "redirects lead to no page", None
+        if row.get("_captured") is not True:
+            return None, None, "not captured", row["_final"]
         status = row.get("_status")
         status = None if status is None or pd.isna(status) else int(status)
-        return status, row.get("_body"), row.get("_error")
+        return status, row.get("_body"), row.get("_error"), row["_final"]
 
 
 def _fetch_partition(transport, delay_ms: int, timeout_s: float, user_agent: str):
@@ -94,11 +121,11 @@ def _fetch_partition(transport, delay_ms: int, timeout_s: float, user_agent: str
                     wait = last[host] + delay_ms / 1000.0 - time.monotonic()
                     if wait > 0:
                         time.sleep(wait)
-                status, body, error = transport.get(row, timeout_s, user_agent)
+                status, body, error, final_url = transport.get(row, timeout_s, user_agent)
                 last[host] = time.monotonic()
                 out.append({
                     "url": row["url"], "host": host, "status": status, "body": body, "error": error,
-                    "fetched_at": datetime.now(timezone.utc),
+                    "fetched_at": datetime.now(timezone.utc), "final_url": final_url,
                 })
             yield pd.DataFrame(out, columns=[f.name for f in RESPONSES.fields]).astype({"status": "Int32"})
 
@@ -113,9 +140,12 @@ def fetch_pages(
     timeout_s: float = 30.0,
     user_agent: str = DEFAULT_USER_AGENT,
 ) -> DataFrame:
-    """Fetch every frontier URL once through ``transport``; one response row per URL."""
+    """Fetch every frontier URL once through ``transport``; one response row per URL.
+
+    Without a pause the URLs of a host are spread over tasks.
+    """
     ship_package(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     planned = transport.prepare(frontier.select("url").withColumn("host", host_of("url")))
-    ordered = planned.repartition(n, "host").sortWithinPartitions("host", "url")
+    ordered = planned.repartition(n, "host").sortWithinPartitions("host", "url") if delay_ms else planned
     return ordered.mapInPandas(_fetch_partition(transport, delay_ms, timeout_s, user_agent), RESPONSES)
