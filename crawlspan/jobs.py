@@ -69,17 +69,19 @@ def pages_as_of(spark: SparkSession, d: str, as_of: datetime = DEFAULT_AS_OF) ->
     return PG.pages_as_of(_fr(spark, d), as_of)
 
 
-def latest_captures(spark: SparkSession, d: str) -> DataFrame:
-    """Merge each run's fetches into the captures table, one new table version per run."""
-    fetches = _fr(spark, d)
-    table = new_output(spark, "latest_captures")
-    runs = [r["run_id"] for r in fetches.select("run_id").distinct().orderBy("run_id").collect()]
-    for run in runs:
-        new_rows = PG.latest_captures(fetches.filter(F.col("run_id") == run))
-        current = versioned.read_latest(spark, table)
-        merged = new_rows if current is None else PG.merge_captures(current, new_rows)
-        versioned.write_version(merged, table)
-    return versioned.read_latest(spark, table)
+def latest_captures(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:
+    """Merge the given fetches into the captures table at ``path`` and return it: the latest fetch of each URL.
+
+    Only captures that changed are written, as a new part beside the earlier ones, so a run costs what it brings.
+    Readers take the latest row of each URL over all complete parts; the order of merges doesn't matter.
+    """
+    table = path or new_output(spark, "latest_captures")
+    found, known = PG.latest_captures(_fr(spark, d)), versioned.read_all(spark, table)
+    if known is not None:
+        found = found.join(known.select("url", "fetch_id"), ["url", "fetch_id"], "left_anti")
+    versioned.write_version(found, table)
+    parts = versioned.read_all(spark, table)
+    return parts if known is None else PG.newest_captures(parts)
 
 
 def validate_fetch_results(spark: SparkSession, d: str, path: str | None = None) -> DataFrame:

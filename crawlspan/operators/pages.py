@@ -109,9 +109,12 @@ def latest_captures(fetches: DataFrame) -> DataFrame:
 
 def merge_captures(table: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert newer captures into a latest_captures table; order of merges does not matter."""
-    both = table.unionByName(new_rows)
-    cols = [c for c in both.columns if c != "url"]
-    return latest_by(both, ["url"], ["fetched_at", "fetch_id"], cols).select(*table.columns)
+    return newest_captures(table.unionByName(new_rows))
+
+
+def newest_captures(rows: DataFrame) -> DataFrame:
+    """The latest of each URL's rows in a captures table that was merged part by part."""
+    return latest_by(rows, ["url"], ["fetched_at", "fetch_id"], [c for c in rows.columns if c != "url"]).select(*rows.columns)
 
 
 def pages_as_of(fetches: DataFrame, as_of) -> DataFrame:
@@ -133,9 +136,16 @@ def host_of(url: str | Column = "url") -> Column:
 
 
 def validate_fetch_results(fetches: DataFrame) -> DataFrame:
-    """Every fetch row with the first failing check, or null when all pass."""
+    """Every fetch row with the first failing check, or null when all pass.
+
+    Only rows that share their fetch_id with another are compared in full.
+    """
     w = Window.partitionBy(*[F.col(c) for c in FETCH_COLUMNS]).orderBy(F.lit(1))
-    ranked = fetches.select(*FETCH_COLUMNS, F.row_number().over(w).alias("_copy"))
+    shared = fetches.groupBy("fetch_id").agg(F.count("*").alias("_n")).filter("_n > 1 and fetch_id is not null").select("fetch_id")
+    rows = fetches.select(*FETCH_COLUMNS)
+    repeated = rows.join(shared, "fetch_id", "left_semi").unionByName(rows.filter("fetch_id is null"))
+    single = rows.filter("fetch_id is not null").join(shared, "fetch_id", "left_anti").withColumn("_copy", F.lit(1))
+    ranked = repeated.withColumn("_copy", F.row_number().over(w)).unionByName(single)
     url_host = host_of("url")
     problem = (
         F.when(F.col("_copy") > 1, "repeat")

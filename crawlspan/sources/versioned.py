@@ -72,3 +72,9 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def read_all(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of every complete version of ``table``, for tables that grow by parts; None when it has none."""
+    paths = [version_path(table, n) for n, done in versions(spark, table) if done]
+    return spark.read.parquet(*paths) if paths else None

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+import frames
 from crawlspan import jobs
 from crawlspan.operators.seen import mark_seen
+from crawlspan.sources import versioned
 from crawlspan.sources.fetch import CapturedTransport, fetch_pages
 from crawlspan.sources.tables import read_table
 
@@ -94,3 +96,18 @@ def test_validation_splits_quarantine_and_passed_rows(spark, folder, scratch):
     assert quarantine.count() == n_bad and quarantine.filter("problem IS NULL").count() == 0
     assert passed.count() == result.count() - n_bad
     assert passed.columns == read_table(spark, folder, "fetch_results").columns
+
+
+def test_captures_grow_by_what_changed(spark, data_root, scratch):
+    """The table fed run after run equals one pass; feeding it again adds nothing."""
+    folder = os.path.join(data_root, "sf0.001")
+    fetches = read_table(spark, folder, "fetch_results")
+    for last in (3, 8):
+        fetches.filter(fetches.run_id <= last).write.parquet(f"{scratch}/upto{last}/fetch_results.parquet")
+        table = jobs.latest_captures(spark, f"{scratch}/upto{last}", path=f"{scratch}/table")
+    once = frames.spark_rows(jobs.latest_captures(spark, folder))
+    missing, extra = frames.diff(once, frames.spark_rows(table))
+    assert not missing and not extra, (missing[:3], extra[:3])
+    again = jobs.latest_captures(spark, folder, path=f"{scratch}/table")
+    assert again.count() == len(once)
+    assert spark.read.parquet(versioned.latest_path(spark, f"{scratch}/table")).count() == 0
