@@ -411,10 +411,10 @@ def fetch_schedule(spark: SparkSession, d: str, delay_ms: int = 800) -> DataFram
     return FR.fetch_schedule(_t(spark, d, "link_feed"), delay_ms)
 
 
-def seed_frontier(spark: SparkSession, d: str) -> DataFrame:
-    """The starting frontier; invalid seeds also go to a quarantine table with their reason."""
-    seeds = FR.seed_frontier_with_reasons(_t(spark, d, "start_urls")).persist()
-    out = new_output(spark, "seed_frontier")
+def seed_frontier(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """The starting frontier; invalid seeds also go to a table at ``out``/quarantine with their reason."""
+    seeds = FR.seed_frontier_with_reasons(_t(spark, d, "start_urls"))
+    out = out or new_output(spark, "seed_frontier")
     seeds.filter(~F.col("valid")).select("url", "reason").write.parquet(f"{out}/quarantine")
     return seeds.select("url", "url_key", "depth", "valid")
 
@@ -525,11 +525,11 @@ def export_archive(spark: SparkSession, d: str, folder: str | None = None) -> Da
     return AR.export_archive(spark, _t(spark, d, "page_archive"), folder or new_output(spark, "export"))
 
 
-def reindex_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Term counts rebuilt from the archive; the count of undecodable entries is logged and written."""
+def reindex_archive(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Term counts rebuilt from the archive; the count of undecodable entries is logged and written to ``out``/report."""
     entries, bad = AR.reindex_entries(spark, _t(spark, d, "page_archive"))
     n_bad = bad.count()
-    out = new_output(spark, "reindex_archive")
+    out = out or new_output(spark, "reindex_archive")
     spark.createDataFrame([(n_bad,)], "undecodable bigint").write.parquet(f"{out}/report")
     log.info("reindex_archive: %d archive entries could not be decoded", n_bad)
     return TX.term_frequencies_of_bodies(spark, entries, "url_key")
@@ -665,16 +665,17 @@ def crawl_depth_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch and streaming page jobs
 
-def index_pages(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+def index_pages(spark: SparkSession, d: str, archive: str | None = None, out: str | None = None) -> DataFrame:
     """Batch page job: term counts, canonical links, archive and failures of the current pages.
 
     Current pages are selected and parsed once and staged as a committed table;
     terms, links and archive entries are derived from it (each reads only the
     columns it needs). With ``archive``, the pages are upserted into that
     archive table as its next version; otherwise a new archive is written.
+    The other tables go below ``out``.
     """
     fetches = _fr(spark, d)
-    out = new_output(spark, "index_pages")
+    out = out or new_output(spark, "index_pages")
     pages = TX.parse_pages(spark, PG.current_pages(fetches, ["run_id", "body", "fetched_at", "fetch_id"]))
     staged = pages.select("url", "run_id", "fetched_at", "body", "parsed")
     versioned.write_version(staged, f"{out}/pages")

@@ -197,22 +197,21 @@ def export_archive(spark: SparkSession, archive: DataFrame, folder: str) -> Data
     """Write one ``page_N.html`` per decodable latest entry under ``folder``; return the manifest.
 
     Entries are numbered 0.. without gaps in key order; entries that do not
-    decode are listed with ok false and get no file. Decodability and length
-    are measured in a map-side pass, the entries are numbered while still
-    compressed, and each writing task decodes its own entries again, so
-    decoded pages never cross the network. Executors write the files.
+    decode are listed with ok false and get no file. Entries are ranked by key
+    and decoded length alone. Bodies are shuffled once, still compressed, to
+    find each key's latest, and decoded in the task that writes them.
     """
     ship_package(spark)
-    latest = latest_entries(archive).select("url_key", "body", "codec")
-    sized = latest.select("url_key", "body", "codec", decoded_length_col("body", "codec").alias("n_bytes"))
-    flagged = sized.withColumn("ok", F.col("n_bytes").isNotNull())
-    ranked = hash_rank(flagged, "url_key", group_cols=["ok"], out="_rank")
-    ordinal = F.when(F.col("ok"), F.col("_rank"))
-    files = ranked.select(
-        "url_key", ordinal.alias("ordinal"),
+    # Entries of one key, run and time are told apart by their bytes, so both passes pick the same one.
+    order = ["run_id", "stored_at", "_sum", "codec"]
+    entries = archive.select("url_key", "run_id", "stored_at", "body", "codec", F.crc32("body").alias("_sum"))
+    sized = entries.withColumn("n_bytes", decoded_length_col("body", "codec")).drop("body")
+    lengths = latest_by(sized, ["url_key"], order, ["n_bytes"]).withColumn("ok", F.col("n_bytes").isNotNull())
+    ranked = hash_rank(lengths, "url_key", group_cols=["ok"], out="_rank")
+    files = latest_by(entries, ["url_key"], order, ["body", "codec"]).join(ranked, "url_key").select(
+        "url_key", F.when(F.col("ok"), F.col("_rank")).alias("ordinal"),
         F.when(F.col("ok"), F.format_string("page_%d.html", F.col("_rank"))).alias("file_name"),
-        "n_bytes", "ok",
-        F.when(F.col("ok"), F.col("body")).alias("body"), "codec",
+        "n_bytes", "ok", "body", "codec",
     )
     manifest = files.mapInPandas(_write_files(folder), MANIFEST)
     manifest_path = folder.rstrip("/") + "/_manifest"

@@ -52,6 +52,33 @@ def test_next_frontier_adds_its_keys_to_the_seen_set(spark, data_root, scratch):
     assert new and not new & old and seen == old | new
 
 
+def test_index_pages_writes_links_archive_and_failures(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs.index_pages(spark, folder, out=f"{scratch}/index")
+    written = {n: versioned.read_latest(spark, f"{scratch}/index/{n}") for n in ("links", "archive", "failures")}
+    fetches = read_table(spark, folder, "fetch_results")
+    links = jobs.canonical_links(spark, folder)
+    assert sorted(map(str, written["links"].select(*links.columns).collect())) == sorted(map(str, links.collect()))
+    current = PG.current_pages(fetches, ["fetch_id"]).select(PG.url_key().alias("url_key"))
+    assert sorted(r.url_key for r in written["archive"].collect()) == sorted(r.url_key for r in current.collect())
+    bad = fetches.filter("not (status <=> 200 and error is null)").select("fetch_id").distinct()
+    assert {r.fetch_id for r in written["failures"].collect()} == {r.fetch_id for r in bad.collect()}
+
+
+def test_invalid_seeds_are_quarantined_with_a_reason(spark, data_root, scratch):
+    seeds = jobs.seed_frontier(spark, os.path.join(data_root, "sf0.001"), out=f"{scratch}/seeds").collect()
+    kept = spark.read.parquet(f"{scratch}/seeds/quarantine").collect()
+    assert kept and all(r.reason for r in kept)
+    assert sorted(str(r.url) for r in kept) == sorted(str(r.url) for r in seeds if not r.valid)
+
+
+def test_reindexing_reports_entries_that_do_not_decode(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs.reindex_archive(spark, folder, out=f"{scratch}/reindex")
+    damaged = jobs.archive_integrity(spark, folder).filter("not decode_ok").count()
+    assert [r.undecodable for r in spark.read.parquet(f"{scratch}/reindex/report").collect()] == [damaged]
+
+
 def test_postings_of_one_term_are_written_by_several_tasks(spark):
     terms = spark.range(20_000).select(F.lit("the").alias("term"), F.sha2(F.col("id").cast("string"), 256).alias("url_key"), F.lit(1).alias("freq"))
     names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")
