@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from crawlspan.functions.codec import decode_col, decoded_length_col, gzip_col
 from crawlspan.operators.numbering import hash_rank
 from crawlspan.operators.pages import current_pages, latest_by, url_key
-from crawlspan.session import ship_package
+from crawlspan.session import new_output, ship_package
 from crawlspan.sources import versioned
 from crawlspan.sources.tables import PAGE_ARCHIVE
 
@@ -206,8 +206,10 @@ def export_archive(spark: SparkSession, archive: DataFrame, folder: str) -> Data
     order = ["run_id", "stored_at", "_sum", "codec"]
     entries = archive.select("url_key", "run_id", "stored_at", "body", "codec", F.crc32("body").alias("_sum"))
     sized = entries.withColumn("n_bytes", decoded_length_col("body", "codec")).drop("body")
-    lengths = latest_by(sized, ["url_key"], order, ["n_bytes"]).withColumn("ok", F.col("n_bytes").isNotNull())
-    ranked = hash_rank(lengths, "url_key", group_cols=["ok"], out="_rank")
+    # Stored, as the ranking reads them twice and measuring means decoding.
+    measured = new_output(spark, "archive_lengths")
+    latest_by(sized, ["url_key"], order, ["n_bytes"]).withColumn("ok", F.col("n_bytes").isNotNull()).write.parquet(measured)
+    ranked = hash_rank(spark.read.parquet(measured), "url_key", group_cols=["ok"], out="_rank")
     files = latest_by(entries, ["url_key"], order, ["body", "codec"]).join(ranked, "url_key").select(
         "url_key", F.when(F.col("ok"), F.col("_rank")).alias("ordinal"),
         F.when(F.col("ok"), F.format_string("page_%d.html", F.col("_rank"))).alias("file_name"),
