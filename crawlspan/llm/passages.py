@@ -175,12 +175,13 @@ def find_passages(
 
         return named.mapInArrow(search, f"id {kind}, {MATCHES}")
 
-    found, ids, items = None, [], []
+    found, ids, items, size = None, [], [], 0
     for row in benchmark.select(F.col(item_id).cast("long"), F.col(item_text)).toLocalIterator():
         ids.append(row[0])
         items.append(_PLAIN[np.frombuffer((row[1] or "").encode(), np.uint8)].tobytes())
-        if sum(map(len, items)) > ITEM_BYTES:
-            part, ids, items = matches(ids, items), [], []
+        size += len(items[-1])
+        if size > ITEM_BYTES:
+            part, ids, items, size = matches(ids, items), [], [], 0
             found = part if found is None else found.union(part)
     if items or found is None:
         part = matches(ids, items)
