@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlspan.llm.setup import numbered
+
 #: A repeated run is deleted if it has this many words; shorter ones, like "Yes.", repeat by nature.
 LEAST_WORDS = 8
 
@@ -98,7 +100,7 @@ def without_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text:
     One column is added: ``lines_removed``. All rows stay, those left without text too; null texts stay null.
     Read ``docs`` from stored tables: rows are numbered as they are read.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     lines = rows.select(F.col(id_col).cast("long").alias("id"), F.col("_row").alias("row"), F.posexplode(_lines(F.col(text))).alias("p", "line"))
     copies = later_copies(lines.withColumn("line", F.xxhash64("line")), folder)
     runs = copies.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("p", "length")).alias("_runs"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlspan.session import ship_package
 
 _ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_SPLITS = "spark.sql.files.minPartitionNum"
 #: Texts can be megabytes long, so Spark's default of 10,000 rows at a time may not fit in a Python worker.
 BATCH_ROWS = 500
 
@@ -16,3 +18,15 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(_ROWS, None) is None:
         spark.conf.set(_ROWS, str(BATCH_ROWS))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a number for each row in ``_row``, the same whenever they are read.
+
+    Spark splits files by the number of cores it has at that moment. Unless the session says otherwise, it goes by the present
+    number from here on, so rows keep their numbers when executors come and go.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(_SPLITS, None) is None:
+        spark.conf.set(_SPLITS, str(spark.sparkContext.defaultParallelism))
+    return docs.withColumn("_row", F.monotonically_increasing_id())
