@@ -96,11 +96,6 @@ def archive_compact(archive: DataFrame) -> DataFrame:
     return latest_entries(archive)
 
 
-def compact_to(spark: SparkSession, table: str) -> str:
-    """Rewrite the archive at ``table`` as a new version holding only the latest entries."""
-    return versioned.write_version(archive_compact(read_archive(spark, table)), table)
-
-
 def archive_upsert(spark: SparkSession, archive: DataFrame, fetches: DataFrame, run_id: int) -> DataFrame:
     """Merge one run's good pages into the archive; the latest stored entry per key wins.
 
