@@ -2,7 +2,7 @@
 
 Counts of words and word pairs are quantised on a logarithmic scale. An item of level q is
 stored as (item, 1) to (item, q); a count is read back by asking for level after level until
-one is missing. The filter goes to every worker, and a text's score is the sum of
+one is missing. The filter goes to every worker, in parts if it is large, and a text's score is the sum of
 log10 of ``PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * p(w)``. Words never met share
 the probability mass of words met once. Counts of pairs are read low and of their first words
 high, so the probabilities of all continuations sum to at most 1 but for false positives.
@@ -13,14 +13,17 @@ Null texts are empty: just the end token.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlspan.llm.setup import numbered
 from crawlspan.llm.words import blocks, mix, word_hashes
 
 END = np.uint64(0x5DEECE66D1CE4E5B)
@@ -31,7 +34,7 @@ LEVEL_BASE = 1.5
 LEAST_PAIR = 2
 PROBES = 3
 BITS_PER_ENTRY = 10
-#: The filter's size follows the number of entries up to this bound; beyond it false positives grow.
+#: The filter's size follows the number of entries. So much of it is sent to the workers at a time.
 MOST_FILTER_BYTES = 64 << 20
 #: Words with at least N / HEAD of N tokens are counted in the tasks; there are at most HEAD of them.
 HEAD = 1_000_000
@@ -77,24 +80,42 @@ def _counts(texts: DataFrame, items: Callable[[np.ndarray], np.ndarray]) -> Data
 
 @dataclass
 class CountFilter:
-    """A Bloom filter of (item, level) entries; an item's bits lie in one segment."""
+    """A Bloom filter of (item, level) entries, or a part of one; an item's bits lie in one segment."""
 
     segments: np.ndarray
+    #: Number of the first segment held, and of segments in the whole filter.
+    first: int
+    n: int
+    #: Highest level stored.
+    top: int
 
     def levels(self, items: np.ndarray) -> np.ndarray:
-        """Stored level of each item, 0 when absent."""
+        """Stored level of each item, 0 when absent or in another part."""
+        found = np.zeros(len(items), np.int64)
+        place = segment_of(items, self.n).astype(np.int64) - self.first
+        at = np.flatnonzero((place >= 0) & (place < len(self.segments)))
+        once, again = np.unique(items[at], return_inverse=True)
+        found[at] = self._levels(once)[again]
+        return found
+
+    def _levels(self, items: np.ndarray) -> np.ndarray:
         found = np.zeros(len(items), np.int64)
         at = np.arange(len(items))
-        n, size = self.segments.shape
-        while len(at):
-            segment = segment_of(items[at], n)
+        segment = segment_of(items, self.n).astype(np.int64) - self.first
+        for _ in range(self.top):
             there = np.ones(len(at), bool)
-            for bit in entry_bits(items[at], found[at] + 1, size * 8):
-                there &= (self.segments[segment, bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            for bit in entry_bits(items[at], found[at] + 1, self.segments.shape[1] * 8):
+                there &= (self.segments[segment[at], bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
             at = at[there]
             found[at] += 1
         return found
 
+    def parts(self) -> Iterator[CountFilter]:
+        """The filter in parts of at most MOST_FILTER_BYTES, one segment at least."""
+        step = max(1, MOST_FILTER_BYTES // self.segments.shape[1])
+        for i in range(0, len(self.segments), step):
+            yield replace(self, segments=np.array(self.segments[i : i + step]), first=self.first + i)
+
 
 def level_of(counts: np.ndarray) -> np.ndarray:
     """Level of each count of at least 1."""
@@ -125,28 +146,30 @@ class Model:
     vocabulary: int
     once: int
 
-    def log10(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        words, word = np.unique(tokens, return_inverse=True)
-        level = self.filter.levels(words)
-        low, high = (np.where(level > 0, LEVEL_BASE ** (level - 1 + up), 0.0) for up in (0, 1))
+    def levels(self, tokens: np.ndarray) -> np.ndarray:
+        """Levels of each token and of its pair with the one before, in two columns."""
+        return np.stack([self.filter.levels(tokens), self.filter.levels(pair_hashes(tokens))], axis=1).astype(np.uint8)
+
+    def log10(self, levels: np.ndarray) -> np.ndarray:
+        """log10 probability of each token after the one before it, from the levels of whole texts."""
+        word, pair = levels.T
+        count = np.concatenate([[0.0], LEVEL_BASE ** np.arange(256)])
         new = min(max(self.once, 1) / max(self.tokens, 1), 0.5)
-        alone = np.where(level > 0, (1 - new) * np.maximum(low, 1) / max(self.tokens, 1), new)
-        pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
-        both = self.filter.levels(pairs)
-        both = np.where(both > 0, LEVEL_BASE ** (both - 1), 0.0)[pair]
-        context = high[np.concatenate([[np.searchsorted(words, END)], word[:-1]])]
+        alone = np.where(word > 0, (1 - new) * count[word] / max(self.tokens, 1), new)
+        # Texts end with the token that also precedes the first word.
+        before = np.roll(word, 1).astype(np.int64)
+        context = np.where(before > 0, count[before + 1], 0.0)
         weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
-        share = np.minimum(both / np.maximum(context, 1), 1)
-        return np.log10(weight * share + (1 - weight) * alone[word])
+        share = np.minimum(count[pair] / np.maximum(context, 1), 1)
+        return np.log10(weight * share + (1 - weight) * alone)
 
 
 def _filter_of(counts: DataFrame, tokens: int) -> CountFilter:
     """The filter of all (item, n) rows, built by segment on the workers."""
     level = (F.floor(F.log("n") / float(np.log(LEVEL_BASE)) + 1e-9) + 1).alias("level")
-    entries = counts.agg(F.sum(level)).first()[0] or 0
+    entries, top = (x or 0 for x in counts.agg(F.sum(level), F.max(level)).first())
     n = 1 << max(8, (tokens >> 22).bit_length())
-    size = int(max(64, min(entries * BITS_PER_ENTRY // 8, MOST_FILTER_BYTES) // n))
+    size = int(max(64, entries * BITS_PER_ENTRY // 8 // n))
 
     def build(table: pa.Table) -> pa.Table:
         items = np.asarray(table["item"]).view(np.uint64)
@@ -158,10 +181,12 @@ def _filter_of(counts: DataFrame, tokens: int) -> CountFilter:
 
     segment = F.shiftrightunsigned("item", 40).bitwiseAND(F.lit(n - 1)).alias("segment")
     built = counts.select("item", level, segment).groupBy("segment").applyInArrow(build, "segment long, bits binary")
-    segments = np.zeros((n, size), np.uint8)
+    # All segments together may exceed the memory here.
+    with tempfile.TemporaryFile() as file:
+        segments = np.memmap(file, np.uint8, "w+", shape=(n, size))
     for row in built.toLocalIterator():
         segments[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(segments)
+    return CountFilter(segments, 0, n, top)
 
 
 def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
@@ -179,6 +204,34 @@ def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
     return Model(_filter_of(words.union(pairs), tokens), items[order], n[order], tokens, total.v, total.once), words
 
 
+def _scores_by_parts(rows: DataFrame, model: Model, text: str) -> DataFrame:
+    """(_row, _score) with a filter that is sent part by part: each finds the levels of its own items."""
+    context = rows.sparkSession.sparkContext
+
+    def found(held: CountFilter) -> DataFrame:
+        sent = context.broadcast(replace(model, filter=held, head=None, head_counts=None))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in blocks(batch.column(text), SCORED_BYTES):
+                    tokens, first = token_hashes(batch.column(text)[part])
+                    ends, levels = (first * 2).astype(np.int32), sent.value.levels(tokens)
+                    column = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(levels.tobytes())])
+                    yield pa.RecordBatch.from_arrays([batch.column("_row")[part], column], ["_row", "levels"])
+
+        return rows.select("_row", text).mapInArrow(run, "_row long, levels binary")
+
+    totals = replace(model, filter=None, head=None, head_counts=None)
+
+    @F.arrow_udf("double")
+    def summed(levels: pa.Array) -> pa.Array:
+        texts = (sum(np.frombuffer(x, np.uint8) for x in parts) for parts in levels.to_pylist())
+        return pa.array([float(totals.log10(x.reshape(-1, 2)).sum()) for x in texts], pa.float64())
+
+    levels = reduce(DataFrame.union, map(found, model.filter.parts()))
+    return levels.groupBy("_row").agg(F.collect_list("levels").alias("levels")).select("_row", summed("levels").alias("_score"))
+
+
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -187,10 +240,13 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
 
     ``base_score`` is the sum of log10((c + 1) / (N + V + 1)) with exact counts c. Frequent words
     are looked up where the text is read. The others are joined with the table of word counts.
+    Read ``docs`` from stored tables: a large model reads them several times.
     """
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(model)
-    others = [f for f in docs.schema.fields if f.name != text]
+    whole = model.filter.segments.nbytes <= MOST_FILTER_BYTES
+    sent = spark.sparkContext.broadcast(replace(model, filter=next(model.filter.parts()) if whole else None))
+    rows = numbered(docs)
+    others = [f for f in rows.schema.fields if f.name != text]
     total = model.tokens + model.vocabulary + 1
     made = {
         "_n": pa.int64(), "_known": pa.int64(), "_base": pa.float64(), "_score": pa.float64(),
@@ -210,7 +266,8 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
                 rare_doc, rare_word = doc[~known][rare], tokens[~known][rare]
                 new = np.flatnonzero(np.concatenate([[True], (rare_doc[1:] != rare_doc[:-1]) | (rare_word[1:] != rare_word[:-1])])[: len(rare)])
                 ends = np.searchsorted(rare_doc[new], np.arange(len(first))).astype(np.int32)
-                sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, model.log10(tokens))]
+                score = model.log10(model.levels(tokens)) if whole else np.zeros(len(tokens))
+                sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, score)]
                 columns = [
                     pa.array(np.diff(first)), *map(pa.array, sums),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rare_word[new].view(np.int64))),
@@ -223,15 +280,17 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
     schema = fields + "_n long, _known long, _base double, _score double, _rare array<long>, _times array<int>"
-    docs.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
+    rows.mapInArrow(run, schema).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("r"))
+    if not whole:
+        scored = scored.drop("_score").join(_scores_by_parts(rows, model, text), "_row")
+    rare = spark.read.parquet(f"{folder}/scored").select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("r"))
     rare = rare.select("_row", F.col("r._rare").alias("item"), F.col("r._times").alias("times")).join(words, "item", "left")
     c = F.coalesce(F.col("n"), F.lit(0))
     sums = rare.groupBy("_row").agg(
         F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("_more"), F.sum(F.col("times") * F.log10((c + 1) / F.lit(total))).alias("_rest")
     )
     return scored.join(sums, "_row", "left").select(
-        *[f.name for f in others], F.col("_n").alias("n_tokens"), (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
+        *[f.name for f in others if f.name != "_row"], F.col("_n").alias("n_tokens"), (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         (F.col("_base") + F.coalesce("_rest", F.lit(0.0))).alias("base_score"), F.col("_score").alias("score"),
     )

@@ -81,3 +81,17 @@ def test_the_filter_never_forgets_a_count(spark):
     df = spark.createDataFrame(pa.table({"item": items.view(np.int64), "n": counts}).to_pandas())
     found = ngram_lm._filter_of(df, 3000).levels(items)
     assert (found >= ngram_lm.level_of(counts)).all() and (found == ngram_lm.level_of(counts)).mean() > 0.9
+
+
+def test_a_filter_larger_than_one_part_scores_alike(spark, scratch, monkeypatch):
+    prepare(spark)
+    df = spark.createDataFrame([(i, in_habitual_order(200, i)) for i in range(60)] + [(60, None), (61, "never met")], "place long, text string")
+    model, words = ngram_lm.train(df.where("place < 50").select("text"), f"{scratch}/whole")
+    whole = {r.place: r for r in ngram_lm.score(df, model, words, f"{scratch}/whole").collect()}
+    monkeypatch.setattr(ngram_lm, "MOST_FILTER_BYTES", 6000)
+    model, words = ngram_lm.train(df.where("place < 50").select("text"), f"{scratch}/parts")
+    parts = {r.place: r for r in ngram_lm.score(df, model, words, f"{scratch}/parts").collect()}
+    assert len(parts) == len(whole) == 62
+    assert all(math.isclose(parts[i].score, whole[i].score, rel_tol=1e-9) and parts[i][:-1] == whole[i][:-1] for i in whole)
+    sent = [part.segments.nbytes for part in model.filter.parts()]
+    assert len(sent) > 2 and max(sent) <= 6000
