@@ -2,8 +2,8 @@
 
 A passage of m characters with at most e edits still shares m + 1 - q * (e + 1) of its q-grams
 with the original, all close to one diagonal (place in the document minus place in the item).
-Items are read as overlapping windows. For each window the shared q-grams are counted in
-overlapping diagonal bands; bands that reach the bound are aligned with the window inside the band.
+A window of an item may start at any of its characters. The shared q-grams are put in overlapping
+diagonal bands; windows that hold enough of a band's q-grams are aligned with the text inside the band.
 
 Texts are compared as UTF-8 bytes with A-Z in lower case and every white-space byte as a space.
 Items shorter than one q-gram can't be found; null texts and items hold nothing.
@@ -83,6 +83,7 @@ class PassageIndex:
 
     def __init__(self, items: list[bytes]):
         self.items = items
+        self.longest = max(map(len, items), default=0)
         grams = [gram_hashes(np.frombuffer(x, np.uint8)) for x in items]
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
@@ -92,11 +93,6 @@ class PassageIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.grams >> np.uint64(42)] = True
 
-    def window(self, item: int, number: int) -> tuple[int, bytes]:
-        """(start, bytes) of an item's window; the last ends with the item."""
-        start = max(0, min(number * (WINDOW // 2), len(self.items[item]) - WINDOW))
-        return start, self.items[item][start : start + WINDOW]
-
     def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """(text, item) to (start, end, edits) in bytes: from the first to the last window found."""
         grams = gram_hashes(data)
@@ -110,26 +106,42 @@ class PassageIndex:
         hit, at, text = hit[inside], at[inside], text[inside]
         item, place = self.item[hit], self.place[hit]
         sizes = np.array([len(x) for x in self.items], np.int64)
-        last = np.maximum(0, -(-(sizes - WINDOW) // (WINDOW // 2)))[item] if len(item) else item
         # Texts are moved apart, so that no band holds two of them.
-        band = (at + text * 2 * WINDOW - place + sizes.max(initial=0)) // _BAND
-        keys = []
-        for back in (0, 1, 2):
-            # The last window may start anywhere, so up to three windows hold a q-gram.
-            number = np.minimum(place // (WINDOW // 2), last) - back
-            start = np.clip(np.minimum(number * (WINDOW // 2), sizes[item] - WINDOW), 0, None)
-            holds = (number >= 0) & (place >= start) & (place + GRAM <= start + WINDOW)
-            for side in (0, 1):
-                keys.append(np.stack([item[holds], number[holds], band[holds] - side, text[holds]]))
-        keys = np.concatenate(keys, axis=1)
-        packed = mix(mix(keys[0].astype(np.uint64) << np.uint64(32) | keys[1].astype(np.uint64)) + keys[2].astype(np.uint64))
-        _, first, counts = np.unique(packed, return_index=True, return_counts=True)
+        band = (at + text * 2 * WINDOW - place + self.longest) // _BAND
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        size = np.minimum(sizes[keys[0, first]], WINDOW)
-        for i in first[counts >= size + 1 - GRAM * (edits_in(size) + 1)]:
-            k, number, b, t = (int(x) for x in keys[:, i])
-            start, window = self.window(k, number)
-            diagonal = b * _BAND - int(sizes.max()) - t * 2 * WINDOW
+        for side in (0, 1):
+            key = mix(mix(item.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64)) + (band - side).astype(np.uint64))
+            order = np.lexsort((place, key))
+            for i, starts in self._windows(item[order], place[order], key[order], sizes):
+                self._align(data, offsets, int(item[order[i]]), int(text[order[i]]), int(band[order[i]]) - side, starts, found)
+        return found
+
+    def _windows(self, item: np.ndarray, place: np.ndarray, key: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """(one of its q-grams, starts of the windows with enough of them) for each band; q-grams come by key and place."""
+        size = np.minimum(sizes[item], WINDOW)
+        end = np.arange(len(item)) + size - GRAM * (edits_in(size) + 1)
+        at = np.flatnonzero(end < len(item))
+        at = at[key[end[at]] == key[at]]
+        # Windows that start from low to high hold the q-grams from this one to the one at its end.
+        low = np.maximum(place[end[at]] + GRAM - size[at], 0)
+        high = np.minimum(place[at], sizes[item[at]] - size[at])
+        at, low, high = (x[low <= high] for x in (at, low, high))
+        new = np.flatnonzero(np.concatenate([[True], key[at[1:]] != key[at[:-1]]])[: len(at)])
+        for a, b in zip(new, np.append(new[1:], len(at))):
+            starts: list[int] = []
+            for x, y in zip(low[a:b].tolist(), high[a:b].tolist()):
+                starts += range(max(x, starts[-1] + 1) if starts else x, y + 1)
+            yield int(at[a]), starts
+
+    def _align(
+        self, data: np.ndarray, offsets: np.ndarray, k: int, t: int, band: int, starts: list[int],
+        found: dict[tuple[int, int], tuple[int, int, int]],
+    ) -> None:
+        """Note the first and the last window of item ``k`` found in a band of text ``t``, and some between them."""
+        diagonal = band * _BAND - self.longest - t * 2 * WINDOW
+
+        def there(start: int) -> bool:
+            window = self.items[k][start : start + WINDOW]
             a = max(int(offsets[t]), diagonal + start)
             end = min(int(offsets[t + 1]), diagonal + start + 2 * _BAND + len(window) + EDITS)
             match = align(window, data[a:end].tobytes(), int(edits_in(len(window))), 2 * _BAND + EDITS)
@@ -138,7 +150,14 @@ class PassageIndex:
                 x, y = x + a - int(offsets[t]), y + a - int(offsets[t])
                 old = found.get((t, k), (x, y, edits))
                 found[t, k] = min(old[0], x), max(old[1], y), max(old[2], edits)
-        return found
+            return match is not None
+
+        last = None
+        for start in starts:
+            if (last is None or start >= last + WINDOW // 2) and there(start):
+                last = start
+        if last is not None:
+            next((start for start in reversed(starts) if start <= last or there(start)), None)
 
 
 MATCHES = "item_id long, start long, end long, edits int"

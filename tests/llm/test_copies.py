@@ -108,3 +108,20 @@ def test_passages_with_edits_are_found_and_clean_texts_are_not(spark, made_up):
     ).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert all(0 <= r.start < r.end <= len(docs[r.doc_id][1]) and r.end - r.start >= 70 for r in got)
+
+
+def test_excerpts_from_anywhere_in_an_item_are_found(spark, made_up):
+    prepare(spark)
+    items = [(i, " ".join(made_up(60, 50 + i))) for i in range(4)]
+    rng, docs = random.Random(8), []
+    for d in range(120):
+        start = 1 + d * 2
+        part = list(items[d % 4][1][start : start + passages.WINDOW])
+        for at in rng.sample(range(len(part)), d % (passages.EDITS + 1)):
+            part[at] = "#"
+        text = " ".join(made_up(60, 900 + d))
+        docs.append((d, f"{text[:150]}|{''.join(part)}|{text[150:]}"))
+    got = passages.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(d, d % 4) for d in range(120)}
