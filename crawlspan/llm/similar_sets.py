@@ -62,6 +62,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
 
     A signature's lowest bit tells whether its band is odd. The least number is for each set and for even and odd.
     Partitions without n-grams say little: a set leaves out its empty ones, unless it has more empty than spare ones.
+    Such a set may share a single signature with a similar one that leaves its own out.
     """
     sizes = np.diff(first)
     tops = size_bands(int(sizes.max(initial=1)), percent)
@@ -81,7 +82,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         place = (np.arange(start[-1]) - start[of] + ((band[of] + extra) << 32)).astype(np.uint64)
         keep = full | (empty > spare)[of]
         odd = (band + extra) & 1
-        least[np.arange(len(sizes)), odd] = spare + 1 - np.where(empty > spare, 0, empty)
+        least[np.arange(len(sizes)), odd] = np.where(empty > spare, 1, spare + 1 - empty)
         made = mix(_sums(values, key, start[-1]) + mix(place)) & ~np.uint64(1) | odd[of].astype(np.uint64)
         found.append(made[keep])
         owners.append(of[keep])

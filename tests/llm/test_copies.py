@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from crawlspan.llm import passages, repeated_lines, similar_sets
@@ -125,3 +126,13 @@ def test_excerpts_from_anywhere_in_an_item_are_found(spark, made_up):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(d, d % 4) for d in range(120)}
+
+
+@pytest.mark.parametrize("small,large", [(4, 5), (8, 10)])
+def test_short_similar_sets_share_the_signatures_asked_for(small, large):
+    for seed in range(3000):
+        elements = np.sort(np.random.default_rng(seed).integers(0, 1 << 63, large, dtype=np.uint64))
+        both = np.concatenate([elements[:small], elements])
+        found, first, least = similar_sets.signatures(both, np.array([0, small, small + large]), 80)
+        shared = np.intersect1d(found[: first[1]], found[first[1] :]) & np.uint64(1)
+        assert any((shared == side).sum() >= least[:, side].max() for side in (0, 1)), seed
