@@ -12,6 +12,8 @@ id (null last) and then as read, and the first copy stays.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,12 @@ from crawlspan.llm.setup import numbered
 
 #: A repeated run is deleted if it has this many words; shorter ones, like "Yes.", repeat by nature.
 LEAST_WORDS = 8
+_CHINESE_JAPANESE = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_THAI_LAO_BURMESE_KHMER = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+#: Words as counted here. Where no spaces part them, characters are counted: two to a word, four or sixteen.
+_WORD = re.compile(
+    f"[{_CHINESE_JAPANESE}]{{1,2}}|[{_THAI_LAO_BURMESE_KHMER}]{{1,4}}|[^\\s{_CHINESE_JAPANESE}{_THAI_LAO_BURMESE_KHMER}]{{1,16}}"
+)
 
 
 def _ranked(runs: DataFrame, path: str) -> DataFrame:
@@ -81,7 +89,7 @@ def _without(least_words: int):
                 continue
             lines = text.split("\n")
             full = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
-            words = np.concatenate([[0], np.cumsum([len(lines[i].split()) for i in full])])
+            words = np.concatenate([[0], np.cumsum([len(_WORD.findall(lines[i])) for i in full])])
             drop = {full[q] for r in found if words[r["p"] + r["length"]] - words[r["p"]] >= least_words for q in range(r["p"], r["p"] + r["length"])}
             made.append({"text": "\n".join(x for i, x in enumerate(lines) if i not in drop), "removed": len(drop)})
         return pa.array(made, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
