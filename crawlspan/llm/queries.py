@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlspan.llm import (
-    binary_codes, chat, language, ngram_lm, packing, passages, repeated_lines, secrets, similar_sets, tokens, warc,
+    binary_codes, chat, language, ngram_lm, packing, passages, repeated_lines, secrets, similar_sets, tokens, url_rules, warc,
 )
 from crawlspan.llm.setup import prepare
 from crawlspan.session import new_output
 
+#: Which pages a crawl for English text takes: host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare(spark)
@@ -109,3 +114,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the lines that repeat a run of an earlier document or of its own."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_lines.without_repeats(docs, new_output(spark, "repeated_lines"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Every page's host, path and the longest rule that fits its URL, with the verdict; pages without a rule are allowed."""
+    rules = rules or spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")

@@ -1,7 +1,7 @@
 """Word hashes of whole text columns, computed for an Arrow batch at once.
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13, with
-A-Z read as a-z. Every word becomes one 64-bit number, so counting, joining and
+A-Z read as a-z unless case matters. Every word becomes one 64-bit number, so counting, joining and
 set operations on words need no strings. Texts are read in full; null is empty.
 """
 
@@ -51,6 +51,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+#: The same for words whose case matters: A-Z have values of their own.
+_CASED_VALUES = _VALUES.copy()
+_CASED_VALUES[65:91] = mix(_VALUES[97:123]) | np.uint64(1)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(UTF-8 bytes of all texts, start of each text and the end) of a string array."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -72,13 +77,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(changes & word[1:]), np.flatnonzero(changes & word[:-1])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word in order, first word of each text and the end)."""
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
     powers, inverses = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum((_CASED_VALUES if cased else _VALUES)[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
 
 
