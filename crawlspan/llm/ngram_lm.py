@@ -4,7 +4,8 @@ Counts of words and word pairs are quantised on a logarithmic scale. An item of
 stored as (item, 1) to (item, q); a count is read back by asking for level after level until
 one is missing. The filter goes to every worker, in parts if it is large, and a text's score is the sum of
 log10 of ``PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * p(w)``. Words never met share
-the probability mass of words met once. Counts of pairs are read low and of their first words
+the probability mass of words met once, each by the letters it is spelt with: a long string of rare letters gets next to nothing.
+Counts of pairs are read low and of their first words
 high, so the probabilities of all continuations sum to at most 1 but for false positives.
 
 A text's tokens are its words (see ``words``) and one end token, which also precedes the first word.
@@ -24,14 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlspan.llm.setup import numbered
-from crawlspan.llm.words import blocks, mix, word_hashes
+from crawlspan.llm.words import blocks, mix, text_bytes, word_hashes, word_spans
 
 END = np.uint64(0x5DEECE66D1CE4E5B)
 PAIR_WEIGHT = 0.4
 #: Ratio between the counts of neighbouring levels.
 LEVEL_BASE = 1.5
-#: Pairs met less often say little beyond their words and are left to them.
-LEAST_PAIR = 2
 PROBES = 3
 BITS_PER_ENTRY = 10
 #: The filter's size follows the number of entries. So much of it is sent to the workers at a time.
@@ -56,6 +55,36 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _letters(texts: DataFrame) -> np.ndarray:
+    """log10 probability of each byte in a word, A-Z read as a-z, and of the word's end as the last of 257."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(257, np.int64)
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(0))
+            met[:256] += np.bincount(data, minlength=256)
+            met[256] += len(word_spans(data, offsets)[0])
+        yield pa.RecordBatch.from_pydict({"letter": pa.array(np.arange(257)), "n": pa.array(met)})
+
+    met = np.zeros(257)
+    for row in texts.mapInArrow(count, "letter long, n long").groupBy("letter").agg(F.sum("n").alias("n")).collect():
+        met[row.letter] += row.n
+    met[97:123] += met[65:91]
+    met += 1
+    met[[9, 10, 11, 12, 13, 32, *range(65, 91)]] = 0
+    share = np.log10(np.maximum(met, 1) / met.sum())
+    share[65:91] = share[97:123]
+    return share
+
+
+def spellings(texts: pa.Array, letters: np.ndarray) -> np.ndarray:
+    """log10 probability of each token's letters; an end has none."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    total = np.concatenate([[0.0], np.cumsum(letters[data])])
+    return np.insert(total[ends] - total[starts] + letters[256], np.searchsorted(starts, offsets[1:]), 0.0)
+
+
 def _counts(texts: DataFrame, items: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(item, n) over all texts; tasks count before the shuffle."""
 
@@ -92,12 +121,16 @@ class CountFilter:
     def levels(self, items: np.ndarray) -> np.ndarray:
         """Stored level of each item, 0 when absent or in another part."""
         found = np.zeros(len(items), np.int64)
-        place = segment_of(items, self.n).astype(np.int64) - self.first
-        at = np.flatnonzero((place >= 0) & (place < len(self.segments)))
+        at = np.flatnonzero(self.covers(items))
         once, again = np.unique(items[at], return_inverse=True)
         found[at] = self._levels(once)[again]
         return found
 
+    def covers(self, items: np.ndarray) -> np.ndarray:
+        """Whether an item's segment is in this part."""
+        place = segment_of(items, self.n).astype(np.int64) - self.first
+        return (place >= 0) & (place < len(self.segments))
+
     def _levels(self, items: np.ndarray) -> np.ndarray:
         found = np.zeros(len(items), np.int64)
         at = np.arange(len(items))
@@ -145,13 +178,18 @@ class Model:
     tokens: int
     vocabulary: int
     once: int
+    #: See ``_letters``.
+    letters: np.ndarray
 
     def levels(self, tokens: np.ndarray) -> np.ndarray:
         """Levels of each token and of its pair with the one before, in two columns."""
         return np.stack([self.filter.levels(tokens), self.filter.levels(pair_hashes(tokens))], axis=1).astype(np.uint8)
 
     def log10(self, levels: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it, from the levels of whole texts."""
+        """log10 probability of each token after the one before it, from the levels of whole texts.
+
+        For a word never met, it lacks the part that its letters have in it.
+        """
         word, pair = levels.T
         count = np.concatenate([[0.0], LEVEL_BASE ** np.arange(256)])
         new = min(max(self.once, 1) / max(self.tokens, 1), 0.5)
@@ -160,7 +198,7 @@ class Model:
         before = np.roll(word, 1).astype(np.int64)
         context = np.where(before > 0, count[before + 1], 0.0)
         weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
-        share = np.minimum(count[pair] / np.maximum(context, 1), 1)
+        share = np.minimum(np.where(word > 0, count[pair], 0) / np.maximum(context, 1), 1)
         return np.log10(weight * share + (1 - weight) * alone)
 
 
@@ -194,14 +232,14 @@ def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
     spark = texts.sparkSession
     _counts(texts, lambda tokens: tokens).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    _counts(texts, pair_hashes).where(F.col("n") >= LEAST_PAIR).write.parquet(f"{folder}/pairs")
+    _counts(texts, pair_hashes).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     total = words.agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     tokens = total.n or 0
     head = words.where(F.col("n") * HEAD >= tokens).toArrow()
     items, n = np.asarray(head["item"]).view(np.uint64), np.asarray(head["n"])
     order = np.argsort(items)
-    return Model(_filter_of(words.union(pairs), tokens), items[order], n[order], tokens, total.v, total.once), words
+    return Model(_filter_of(words.union(pairs), tokens), items[order], n[order], tokens, total.v, total.once, _letters(texts)), words
 
 
 def _scores_by_parts(rows: DataFrame, model: Model, text: str) -> DataFrame:
@@ -217,9 +255,11 @@ def _scores_by_parts(rows: DataFrame, model: Model, text: str) -> DataFrame:
                     tokens, first = token_hashes(batch.column(text)[part])
                     ends, levels = (first * 2).astype(np.int32), sent.value.levels(tokens)
                     column = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(levels.tobytes())])
-                    yield pa.RecordBatch.from_arrays([batch.column("_row")[part], column], ["_row", "levels"])
+                    new = sent.value.filter.covers(tokens) & (levels[:, 0] == 0)
+                    spelt = np.add.reduceat(np.where(new, spellings(batch.column(text)[part], sent.value.letters), 0.0), first[:-1])
+                    yield pa.RecordBatch.from_arrays([batch.column("_row")[part], column, pa.array(spelt)], ["_row", "levels", "spelt"])
 
-        return rows.select("_row", text).mapInArrow(run, "_row long, levels binary")
+        return rows.select("_row", text).mapInArrow(run, "_row long, levels binary, spelt double")
 
     totals = replace(model, filter=None, head=None, head_counts=None)
 
@@ -229,7 +269,9 @@ def _scores_by_parts(rows: DataFrame, model: Model, text: str) -> DataFrame:
         return pa.array([float(totals.log10(x.reshape(-1, 2)).sum()) for x in texts], pa.float64())
 
     levels = reduce(DataFrame.union, map(found, model.filter.parts()))
-    return levels.groupBy("_row").agg(F.collect_list("levels").alias("levels")).select("_row", summed("levels").alias("_score"))
+    return levels.groupBy("_row").agg(F.collect_list("levels").alias("levels"), F.sum("spelt").alias("spelt")).select(
+        "_row", (summed("levels") + F.col("spelt")).alias("_score")
+    )
 
 
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -266,7 +308,10 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
                 rare_doc, rare_word = doc[~known][rare], tokens[~known][rare]
                 new = np.flatnonzero(np.concatenate([[True], (rare_doc[1:] != rare_doc[:-1]) | (rare_word[1:] != rare_word[:-1])])[: len(rare)])
                 ends = np.searchsorted(rare_doc[new], np.arange(len(first))).astype(np.int32)
-                score = model.log10(model.levels(tokens)) if whole else np.zeros(len(tokens))
+                score = np.zeros(len(tokens))
+                if whole:
+                    levels = model.levels(tokens)
+                    score = model.log10(levels) + np.where(levels[:, 0] == 0, spellings(batch.column(text)[part], model.letters), 0.0)
                 sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, score)]
                 columns = [
                     pa.array(np.diff(first)), *map(pa.array, sums),

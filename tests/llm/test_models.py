@@ -74,6 +74,33 @@ def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, scrat
     assert sum(got[i].score for i in unseen) > sum(got[i].base_score for i in unseen)
 
 
+def test_scores_equal_a_plain_model_up_to_the_levels(spark, scratch):
+    """Each count is off by less than one level, so each token by at most two: its own and that of the word before."""
+    prepare(spark)
+    train = [in_habitual_order(300, i) for i in range(40)]
+    gibberish = " ".join("".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=8)) for i in range(60))
+    new = [in_habitual_order(60, 900 + i) for i in range(5)] + ["w1 W2 unheard w3", None, gibberish]
+    model, words = ngram_lm.train(spark.createDataFrame([(t,) for t in train], "text string"), f"{scratch}/lm")
+    got = {r.place: r for r in ngram_lm.score(spark.createDataFrame(list(enumerate(new)), "place long, text string"), model, words, f"{scratch}/lm").collect()}
+    seen = [tokens(t) for t in train]
+    counts = collections.Counter(t for text in seen for t in text)
+    pairs = collections.Counter(p for text in seen for p in zip([text[-1], *text], text))
+    letters = collections.Counter(c for text in train for c in text if c != " ") + collections.Counter({"end": sum(counts.values()) - len(train)})
+    n, size = sum(counts.values()), sum(letters.values()) + 257 - 32
+    unseen = max(sum(c == 1 for c in counts.values()), 1) / n
+    for i, text in enumerate(new):
+        own, want = tokens(text), 0.0
+        for before, token in zip([own[-1], *own], own):
+            weight = ngram_lm.PAIR_WEIGHT if before in counts else 0
+            if token in counts:
+                share = pairs[before, token] / counts[before] if weight else 0
+                want += math.log10(weight * share + (1 - weight) * (1 - unseen) * counts[token] / n)
+            else:
+                want += math.log10((1 - weight) * unseen) + sum(math.log10((letters[c] + 1) / size) for c in [*token, "end"])
+        assert abs(got[i].score - want) <= 2 * math.log10(ngram_lm.LEVEL_BASE) * len(own), text
+    assert got[7].score / got[7].n_tokens < min(got[i].score / got[i].n_tokens for i in range(5)) - 3
+
+
 def test_the_filter_never_forgets_a_count(spark):
     prepare(spark)
     items = np.random.default_rng(1).integers(0, 1 << 63, 3000, dtype=np.uint64)
