@@ -144,8 +144,9 @@ class CountFilter:
         return found
 
     def parts(self) -> Iterator[CountFilter]:
-        """The filter in parts of at most MOST_FILTER_BYTES, one segment at least."""
-        step = max(1, MOST_FILTER_BYTES // self.segments.shape[1])
+        """The filter in parts of one size, at most MOST_FILTER_BYTES but one segment at least."""
+        most = max(1, MOST_FILTER_BYTES // self.segments.shape[1])
+        step = -(-len(self.segments) // -(-len(self.segments) // most))
         for i in range(0, len(self.segments), step):
             yield replace(self, segments=np.array(self.segments[i : i + step]), first=self.first + i)
 
