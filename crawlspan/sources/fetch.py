@@ -1,8 +1,9 @@
 """Bulk fetching of a frontier: one GET per URL, a pause per host, no retry.
 
-The frontier is hash-partitioned by host and sorted inside each partition, so
-every host's URLs are fetched in one task, one at a time, with a fixed pause
-between requests to the same host; different hosts proceed in parallel. The
+Every host's URLs are fetched in one task, one at a time, with a fixed pause
+between requests to the same host. A task takes its hosts in turns: first one URL of
+each, then the next of each, and so on. That is the order in which the pauses end, so a task only
+waits when all its hosts do. The
 transport is pluggable: :class:`HttpTransport` talks HTTP;
 :class:`CapturedTransport` answers from captured fetch results (offline runs
 and tests). Responses should be written out once, because a retried task
@@ -15,7 +16,7 @@ import time
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -64,7 +65,10 @@ class HttpTransport:
         except urllib.error.HTTPError as e:
             if 300 <= e.code < 400:
                 return None, None, "redirects lead to no page", None
-            return e.code, e.read(), None, e.geturl()
+            try:
+                return e.code, e.read(), None, e.geturl()
+            except Exception as broken:  # the connection can end within an error page, too
+                return e.code, None, str(broken) or type(broken).__name__, e.geturl()
         except Exception as e:  # transport errors become error rows
             return None, None, str(e) or type(e).__name__, row["url"]
 
@@ -132,6 +136,15 @@ def _fetch_partition(transport, delay_ms: int, timeout_s: float, user_agent: str
     return run
 
 
+def in_turns(frontier: DataFrame) -> DataFrame:
+    """Rows in the order to fetch them: within a partition, each host's first URL, then each host's second, and so on.
+
+    The frontier must be partitioned by host; then no rows move.
+    """
+    turn = F.row_number().over(Window.partitionBy("host").orderBy("url"))
+    return frontier.withColumn("_turn", turn).sortWithinPartitions("_turn", "host").drop("_turn")
+
+
 def fetch_pages(
     spark: SparkSession,
     frontier: DataFrame,
@@ -147,5 +160,4 @@ def fetch_pages(
     ship_package(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     planned = transport.prepare(frontier.select("url").withColumn("host", host_of("url")))
-    ordered = planned.repartition(n, "host").sortWithinPartitions("host", "url") if delay_ms else planned
-    return ordered.mapInPandas(_fetch_partition(transport, delay_ms, timeout_s, user_agent), RESPONSES)
+    return (in_turns(planned.repartition(n, "host")) if delay_ms else planned).mapInPandas(_fetch_partition(transport, delay_ms, timeout_s, user_agent), RESPONSES)

@@ -82,3 +82,48 @@ def test_http_transport():
     assert get("/loop") == (None, None, "redirects lead to no page", None)
     assert get("/slow") == (None, None, "timed out", site + "/slow")
     assert Fake().get({"url": "no url"}, 5.0, "agent")[0] is None
+
+
+def test_an_error_page_that_breaks_off_is_an_error_row():
+    class Broken(io.BytesIO):
+        """Made up: an error page whose connection ends early."""
+
+        def read(self, *_):
+            raise ConnectionResetError("reset by peer")
+
+    class Fake(HttpTransport):
+        def open(self, request, timeout_s):
+            raise urllib.error.HTTPError(request.full_url, 404, "", {}, Broken())
+
+    assert Fake().get({"url": "https://a.example.com/gone"}, 5.0, "agent") == (404, None, "reset by peer", "https://a.example.com/gone")
+
+
+def test_a_task_fetches_other_hosts_while_one_pauses(spark, monkeypatch):
+    """50 hosts of 100 URLs: by a clock that only fetches and pauses move on, little more than the pauses of one host."""
+    from pyspark.sql import functions as F
+
+    from crawlspan.sources import fetch
+
+    class Clock:
+        now = 0.0
+
+        def monotonic(self):
+            return self.now
+
+        def sleep(self, seconds):
+            self.now += seconds
+
+    class Quick:
+        def get(self, row, timeout_s, user_agent):
+            clock.now += 0.01
+            fetched.setdefault(row["host"], []).append(clock.now)
+            return 200, b"", None, row["url"]
+
+    clock, fetched = Clock(), {}
+    monkeypatch.setattr(fetch, "time", clock)
+    urls = spark.range(5000).select(F.format_string("https://h%02d.example.com/%s", F.col("id") % 50, F.col("id")).alias("url"), (F.col("id") % 50).cast("string").alias("host"))
+    rows = fetch.in_turns(urls.repartition(1, "host")).toPandas()
+    batches = [rows[i : i + 700] for i in range(0, len(rows), 700)]
+    assert sum(len(b) for b in fetch._fetch_partition(Quick(), 800, 5.0, "agent")(iter(batches))) == 5000
+    assert clock.now < 85 and all(len(times) == 100 for times in fetched.values())
+    assert all(b - a >= 0.8 for times in fetched.values() for a, b in zip(times, times[1:]))
