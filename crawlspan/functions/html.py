@@ -12,7 +12,8 @@ The Spark side calls :func:`parse_body` through an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from bisect import bisect_left
+from collections import defaultdict, deque
 from html import unescape as _unescape_name
 from html.entities import html5 as _HTML5_ENTITIES
 
@@ -42,8 +43,20 @@ PARAGRAPH_ENDERS = frozenset(
      "dt", "listing", "main", "menu", "nav", "ol", "p", "plaintext", "pre", "search", "section", "summary", "ul", "xmp"}
 )
 # Table parts: text directly inside these, but not in a cell or caption, moves before the table.
-TABLE_PARTS = frozenset({"table", "thead", "tbody", "tfoot", "tr", "colgroup", "col"})
+TABLE_PARTS = frozenset({"thead", "tbody", "tfoot", "tr", "colgroup", "col"})
 CELLS = frozenset({"td", "th", "caption"})
+TABLE_ONLY = TABLE_PARTS | CELLS
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# Elements that end the one before, which may also be of another kind.
+ENDED_BY_NEXT = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}} | dict.fromkeys(HEADINGS, HEADINGS)
+# Elements that hide the open ones around them from end tags within.
+BOUNDS = frozenset({"table", "td", "th", "caption", "applet", "marquee", "object", "template"})
+# Elements that the end tag of an inline one doesn't close.
+BLOCKS = (PARAGRAPH_ENDERS - {"dialog"}) | TABLE_ONLY | BOUNDS | {"button", "select"}
+# Inline elements whose end tag works across blocks.
+INLINE = frozenset({"b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"})
+# A link that ends inside so many open blocks is copied into no more.
+MOST_COPIES = 8
 
 _WS = "\t\n\f\r "
 _TAG_NAME = re.compile(r"[^\t\n\f />]*")
@@ -100,9 +113,15 @@ def _decode_text(value: str) -> str:
 
 
 class _Scan:
-    """Collects text nodes and hrefs while tracking coarse tree state."""
+    """Collects text nodes and hrefs while tracking the open elements as far as these depend on them.
 
-    __slots__ = ("nodes", "buf", "hrefs", "mode", "open", "counts", "paragraph", "link", "link_open", "link_in_paragraph", "tables", "link_texts", "link_text", "link_table")
+    Of HTML5's list of active formatting elements only the link matters. There is at most one for each table cell or object.
+    """
+
+    __slots__ = (
+        "nodes", "buf", "hrefs", "mode", "quirks", "open", "where", "blocks", "items", "bounds", "link", "link_at", "outer_links", "tables",
+        "link_texts", "link_text", "marks",
+    )
 
     def __init__(self) -> None:
         self.nodes: deque[str] = deque()
@@ -110,33 +129,125 @@ class _Scan:
         self.hrefs: list[str] = []
         # 'before' (no head yet), 'head', 'after_head', 'body'
         self.mode = "before"
+        self.quirks = True
+        # Open elements, '' for those taken out from between others, and the places of each tag, of blocks, of blocks
+        # that an <li> can't close, and of elements that hide what is around them.
         self.open: list[str] = []
-        self.counts: Counter[str] = Counter()
-        self.paragraph = False
-        # Hrefs of the last <a> without an end tag. Where its element was closed from outside, the next content opens it again.
+        self.where: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.items: list[int] = []
+        self.bounds: list[int] = []
+        # Hrefs of the last <a> without an end tag and its place, -1 where it was closed from outside: then the next content opens it again.
         self.link: list[str] | None = None
-        self.link_open = self.link_in_paragraph = False
+        self.link_at = -1
+        self.outer_links: list[tuple] = []
         # Of each open table: nodes before it, whether a cell is open, whether loose text continues the last of those nodes.
         self.tables: list[list] = []
-        # Text nodes inside the link of each href, those of the last link, and how many tables that link is in.
+        # Text nodes inside the link of each href, those of the last link, and how many there were as each open block in it began.
         self.link_texts: list[list[str]] = []
         self.link_text: list[str] = []
-        self.link_table = 0
+        self.marks: list[tuple[int, int]] = []
+
+    def push(self, tag: str) -> None:
+        at = len(self.open)
+        self.open.append(tag)
+        self.where[tag].append(at)
+        if tag not in BLOCKS:
+            return
+        self.blocks.append(at)
+        if tag not in ("address", "div", "p"):
+            self.items.append(at)
+        if self.link_at >= 0:
+            self.marks.append((at, len(self.link_text)))
+        if tag in BOUNDS:
+            self.bounds.append(at)
+            if tag != "table":
+                self.outer_links.append((self.link, self.link_at, self.link_text, self.marks))
+                self.link, self.link_at, self.marks = None, -1, []
+
+    def pop_to(self, at: int) -> None:
+        """Close the element at that place and all inside it."""
+        still_open, where = self.open, self.where
+        while len(still_open) > at:
+            tag = still_open.pop()
+            if tag:
+                where[tag].pop()
+                if tag in BOUNDS and tag != "table":
+                    self.link, self.link_at, self.link_text, self.marks = self.outer_links.pop()
+        if self.blocks and self.blocks[-1] >= at:
+            for places in (self.blocks, self.items, self.bounds):
+                while places and places[-1] >= at:
+                    places.pop()
+            while self.marks and self.marks[-1][0] >= at:
+                self.marks.pop()
+        if self.link_at >= at:
+            self.link_at = -1
+
+    def take_out(self, at: int) -> None:
+        """Close the element at that place, but not the blocks inside it."""
+        self.where[self.open[at]].pop()
+        self.open[at] = ""
+        for places in (self.blocks, self.items):
+            i = bisect_left(places, at)
+            if places[i : i + 1] == [at]:
+                del places[i]
+
+    def reach(self, tag: str, *hidden_by: str) -> int:
+        """Place of the innermost open ``tag`` that can be closed from here, or -1."""
+        places = self.where[tag]
+        if not places or (self.bounds and self.bounds[-1] > places[-1]):
+            return -1
+        for other in hidden_by:
+            if self.where[other] and self.where[other][-1] > places[-1]:
+                return -1
+        return places[-1]
+
+    def close(self, tag: str, *hidden_by: str) -> None:
+        at = self.reach(tag, *hidden_by)
+        if at >= 0:
+            self.flush()
+            self.pop_to(at)
 
     def reopen_link(self) -> None:
-        if self.link is not None and not self.link_open:
+        if self.link is not None and self.link_at < 0:
             self.start_link(self.link)
 
     def start_link(self, hrefs: list[str]) -> None:
         self.hrefs += hrefs
         self.link_text = []
         self.link_texts += [self.link_text] * len(hrefs)
-        self.link, self.link_open, self.link_in_paragraph = hrefs, True, self.paragraph
-        self.link_table = len(self.tables)
+        self.link, self.link_at, self.marks = hrefs, len(self.open), []
+        self.push("a")
+
+    def end_link(self) -> None:
+        """Close the link. In each block open inside it, what the block holds becomes a link of its own."""
+        if self.link is None or self.link_at < 0:
+            self.link = None
+            return
+        if self.bounds and self.bounds[-1] > self.link_at:
+            return
+        self.flush()
+        cuts = [before for _, before in self.marks[:MOST_COPIES]]
+        whole = self.link_text[:]
+        for begin, end in zip(cuts, [*cuts[1:], len(whole)]):
+            self.hrefs += self.link
+            self.link_texts += [whole[begin:end]] * len(self.link)
+        if cuts:
+            del self.link_text[cuts[0] :]
+        self.end_inline(self.link_at)
+        self.link, self.link_at, self.marks = None, -1, []
+
+    def end_inline(self, at: int) -> None:
+        """Close an element such as <b>: blocks inside it stay open, what is open inside the last of them doesn't."""
+        if self.blocks and self.blocks[-1] > at:
+            self.pop_to(self.blocks[-1] + 1)
+            self.take_out(at)
+        else:
+            self.pop_to(at)
 
     def loose_text(self, data: str) -> None:
         before, _, continues = self.tables[-1]
-        if self.link_open:
+        if self.link_at >= 0:
             self.link_text.append(data)
         if continues and before:
             before[-1] += data
@@ -158,12 +269,10 @@ class _Scan:
         if self.buf:
             self.nodes.append("".join(self.buf))
             self.buf = []
-            if self.link_open:
+            if self.link_at >= 0:
                 self.link_text.append(self.nodes[-1])
 
     def text(self, data: str) -> None:
-        if not data:
-            return
         data = data.replace("\x00", "")
         if not data:
             return
@@ -190,29 +299,36 @@ class _Scan:
         if tag not in HIDDEN_TEXT_ELEMENTS and data:
             data = data.replace("\x00", "�")
             self.nodes.append(data)
-            if self.link_open:
+            if self.link_at >= 0:
                 self.link_text.append(data)
 
     def start(self, tag: str) -> None:
-        if tag in ("html", "body", "head") and self.mode == "body":
+        if self.mode == "body" and (tag in ("html", "body", "head") or (not self.tables and tag in TABLE_ONLY)):
             return  # ignored in body; creates no node
         text_before = bool(self.buf)
         self.flush()
-        if tag in PARAGRAPH_ENDERS or tag == "table":
-            if self.paragraph and self.link_in_paragraph and tag != "table":
-                self.link_open = False
-            self.paragraph = tag == "p"
-        elif tag in CELLS:
-            self.link, self.paragraph = None, False
-            if self.link_table == len(self.tables):
-                self.link_open = False  # it was in the cell before
-        elif tag != "a" and tag not in TABLE_PARTS and self.mode == "body":
+        if tag in PARAGRAPH_ENDERS or (tag == "table" and not self.quirks):
+            self.close("p", "button")
+            if tag in ENDED_BY_NEXT and self.items:
+                at = self.items[-1]
+                if self.open[at] in ENDED_BY_NEXT[tag] and (tag not in HEADINGS or at == len(self.open) - 1):
+                    self.pop_to(at)
+        elif self.tables and tag in TABLE_ONLY:
+            self.pop_to(self.where["table"][-1] + 1)
+        elif tag == "a":
+            self.end_link()
+            if self.link_at >= 0:
+                self.take_out(self.link_at)
+                self.link_at = -1
+        elif self.mode == "body" and tag != "table" and tag not in HEAD_ELEMENTS and tag not in RCDATA_ELEMENTS and tag not in ("iframe", "noembed"):
+            if tag == "button":
+                self.close("button")
             self.reopen_link()
         if tag == "table":
             self.tables.append([self.nodes, False, text_before])
             self.nodes = deque()
         elif self.tables:
-            if tag in CELLS or tag in TABLE_PARTS:
+            if tag in TABLE_ONLY:
                 self.tables[-1][1] = tag in CELLS
             elif not self.tables[-1][1]:
                 self.tables[-1][2] = False
@@ -227,9 +343,8 @@ class _Scan:
                 self.mode = "head"
         elif self.mode != "body":
             self.mode = "body"
-        if tag not in VOID_ELEMENTS and tag not in RAW_TEXT_ELEMENTS and tag not in RCDATA_ELEMENTS:
-            self.open.append(tag)
-            self.counts[tag] += 1
+        if tag != "a" and tag not in VOID_ELEMENTS and tag not in RAW_TEXT_ELEMENTS and tag not in RCDATA_ELEMENTS:
+            self.push(tag)
 
     def end(self, tag: str) -> None:
         if tag in ("body", "html"):
@@ -238,26 +353,41 @@ class _Scan:
             if self.mode == "head":
                 self.flush()
                 self.mode = "after_head"
-            return
-        if tag in ("p", "br"):
+        elif tag == "a":
+            self.end_link()
+        elif tag in ("p", "br"):
             self.flush()  # a stray </p> or </br> still creates an element
-        if tag == "a":
-            self.link = None
-        if tag == "p":
-            self.paragraph = False
-        if self.counts[tag]:
-            self.flush()
-            closed = None
-            while closed != tag:
-                closed = self.open.pop()
-                self.counts[closed] -= 1
-                if closed == "a":
-                    self.link_open = False
-        if self.tables and tag == "table":
-            self.end_table()
-        elif self.tables and (tag in CELLS or tag in TABLE_PARTS):
-            self.tables[-1][1] = False
-            self.link = None
+            if tag == "p":
+                self.close(tag, "button")
+        elif tag == "table":
+            if self.tables:
+                self.flush()
+                self.pop_to(self.where[tag][-1])
+                self.end_table()
+        elif tag in TABLE_ONLY:
+            if self.tables:
+                self.flush()
+                self.pop_to(self.where["table"][-1] + 1)
+                self.tables[-1][1] = False
+        elif tag == "form":
+            at = self.reach(tag)
+            if at >= 0:
+                self.flush()
+                self.take_out(at)
+        elif tag in BLOCKS:
+            if tag == "li":
+                self.close(tag, "ul", "ol")
+            else:
+                # Any heading's end tag ends the heading that is open.
+                self.close(max(HEADINGS, key=self.reach) if tag in HEADINGS else tag)
+        elif self.where[tag]:
+            at = self.where[tag][-1]
+            if tag in INLINE and self.reach(tag) >= 0:
+                self.flush()
+                self.end_inline(at)
+            elif not self.blocks or self.blocks[-1] < at:
+                self.flush()
+                self.pop_to(at)
 
     def comment(self) -> None:
         self.flush()
@@ -313,12 +443,36 @@ def _read_tag(s: str, i: int, n: int, want_href: bool):
             hrefs.append(_decode_attribute(value) if value else "")
 
 
+_RAW_ENDS = {tag: re.compile(rf"</{tag}[\t\n\f />]", re.IGNORECASE) for tag in RAW_TEXT_ELEMENTS | RCDATA_ELEMENTS}
+_IN_SCRIPT = re.compile(r"<!--|-->|</?script[\t\n\f />]", re.IGNORECASE)
+
+
+def _end_of_script(s: str, i: int) -> re.Match | None:
+    """The end tag of a script that starts at i. One that belongs to a <script> inside a comment isn't it."""
+    commented = inside = False
+    while m := _IN_SCRIPT.search(s, i):
+        i = m.end()
+        if m[0] == "<!--":
+            if not commented:
+                commented, i = True, i - 2  # "<!-->" is a whole comment
+        elif m[0] == "-->":
+            commented = inside = False
+        elif m[0][1] != "/":
+            inside = commented
+        elif inside:
+            inside = False
+        else:
+            return m
+    return None
+
+
 def _scan(s: str) -> _Scan:
     if "\r" in s:
         s = s.replace("\r\n", "\n").replace("\r", "\n")
     st = _Scan()
     n = len(s)
-    odd_end = s.find("--!>")  # next comment end of the rarer form; never searched for twice
+    # Next comment end of either form; the same stretch is never searched twice.
+    ends = {"-->": s.find("-->"), "--!>": s.find("--!>")}
     i = 0
     while i < n:
         j = s.find("<", i)
@@ -335,20 +489,17 @@ def _scan(s: str) -> _Scan:
                 elif s.startswith("<!--->", j):
                     i = j + 6
                 else:
-                    k = s.find("-->", j + 4)
-                    if 0 <= odd_end < j + 4:
-                        odd_end = s.find("--!>", j + 4)
-                    k2 = odd_end
-                    if k < 0 or (0 <= k2 < k):
-                        k, width = k2, 4
-                    else:
-                        width = 3
-                    i = n if k < 0 else k + width
+                    for end, k in ends.items():
+                        if 0 <= k < j + 4:
+                            ends[end] = s.find(end, j + 4)
+                    i = min((k + len(end) for end, k in ends.items() if k >= 0), default=n)
                 st.comment()
             else:
                 k = s.find(">", j + 2)
                 i = n if k < 0 else k + 1
-                if not s[j + 2:j + 9].lower().startswith("doctype"):
+                if s[j + 2:j + 9].lower().startswith("doctype"):
+                    st.quirks = False
+                else:
                     st.comment()
             continue
         if c == "?":
@@ -392,8 +543,7 @@ def _scan(s: str) -> _Scan:
                 st.raw_text(tag, s[i:])
                 break
             if tag in RAW_TEXT_ELEMENTS or tag in RCDATA_ELEMENTS:
-                close = re.compile(r"</" + re.escape(tag) + r"[\t\n\f />]", re.IGNORECASE)
-                mm = close.search(s, i)
+                mm = _end_of_script(s, i) if tag == "script" else _RAW_ENDS[tag].search(s, i)
                 content = s[i:] if mm is None else s[i:mm.start()]
                 if tag in NEWLINE_EATING_ELEMENTS and content.startswith("\n"):
                     content = content[1:]

@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from crawlspan.functions.html import parse_body, parse_html
+from crawlspan.functions.html import parse_anchors, parse_body, parse_html
 
 TEXT_CASES = [
     ("<p>one</p><p>two</p>", "one two "),
@@ -24,6 +24,12 @@ TEXT_CASES = [
     ("<table><tr><td>cell</td></tr>loose</table>after", "loose cell after "),
     ("a<table>b<tr><td>c</td></tr>d</table>", "abd c "),
     ("<!DOCTYPE html><html><head></head><body></body></html>", ""),
+    ('<script><!-- document.write("<script src=a></script>") --></script>after', "after "),
+    ("<script><!--></script>after", "after "),
+    ("<script><!-- <script></script>", ""),
+    ("<!-- a --!>b<!-- c -->d", "b d "),
+    ("a<td>b", "ab "),
+    ("<b>a<p>b</b>c</p>", "a b c "),
 ]
 
 
@@ -47,18 +53,32 @@ def test_hrefs_in_document_order_with_repeats():
     ('<p><a href="/x">one</a><p>two', ["/x"]),
     ('<a href="/x"><p>one</p></a>two', ["/x"]),
     ('<p><a href="/x">one<a href="/y">two</a>three', ["/x", "/y"]),
+    ('<a href="/x"><p>one</a>two', ["/x", "/x"]),
+    ('<a href="/x">one<div>two<p>three</a>four', ["/x", "/x", "/x"]),
+    ('<a href="/x"><div><a href="/y">one', ["/x", "/x", "/y"]),
+    ('<ul><li><a href="/x">one<li>two</ul>', ["/x", "/x"]),
+    ('<h2><a href="/x">one</h3><p>two', ["/x", "/x"]),
+    ('<form><a href="/x">one</form>two', ["/x"]),
+    ('<b><p><a href="/x">one</b>two', ["/x", "/x"]),
+    ('<a href="/x">one<table><tr><td>two<a href="/y">three</table>four</a>five', ["/x", "/y"]),
+    ('<!DOCTYPE html><p><a href="/x">one<table><td>two</table>three', ["/x", "/x"]),
+    ('<p><a href="/x">one<table><td>two</table>three', ["/x"]),
 ])
 def test_a_link_left_open_goes_on_in_the_next_block(html, hrefs):
     assert parse_html(html)[1] == hrefs
 
 
-@pytest.mark.parametrize("unit", ["<!-- c -->", "<b></i>", "</x>", "<div><p>", "<table>x"])
+@pytest.mark.parametrize("unit", ["<!-- c -->", "<b></i>", "</x>", "<div><p>", "<table>x", "<!-- c --!>", "<a href=x><div>", "<b><div></b>", "<a href=1><table><td>", "<script><!--"])
 def test_time_grows_with_the_length_of_the_page(unit):
     start = time.perf_counter()
     parse_html(unit * (500_000 // len(unit)))
     assert time.perf_counter() - start < 3
 
 
+def test_what_a_link_leaves_in_open_blocks_is_text_of_its_copies():
+    assert parse_anchors('<a href="/x">one<p>two</p>three<div>four<p>five</a>six') == [("/x", "one two three "), ("/x", "four "), ("/x", "five ")]
+
+
 def test_script_text_does_not_end_early():
     html = '<script>var s = "</p>"; if (a < b) {}</script><p>after</p>'
     assert parse_html(html) == ("after ", [])
