@@ -119,7 +119,7 @@ class _Scan:
     """
 
     __slots__ = (
-        "nodes", "buf", "hrefs", "mode", "quirks", "open", "where", "blocks", "items", "bounds", "link", "link_at", "outer_links", "tables",
+        "nodes", "buf", "hrefs", "mode", "quirks", "open", "where", "blocks", "items", "bounds", "link", "link_at", "outer_links", "around", "tables",
         "link_texts", "link_text", "marks",
     )
 
@@ -141,6 +141,8 @@ class _Scan:
         self.link: list[str] | None = None
         self.link_at = -1
         self.outer_links: list[tuple] = []
+        # Text nodes of the nearest open link around the present cell.
+        self.around: list[str] | None = None
         # Of each open table: nodes before it, whether a cell is open, whether loose text continues the last of those nodes.
         self.tables: list[list] = []
         # Text nodes inside the link of each href, those of the last link, and how many there were as each open block in it began.
@@ -162,7 +164,9 @@ class _Scan:
         if tag in BOUNDS:
             self.bounds.append(at)
             if tag != "table":
-                self.outer_links.append((self.link, self.link_at, self.link_text, self.marks))
+                self.outer_links.append((self.link, self.link_at, self.link_text, self.marks, self.around))
+                if self.link_at >= 0:
+                    self.around = self.link_text
                 self.link, self.link_at, self.marks = None, -1, []
 
     def pop_to(self, at: int) -> None:
@@ -173,7 +177,7 @@ class _Scan:
             if tag:
                 where[tag].pop()
                 if tag in BOUNDS and tag != "table":
-                    self.link, self.link_at, self.link_text, self.marks = self.outer_links.pop()
+                    self.link, self.link_at, self.link_text, self.marks, self.around = self.outer_links.pop()
         if self.blocks and self.blocks[-1] >= at:
             for places in (self.blocks, self.items, self.bounds):
                 while places and places[-1] >= at:
@@ -247,8 +251,7 @@ class _Scan:
 
     def loose_text(self, data: str) -> None:
         before, _, continues = self.tables[-1]
-        if self.link_at >= 0:
-            self.link_text.append(data)
+        self.add_to_link(data)
         if continues and before:
             before[-1] += data
         else:
@@ -265,12 +268,17 @@ class _Scan:
             before.extend(self.nodes)
             self.nodes = before
 
+    def add_to_link(self, node: str) -> None:
+        if self.link_at >= 0:
+            self.link_text.append(node)
+        elif self.around is not None:
+            self.around.append(node)
+
     def flush(self) -> None:
         if self.buf:
             self.nodes.append("".join(self.buf))
             self.buf = []
-            if self.link_at >= 0:
-                self.link_text.append(self.nodes[-1])
+            self.add_to_link(self.nodes[-1])
 
     def text(self, data: str) -> None:
         data = data.replace("\x00", "")
@@ -299,8 +307,7 @@ class _Scan:
         if tag not in HIDDEN_TEXT_ELEMENTS and data:
             data = data.replace("\x00", "�")
             self.nodes.append(data)
-            if self.link_at >= 0:
-                self.link_text.append(data)
+            self.add_to_link(data)
 
     def start(self, tag: str) -> None:
         if self.mode == "body" and (tag in ("html", "body", "head") or (not self.tables and tag in TABLE_ONLY)):
