@@ -25,6 +25,7 @@ from crawlspan.operators import reports as RP
 from crawlspan.operators import repair as RR
 from crawlspan.operators import seen as SN
 from crawlspan.operators import text as TX
+from crawlspan.plans import backlog as BL
 from crawlspan.plans import crawl as CR
 from crawlspan.plans import fetching as FC
 from crawlspan.sources import archive as AR
@@ -623,21 +624,42 @@ def fetching_crawl(spark: SparkSession, d: str, out: str | None = None, transpor
     return tried.select("url", PG.url_key().alias("url_key"), "depth", "final_url", "status")
 
 
-def crawl_to_depth(spark: SparkSession, d: str, run_id: int = 1) -> DataFrame:
-    """The crawl from the start list, cut off at the run's depth limit."""
+def crawl_to_depth(spark: SparkSession, d: str, run_id: int = 1, out: str | None = None) -> DataFrame:
+    """The crawl from the start list, cut off at the run's depth limit; with the same ``out``, it goes on after a stop."""
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
-    return _crawl_site_rows(spark, d, max_depth=run["max_depth"])
+    return _crawl_site_rows(spark, d, max_depth=run["max_depth"], state_dir=out or new_output(spark, "crawl_to_depth"))
 
 
-def scoped_crawl(spark: SparkSession, d: str, run_id: int = 4) -> DataFrame:
-    """A crawl under one run's depth limit, URL patterns and robots rules, with each URL's outcome."""
+def scoped_crawl(spark: SparkSession, d: str, run_id: int = 4, out: str | None = None) -> DataFrame:
+    """A crawl under one run's depth limit, URL patterns and robots rules, with each URL's outcome.
+
+    With the same ``out``, it goes on after a stop.
+    """
     run = FR.run_settings(_t(spark, d, "crawl_runs"), run_id)
     fetches = _fr(spark, d)
     scope = CR.Scope(run["include_pattern"], run["exclude_pattern"], _t(spark, d, "robots_rules"))
-    reached = CR.crawl(spark, _t(spark, d, "start_urls"), fetches, max_depth=run["max_depth"], scope=scope)
+    out = out or new_output(spark, "scoped_crawl")
+    reached = CR.crawl(spark, _t(spark, d, "start_urls"), fetches, state_dir=out, max_depth=run["max_depth"], scope=scope)
     return CR.crawl_result(reached, fetches, with_outcome=True)
 
 
+def backlog_crawl(
+    spark: SparkSession, d: str, run_id: int = 6, capacity: int | str | None = "of the run", out: str | None = None, rounds: int | None = None
+) -> DataFrame:
+    """The crawl from the start list with at most ``capacity`` URLs tried in a round (by default the run's frontier limit; None: no limit).
+
+    The rest wait for later rounds. How many each round tried and put off is written to ``report`` below ``out``. With the same
+    ``out`` the crawl goes on after a stop, or after so many ``rounds``.
+    """
+    run, fetches = FR.run_settings(_t(spark, d, "crawl_runs"), run_id), _fr(spark, d)
+    capacity = run["frontier_cap"] if capacity == "of the run" else capacity
+    out = out or new_output(spark, "backlog_crawl")
+    tried = BL.backlog_crawl(spark, _t(spark, d, "start_urls"), fetches, f"{out}/state", capacity, rounds)
+    versioned.write_version(BL.round_report(spark, f"{out}/state"), f"{out}/report")
+    captures = PG.captures(fetches, ["status"]).select("url", "status")
+    return tried.join(captures, "url", "left").select("url", "url_key", "depth", "status", "round", "put_off")
+
+
 def resume_crawl(spark: SparkSession, d: str, stop_after_round: int = 1) -> DataFrame:
     """Stop a crawl after a round, then resume it from its written state."""
     fetches = _fr(spark, d)

@@ -1,8 +1,8 @@
 """Breadth-first crawl over captured fetches, one Spark round per depth.
 
 The link graph (canonical same-host links of pages whose capture is good) is
-built once and hash-partitioned by source URL. Each round joins the current
-frontier to it, removes every URL already reached (an anti-join against the
+built once and stored in buckets by source URL. Each round shuffles its frontier to
+these buckets, while the links stay where they are, removes every URL already reached (an anti-join against the
 frontiers of earlier rounds) and writes the next frontier as its own folder.
 A round folder counts only when its write committed (``_SUCCESS``), so a crawl
 stopped at any point resumes from the last complete round; a half-written
@@ -13,6 +13,8 @@ plan of round d does not grow with d.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,9 @@ FRONTIER = StructType([
 ])
 
 
+LINKS = ["src_url", "dst_url"]
+
+
 @dataclass
 class Scope:
     """Admission tests applied to every URL before it is tried."""
@@ -97,9 +102,30 @@ class CrawlState:
         path = f"{self.root}/frontier/r{d:05d}-{uuid.uuid4().hex}"
         frontier.select([f.name for f in FRONTIER.fields]).write.mode("errorifexists").parquet(path)
 
-    def edges_path(self) -> str:
-        """Versioned table of the crawl's link graph."""
-        return f"{self.root}/edges"
+    def write_links(self, links: DataFrame) -> None:
+        """Write the crawl's links (src_url, dst_url), bucketed and sorted by source."""
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        name = f"crawl_links_{uuid.uuid4().hex}"
+        dealt = links.select(*LINKS).repartition(n, "src_url")
+        dealt.write.bucketBy(n, "src_url").sortBy("src_url").option("path", f"{self.root}/links/of{n}-{name}").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # its files stay
+
+    @contextmanager
+    def links(self) -> Iterator[DataFrame | None]:
+        """The stored links as a bucketed table that exists as long as the context; None when none are complete."""
+        base = self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/links")
+        found = [st.getPath() for st in self._fs.listStatus(base)] if self._fs.exists(base) else []
+        done = [p for p in found if self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        if not done:
+            yield None
+            return
+        n, name = done[0].getName()[2:].split("-")[0], f"crawl_links_{uuid.uuid4().hex}"
+        columns, place = ", ".join(f"{c} STRING" for c in LINKS), done[0].toString().replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (src_url) SORTED BY (src_url) INTO {n} BUCKETS LOCATION '{place}'")
+        try:
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _capture_columns(fetches: DataFrame) -> DataFrame:
@@ -134,15 +160,21 @@ def _admit(frontier: DataFrame, scope: Scope) -> DataFrame:
     return dec.select("url", "depth", outcome.isNull().alias("tried"), outcome.alias("outcome"))
 
 
-def _prepare_edges(spark: SparkSession, state: CrawlState, fetches: DataFrame, links: DataFrame | None) -> DataFrame:
-    from crawlspan.sources import versioned
+@contextmanager
+def stored_links(spark: SparkSession, state: CrawlState, fetches: DataFrame, links: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The crawl's link graph as ``CrawlState.links`` gives it, written first if it isn't there."""
+    with state.links() as found:
+        if found is not None:
+            yield found
+            return
+    state.write_links(link_graph(spark, fetches, links))
+    with state.links() as found:
+        yield found
 
-    path = state.edges_path()
-    latest = versioned.latest_path(spark, path)
-    if latest is None:
-        versioned.write_version(link_graph(spark, fetches, links), path)
-        latest = versioned.latest_path(spark, path)
-    return spark.read.parquet(latest)
+
+def links_from(links: DataFrame, urls: DataFrame) -> DataFrame:
+    """(url) that the given pages (url) link to, each once."""
+    return links.join(urls.select(F.col("url").alias("src_url")), "src_url", "left_semi").select(F.col("dst_url").alias("url")).distinct()
 
 
 def crawl(
@@ -162,10 +194,13 @@ def crawl(
     the loop early, as an interruption would. ``links`` optionally supplies the
     canonical links of the current pages, to share a parse with other outputs.
     """
-    scope = scope or Scope()
     state = CrawlState(spark, state_dir or f"{work_dir(spark)}/crawl/{uuid.uuid4().hex}")
-    edges = _prepare_edges(spark, state, fetches, links)
+    with stored_links(spark, state, fetches, links) as graph:
+        return state.read_seen(_crawl_rounds(state, graph, seeds, max_depth, scope or Scope(), stop_after_round))
+
 
+def _crawl_rounds(state: CrawlState, graph: DataFrame, seeds: DataFrame, max_depth: int | None, scope: Scope, stop_after_round: int | None) -> int:
+    """Write all rounds that are missing; returns the number of the last."""
     d = state.last_complete()
     if d < 0:
         start = seeds.select("url").filter(F.col("url").isNotNull()).distinct().withColumn("depth", F.lit(0))
@@ -176,15 +211,14 @@ def crawl(
             break
         if max_depth is not None and d >= max_depth:
             break
-        current = state.read_round(d).filter(F.col("tried")).select(F.col("url").alias("src_url"))
+        current = state.read_round(d).filter(F.col("tried"))
         # Nothing tried means nothing found: the crawl is complete.
         if current.isEmpty():
             break
-        targets = edges.join(current, "src_url", "left_semi").select(F.col("dst_url").alias("url")).distinct()
-        new = targets.join(state.read_seen(d).select("url"), "url", "left_anti").withColumn("depth", F.lit(d + 1))
+        new = links_from(graph, current).join(state.read_seen(d).select("url"), "url", "left_anti").withColumn("depth", F.lit(d + 1))
         state.write_round(d + 1, _admit(new, scope))
         d += 1
-    return state.read_seen(d)
+    return d
 
 
 def crawl_result(reached: DataFrame, fetches: DataFrame, with_outcome: bool = False) -> DataFrame:

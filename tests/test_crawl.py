@@ -5,7 +5,7 @@ import os
 import pytest
 
 import frames
-from brute import Corpus, crawl, read, sha
+from brute import Corpus, crawl, good, read, sha
 from crawlspan import jobs
 from crawlspan.operators.frontier import run_settings
 from crawlspan.plans import crawl as CR
@@ -156,3 +156,72 @@ def test_crawl_ignores_partitioning(spark, case, scratch):
         _same(_rows(crawl(folder, c)), reached)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def backlogged(folder, corpus, capacity):
+    """{url: (depth, round, put off)} by a plain crawl that tries so many URLs in a round."""
+    whole = crawl(folder, corpus)
+    waiting, tried, done = {u: (0, 0) for u, (depth, _, _) in whole.items() if not depth}, {}, 0
+    while waiting:
+        now = sorted(waiting, key=lambda u: (waiting[u][0], sha(u)))[:capacity]
+        found = {}
+        for url in now:
+            depth, since = waiting.pop(url)
+            tried[url] = depth, done, done - since
+            if url in corpus.captures and good(corpus.captures[url]):
+                for _, target in corpus.links.get(url, []):
+                    found[target] = min(depth + 1, found.get(target, depth + 1))
+        done += 1
+        waiting |= {u: (depth, done) for u, depth in found.items() if u not in tried and u not in waiting}
+    return {u: (depth, whole[u][1], *tried[u][1:]) for u, (depth, _, _) in tried.items()}
+
+
+@pytest.mark.parametrize("limited", [True, False])
+def test_backlog_crawl_loses_nothing_and_goes_on_after_a_stop(spark, case, scratch, limited):
+    folder, c = case
+    capacity = len(crawl(folder, c)) // 6 if limited else None
+    want = backlogged(folder, c, capacity)
+    jobs.backlog_crawl(spark, folder, capacity=capacity, out=scratch, rounds=2)
+    got = jobs.backlog_crawl(spark, folder, capacity=capacity, out=scratch)
+    _same([(u, sha(u), *row) for u, row in want.items()], got)
+    assert {(u, row[0], row[1]) for u, row in want.items()} == {(u, depth, status) for u, (depth, status, _) in crawl(folder, c).items()}
+    report = {r["round"]: (r["tried"], r["put_off"]) for r in spark.read.parquet(f"{scratch}/report/v00000002").collect()}
+    rounds = [row[2] for row in want.values()]
+    assert {i: n for i, (n, _) in report.items() if n} == {i: rounds.count(i) for i in set(rounds)}
+    assert capacity is None or max(n for n, _ in report.values()) == capacity
+    assert sum(n for _, n in report.values()) == sum(row[3] for row in want.values())
+
+
+def test_backlog_crawl_needs_room_for_a_url(spark, case):
+    with pytest.raises(ValueError):
+        jobs.backlog_crawl(spark, case[0], capacity=0)
+
+
+@pytest.mark.parametrize("job,with_outcome", [(jobs.crawl_to_depth, False), (jobs.scoped_crawl, True)])
+def test_crawls_of_a_run_go_on_after_a_stop(spark, case, scratch, job, with_outcome):
+    """Of a finished crawl only the first round is left, as after a stop; the links are not built again."""
+    import shutil
+
+    folder, _ = case
+    whole = frames.spark_rows(job(spark, folder, out=f"{scratch}/whole"))
+    os.makedirs(f"{scratch}/stopped/frontier")
+    shutil.copytree(f"{scratch}/whole/links", f"{scratch}/stopped/links")
+    for name in os.listdir(f"{scratch}/whole/frontier"):
+        if name.startswith("r00000"):
+            shutil.copytree(f"{scratch}/whole/frontier/{name}", f"{scratch}/stopped/frontier/{name}")
+    _same(whole, job(spark, folder, out=f"{scratch}/stopped"))
+    assert os.listdir(f"{scratch}/stopped/links") == os.listdir(f"{scratch}/whole/links")
+
+
+def test_a_round_shuffles_its_frontier_but_not_the_links(spark, case, scratch):
+    folder, _ = case
+    state = CR.CrawlState(spark, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with CR.stored_links(spark, state, read_table(spark, folder, "fetch_results")) as links:
+            frontier = read_table(spark, folder, "start_urls").select("url")
+            plan = links.join(frontier.withColumnRenamed("url", "src_url"), "src_url", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert not spark.sql("SHOW TABLES LIKE 'crawl_links*'").collect()
