@@ -20,9 +20,11 @@ from crawlspan.operators import index as IX
 from crawlspan.operators import links as LK
 from crawlspan.operators import pages as PG
 from crawlspan.operators import rank as RK
+from crawlspan.operators import recrawl as RC
 from crawlspan.operators import redirects as RD
 from crawlspan.operators import reports as RP
 from crawlspan.operators import repair as RR
+from crawlspan.operators import search as SR
 from crawlspan.operators import seen as SN
 from crawlspan.operators import text as TX
 from crawlspan.plans import backlog as BL
@@ -105,6 +107,16 @@ def changed_pages(spark: SparkSession, d: str) -> DataFrame:
     return PG.changed_pages(_fr(spark, d))
 
 
+def recrawl_plan(spark: SparkSession, d: str, as_of: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc), path: str | None = None) -> DataFrame:
+    """How likely each page has changed by ``as_of``, written as the next frontier at ``path``, likeliest change first."""
+    out = path or new_output(spark, "recrawl_plan")
+    versioned.write_version(RC.change_history(_fr(spark, d), as_of), f"{out}/history")
+    plan = RC.recrawl_plan(versioned.read_latest(spark, f"{out}/history"), as_of)
+    first = [F.col("p_changed").desc_nulls_last(), F.col("url")]
+    versioned.write_version(plan.repartitionByRange(*first).sortWithinPartitions(*first), f"{out}/frontier")
+    return versioned.read_latest(spark, f"{out}/frontier")
+
+
 def host_fetch_summary(spark: SparkSession, d: str) -> DataFrame:
     """Crawl health per stored host: fetches, good pages, failures, URLs, body bytes."""
     return RP.host_fetch_summary(_fr(spark, d))
@@ -207,20 +219,41 @@ def corpus_top_terms(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
     return IX.corpus_top_terms(tf, k)
 
 
-def term_search(spark: SparkSession, d: str, words: list[str] | None = None, k: int = 10) -> DataFrame:
-    """Search the current pages; without words, searches the two terms on the most pages."""
-    fetches = _fr(spark, d)
-    tf = TX.term_frequencies(spark, fetches)
-    if words is None:
+def term_search(spark: SparkSession, d: str, words: list[str] | None = None, k: int = 10, index: str | None = None) -> DataFrame:
+    """Search the current pages; without words, searches the two terms on the most pages.
+
+    With ``index``, a folder that ``inverted_index`` wrote, the answer comes from there: only files with the terms are read.
+    """
+    if index is not None:
+        tf = IX.postings_long(versioned.read_latest(spark, f"{index}/postings"))
+    elif words is not None:
+        tf = TX.term_frequencies(spark, _fr(spark, d))
+    else:
         # The term counts feed two jobs here (picking the words, then the search); write them once.
-        out = new_output(spark, "term_search")
-        versioned.write_version(tf, out)
-        tf = versioned.read_latest(spark, out)
+        tf = write_terms(spark, d, new_output(spark, "term_search"))
+    if words is None:
         top = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).orderBy(F.col("df").desc(), "term").limit(2)
         words = [r["term"] for r in top.collect()]
     return IX.term_search(spark, tf, words, k)
 
 
+def search_pages(
+    spark: SparkSession, d: str, queries: tuple[str, ...] = ("more privacy", "Lanterncove docs"), k: int = 10, index: str | None = None
+) -> DataFrame:
+    """The ``k`` most relevant URLs for each query, by the words on pages and in the links to them.
+
+    The search index is built once at ``index``; later calls with that folder answer from it and parse no page.
+    """
+    path = index or new_output(spark, "search_pages")
+    if versioned.latest_path(spark, f"{path}/index") is None:
+        fetches = _fr(spark, d)
+        pages = TX.parse_pages(spark, PG.current_pages(fetches, ["body", "fetched_at", "fetch_id"]))
+        terms = TX.count_terms(pages.select("url", F.col("parsed.text").alias("text")), ["url"])
+        versioned.write_version(SR.weights(terms, LK.anchor_terms(spark, fetches)), f"{path}/weights")
+        versioned.write_version(SR.search_index(versioned.read_latest(spark, f"{path}/weights")), f"{path}/index")
+    return SR.search(spark, versioned.read_latest(spark, f"{path}/index"), list(queries), k)
+
+
 def update_index(spark: SparkSession, d: str, run_id: int = 5, path: str | None = None) -> DataFrame:
     """What one run changes in the term index; the index at ``path`` gets the changes as its next version.
 
