@@ -90,7 +90,12 @@ def _without(least_words: int):
             lines = text.split("\n")
             full = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
             words = np.concatenate([[0], np.cumsum([len(_WORD.findall(lines[i])) for i in full])])
-            drop = {full[q] for r in found if words[r["p"] + r["length"]] - words[r["p"]] >= least_words for q in range(r["p"], r["p"] + r["length"])}
+            # Runs overlap, one for each line of a long copy: count where they begin and end instead of listing their lines.
+            begin, end = (np.array([r["p"] + (r["length"] if last else 0) for r in found]) for last in (False, True))
+            long = words[end] - words[begin] >= least_words
+            size = len(full) + 1
+            inside = np.cumsum(np.bincount(begin[long], minlength=size) - np.bincount(end[long], minlength=size)) > 0
+            drop = {full[i] for i in np.flatnonzero(inside)}
             made.append({"text": "\n".join(x for i, x in enumerate(lines) if i not in drop), "removed": len(drop)})
         return pa.array(made, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
 

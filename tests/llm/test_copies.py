@@ -147,3 +147,68 @@ def test_repeated_lines_without_spaces_go(spark, scratch):
     first, second = (r.text for r in sorted(got, key=lambda r: r.doc_id))
     assert first == rows[0][1]
     assert second.split("\n") == [x for x in rows[1][1].split("\n") if x not in long]
+
+
+def test_two_copies_of_a_very_long_text_are_cut_quickly(spark):
+    import time
+
+    import pyarrow as pa
+
+    n, began = 100_000, time.process_time()
+    text = "\n".join(f"one two three four {i}" for i in range(n))
+    runs = [{"p": i, "length": n - i} for i in range(n - 1)]
+    kind = pa.list_(pa.struct([("p", pa.int64()), ("length", pa.int64())]))
+    cut = repeated_lines._without(8).func(pa.array([text]), pa.array([runs], kind)).to_pylist()[0]
+    assert cut == {"text": "", "removed": n}
+    assert time.process_time() - began < 10
+
+
+def plain_alignment(window: bytes, region: bytes, slack: int) -> int:
+    """Least edits between a window and a part of the region that starts at most ``slack`` bytes in, by the whole table."""
+    last = [0 if j <= slack else 99 for j in range(len(region) + 1)]
+    for i, byte in enumerate(window, 1):
+        now = [last[0] + 1]
+        for j in range(1, len(region) + 1):
+            now.append(min(last[j - 1] + (region[j - 1] != byte), last[j] + 1, now[-1] + 1))
+        last = now
+    return min(last)
+
+
+def test_alignment_of_many_windows_equals_the_whole_table():
+
+    rng, slack = random.Random(4), passages.EDITS * 3 + 2
+    windows, regions = [], []
+    for i in range(60):
+        window = bytes(rng.choices(b"abcd ", k=rng.choice([30, 80])))
+        region = bytearray(window)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(region))
+            region[at : at + rng.randint(0, 1)] = bytes(rng.choices(b"abcd ", k=rng.randint(0, 1)))
+        windows.append(window)
+        regions.append(bytes(rng.choices(b"xyz", k=rng.randint(3, 8))) + bytes(region) + b"xyz")
+    padded = lambda rows, n: np.array([list(r[:n].ljust(n, b"~")) for r in rows], np.uint8)
+    sizes = lambda rows: np.array([len(r) for r in rows])
+    edits, start, end = passages.align(padded(windows, 80), sizes(windows), padded(regions, 81 + slack), sizes(regions), slack)
+    for i, (window, region) in enumerate(zip(windows, regions)):
+        want = plain_alignment(window, region, slack)
+        if want <= passages.EDITS:
+            assert edits[i] == want
+            assert plain_alignment(window, region[start[i] : end[i]], 0) <= want + 1 and 0 <= start[i] <= slack
+
+
+def test_indented_code_is_compared_without_its_indents():
+    import time
+
+    import pyarrow as pa
+
+    rng = random.Random(2)
+    name = lambda: "".join(rng.choices("abcdefgh", k=6))
+    line = lambda: " " * rng.choice([4, 8, 12, 16, 20]) + rng.choice([f"for {name()} in range({name()}):", f"self.{name()} = {name()}({name()})", "# " + "-" * 60])
+    items = ["\n".join(line() for _ in range(12)) for _ in range(40)]
+    whole = lambda text: passages.compared(*passages.text_bytes(pa.array([text])))
+    index = passages.PassageIndex([whole(x)[0].tobytes() for x in items])
+    text = "\n".join(line() for _ in range(500)) + "\n" + items[7].replace("    ", "\t")
+    began = time.process_time()
+    plain, first, _ = whole(text)
+    assert [k for _, k in index.search(plain, np.asarray(first))] == [7]
+    assert time.process_time() - began < 10
