@@ -257,20 +257,22 @@ def search_pages(
 def update_index(spark: SparkSession, d: str, run_id: int = 5, path: str | None = None) -> DataFrame:
     """What one run changes in the term index; the index at ``path`` gets the changes as its next version.
 
-    A missing index is first built from the runs before. The stored index says which run it has come to, so
-    applying a run again leaves it as it is.
+    A missing index is first built from the runs before. The stored index says which run it has come to: runs left out
+    since then are applied first, and applying a run again leaves the index as it is.
     """
     fetches, path = _fr(spark, d), path or new_output(spark, "update_index")
     index, changes = f"{path}/index", f"{path}/changes"
     if versioned.latest_path(spark, index) is None:
         before = TX.term_frequencies(spark, fetches.filter(F.col("run_id") < run_id))
         versioned.write_version(before.withColumn("upto_run", F.lit(run_id - 1).cast("long")), index)
-    versioned.write_version(IX.index_changes(spark, fetches, run_id), changes)
-    changed = versioned.read_latest(spark, changes)
-    stored = versioned.read_latest(spark, index)
-    reached = stored.agg(F.max("upto_run")).first()[0]
-    if reached is None or reached < run_id:
-        versioned.write_version(IX.apply_changes(stored, changed).withColumn("upto_run", F.lit(run_id).cast("long")), index)
+    reached = versioned.read_latest(spark, index).agg(F.max("upto_run")).first()[0] or 0
+    between = fetches.select("run_id").filter(F.col("run_id").between(reached + 1, run_id - 1)).distinct()
+    for run in [*sorted(r["run_id"] for r in between.collect()), run_id]:
+        versioned.write_version(IX.index_changes(spark, fetches, run), changes)
+        changed = versioned.read_latest(spark, changes)
+        if run > reached:
+            stored = versioned.read_latest(spark, index)
+            versioned.write_version(IX.apply_changes(stored, changed).withColumn("upto_run", F.lit(run).cast("long")), index)
     return changed
 
 
@@ -793,6 +795,12 @@ def stream_failure_counts(spark: SparkSession, d: str, out: str | None = None) -
     return SF.stream_failure_counts(spark, d, "fetch_results.parquet", f"{out}/counts", f"{out}/checkpoint")
 
 
+def stream_fetch_wait(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Streaming: how long each discovered URL waits for its first fetch, and which still wait."""
+    out = out or new_output(spark, "stream_fetch_wait")
+    return SL.stream_fetch_wait(spark, d, "link_feed.parquet", "fetch_results.parquet", f"{out}/waits", f"{out}/checkpoint")
+
+
 def stream_ingest_pages(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Streaming page job: archive, term counts and links of arriving pages."""
     out = out or new_output(spark, "stream_ingest_pages")

@@ -71,6 +71,10 @@ def test_index_follows_the_runs(spark, folder, scratch):
         stored = versioned.read_latest(spark, f"{scratch}/index").select("url_key", "term", "freq")
         _same([(*k, n) for k, n in new.items()], stored)
     assert len(versioned.versions(spark, f"{scratch}/index")) == 3
+    # A run left out is applied before the one asked for.
+    jobs.update_index(spark, folder, run_id=8, path=scratch)
+    stored = versioned.read_latest(spark, f"{scratch}/index").select("url_key", "term", "freq")
+    _same([(*k, n) for k, n in _index(fetches).items()], stored)
 
 
 def _decoded(body, codec):
