@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlspan.llm.setup import numbered
+
 #: A task starts a new file once the current one has this many bytes.
 FILE_BYTES = 256 << 20
 _READ_BYTES = 1 << 16
@@ -109,9 +111,9 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     repeat id and payload one is the response. Read ``pages`` from stored tables: rows are
     numbered as they are read.
     """
-    rows = pages.select(
+    rows = numbered(pages).select(
         F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
-        F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8").alias("payload"), F.monotonically_increasing_id().alias("row"),
+        F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8").alias("payload"), F.col("_row").alias("row"),
     ).withColumn("sha1", F.sha1("payload"))
     order = F.struct(F.col("page_id").isNull().alias("late"), "page_id", "row")
     first = rows.select("sha1", order.alias("o")).groupBy("sha1").agg(F.min("o").alias("first"))
