@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from crawlspan.llm.setup import numbered
 
-#: A repeated run is deleted if it has this many words; shorter ones, like "Yes.", repeat by nature.
-LEAST_WORDS = 8
 _CHINESE_JAPANESE = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _THAI_LAO_BURMESE_KHMER = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
 #: Words as counted here. Where no spaces part them, characters are counted: two to a word, four or sixteen.
@@ -107,9 +105,10 @@ def _lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x, F.lit(" \t\r"))), lambda x: x != "")
 
 
-def without_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, folder: str, id_col: str = "doc_id", text: str = "text", least_words: int = 1) -> DataFrame:
     """The documents with later copies of repeated runs cut from the text column.
 
+    Every repeated run counts; with ``least_words``, short ones like "Yes." stay where they have fewer words than that.
     One column is added: ``lines_removed``. All rows stay, those left without text too; null texts stay null.
     Read ``docs`` from stored tables: rows are numbered as they are read.
     """

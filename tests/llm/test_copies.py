@@ -78,15 +78,16 @@ def kept_lines(rows, least_words):
     return [None if t is None else "\n".join(x for q, x in enumerate(t.split("\n")) if (d, q) not in drop) for d, (_, t) in enumerate(rows)]
 
 
-def test_later_copies_of_line_runs_go(spark, scratch):
+@pytest.mark.parametrize("least_words", [1, 8])
+def test_later_copies_of_line_runs_go(spark, scratch, least_words):
     prepare(spark)
     rng = random.Random(3)
     pool = ["short", "a line of five words", "another line with six words here", "Yes.", "", "  ", *(f"line {i} of its own" for i in range(8))]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 14)))) for i in range(40)]
     rows += [(40, rows[3][1] + "\n" + rows[5][1]), (41, None), (42, ""), (43, "same\n" * 40 + "end")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("text", "body")
-    got = {r.doc_id: r.body for r in repeated_lines.without_repeats(df.coalesce(1), f"{scratch}/lines", text="body").collect()}
-    assert [got[i] for i in range(len(rows))] == kept_lines(rows, repeated_lines.LEAST_WORDS)
+    got = {r.doc_id: r.body for r in repeated_lines.without_repeats(df.coalesce(1), f"{scratch}/lines", text="body", least_words=least_words).collect()}
+    assert [got[i] for i in range(len(rows))] == kept_lines(rows, least_words)
 
 
 def test_passages_with_edits_are_found_and_clean_texts_are_not(spark, made_up):
