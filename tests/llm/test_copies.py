@@ -144,7 +144,7 @@ def test_repeated_lines_without_spaces_go(spark, scratch):
     long = ["这是一段没有空格的重复文字它应当被删除", "これはくりかえしのながいぶんしょうです", "ข้อความนี้ยาวและไม่มีช่องว่างระหว่างคำเลย", "x/" * 70]
     short = ["是的。", "はい", "ใช่", "Yes."]
     rows = [(i, "\n".join(x for line in zip(long, short) for x in (line[0], f"own {i} {line[1]}", line[1], f"{line[1]} {i}"))) for i in range(2)]
-    got = repeated_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), f"{scratch}/lines").collect()
+    got = repeated_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), f"{scratch}/lines", least_words=8).collect()
     first, second = (r.text for r in sorted(got, key=lambda r: r.doc_id))
     assert first == rows[0][1]
     assert second.split("\n") == [x for x in rows[1][1].split("\n") if x not in long]
