@@ -120,13 +120,15 @@ class _Scan:
 
     __slots__ = (
         "nodes", "buf", "hrefs", "mode", "quirks", "open", "where", "blocks", "items", "bounds", "link", "link_at", "outer_links", "around", "tables",
-        "link_texts", "link_text", "marks",
+        "link_texts", "link_text", "marks", "places",
     )
 
     def __init__(self) -> None:
         self.nodes: deque[str] = deque()
         self.buf: list[str] = []
         self.hrefs: list[str] = []
+        # Start and end of each href's value as written; ``hrefs`` repeats those of links that are opened again.
+        self.places: list[tuple[int, int]] = []
         # 'before' (no head yet), 'head', 'after_head', 'body'
         self.mode = "before"
         self.quirks = True
@@ -410,9 +412,10 @@ def _read_tag(s: str, i: int, n: int, want_href: bool):
     """Read a tag's attributes from position i (just after the name).
 
     Returns (end_position, hrefs) where end_position is the index after '>',
-    or -1 when the body ends inside the tag (the tag is then dropped).
+    or -1 when the body ends inside the tag (the tag is then dropped). Each href
+    comes with the start and end of its value in ``s``.
     """
-    hrefs: list[str] = []
+    hrefs: list[tuple[str, int, int]] = []
     while True:
         while i < n and (s[i] in _WS or s[i] == "/"):
             i += 1
@@ -428,7 +431,7 @@ def _read_tag(s: str, i: int, n: int, want_href: bool):
         i = m.end()
         name = s[start:i].lower()
         i = _skip_ws(s, i, n)
-        value = None
+        value, begin = None, i
         if i < n and s[i] == "=":
             i = _skip_ws(s, i + 1, n)
             if i >= n:
@@ -438,16 +441,16 @@ def _read_tag(s: str, i: int, n: int, want_href: bool):
                 j = s.find(q, i + 1)
                 if j < 0:
                     return -1, hrefs
-                value = s[i + 1:j]
+                value, begin = s[i + 1:j], i + 1
                 i = j + 1
             elif q == ">":
                 value = ""
             else:
                 m = _UNQUOTED.match(s, i)
-                value = s[i:m.end()]
+                value, begin = s[i:m.end()], i
                 i = m.end()
         if want_href and name == "href":
-            hrefs.append(_decode_attribute(value) if value else "")
+            hrefs.append((_decode_attribute(value), begin, begin + len(value)) if value else ("", begin, begin))
 
 
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\t\n\f />]", re.IGNORECASE) for tag in RAW_TEXT_ELEMENTS | RCDATA_ELEMENTS}
@@ -542,7 +545,8 @@ def _scan(s: str) -> _Scan:
                 break
             st.start(tag)
             if tag == "a":
-                st.start_link(hrefs)
+                st.places += [(begin, stop) for _, begin, stop in hrefs]
+                st.start_link([href for href, _, _ in hrefs])
             i = end
             if tag in NEWLINE_EATING_ELEMENTS and tag != "textarea" and s.startswith("\n", i):
                 i += 1  # a newline right after the start tag is not content
@@ -595,3 +599,11 @@ def parse_body(body: bytes | None) -> tuple[str | None, list[str] | None]:
     if body is None:
         return None, None
     return parse_html(bytes(body).decode("utf-8", "replace"))
+
+
+def href_places(body: bytes) -> list[tuple[str, int, int]]:
+    """(href, start, end) for every href written in an <a> tag: its value as in parse_html and the bytes it takes up."""
+    # One character for each byte; markup is ASCII, so tags end where they do in the decoded text.
+    places = _scan(body.decode("latin-1").replace("\r", "\n")).places
+    values = (body[begin:end].decode("utf-8", "replace").replace("\r\n", "\n").replace("\r", "\n") for begin, end in places)
+    return [(_decode_attribute(value), begin, end) for value, (begin, end) in zip(values, places)]

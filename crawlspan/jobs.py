@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlspan.operators import browsable as BR
 from crawlspan.operators import frontier as FR
 from crawlspan.operators import index as IX
 from crawlspan.operators import links as LK
@@ -583,6 +584,16 @@ def repair_archive(spark: SparkSession, d: str, path: str | None = None) -> Data
     return repaired
 
 
+def browsable_export(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """Write the repaired archive's pages as files under ``folder``, linked with each other, and return them."""
+    out = new_output(spark, "browsable_export")
+    pages = BR.browsable_pages(spark, repair_archive(spark, d, f"{out}/repair"), _chains(spark, d, out))
+    versioned.write_version(pages, f"{out}/pages")
+    pages = versioned.read_latest(spark, f"{out}/pages")
+    AR.write_pages(pages, folder or f"{out}/files")
+    return pages
+
+
 # ---------------------------------------------------------------- crawl
 
 def _crawl_site_rows(spark: SparkSession, d: str, max_depth: int | None = None, state_dir: str | None = None) -> DataFrame:

@@ -158,7 +158,7 @@ MANIFEST = StructType([
 
 
 def _file_uri(folder: str) -> str:
-    """A URI for ``folder``: Hadoop-style ``file:/x`` and plain paths become ``file:///x``."""
+    """A URI for ``folder``: Hadoop-style ``file:/x`` and plain paths become ``file:///x``, ``s3a:`` becomes ``s3:``."""
     from urllib.parse import urlparse
 
     parsed = urlparse(folder)
@@ -166,7 +166,16 @@ def _file_uri(folder: str) -> str:
         import os
 
         return "file://" + os.path.abspath(parsed.path)
-    return folder
+    return "s3" + folder[3:] if parsed.scheme in ("s3a", "s3n") else folder
+
+
+def write_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write each page's ``html`` to its ``file_name`` under ``folder``; the other columns are returned, listed in its ``_manifest``."""
+    ship_package(pages.sparkSession)
+    named = pages.withColumnRenamed("html", "body").withColumn("codec", F.lit("identity"))
+    manifest = f"{folder.rstrip('/')}/_manifest"
+    named.mapInPandas(_write_files(folder), pages.drop("html").schema).write.mode("overwrite").parquet(manifest)
+    return pages.sparkSession.read.parquet(manifest)
 
 
 def _write_files(folder: str):
