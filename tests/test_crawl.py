@@ -8,6 +8,7 @@ import frames
 from brute import Corpus, crawl, good, read, sha
 from crawlspan import jobs
 from crawlspan.operators.frontier import run_settings
+from crawlspan.plans import backlog
 from crawlspan.plans import crawl as CR
 from crawlspan.sources.tables import read_table
 
@@ -225,3 +226,13 @@ def test_a_round_shuffles_its_frontier_but_not_the_links(spark, case, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
     assert not spark.sql("SHOW TABLES LIKE 'crawl_links*'").collect()
+
+
+def test_whole_rounds_of_one_depth_are_chosen_at_once(spark):
+    near = [(f"http://a.test/{i}", sha(f"http://a.test/{i}"), 0) for i in range(10)]
+    far = [("http://a.test/far", sha("http://a.test/far"), 1)]
+    waiting = spark.createDataFrame(near + far, "url string, url_key string, depth int")
+    rows, n = backlog.chosen(waiting, 3, 5)
+    want = {url: 5 + i // 3 if i < 9 else None for i, (url, _, _) in enumerate(sorted(near, key=lambda r: r[1]))}
+    assert n == 3 and {r["url"]: r["round"] for r in rows.collect()} == want | {far[0][0]: None}
+    assert backlog.chosen(waiting, 3, 5, most=2)[1] == 2
