@@ -136,23 +136,30 @@ def similar_groups(docs: DataFrame, folder: str, size: int, percent: int, id_col
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch.column("text")):
                 elements, first = sets_of(batch.column("text")[part], size)
-                found, start, least = signatures(elements, first, percent)
+                least = signatures(elements, first, percent)[2]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id")[part], pa.array(np.diff(first)), pa.array(_classes(elements, first)),
-                     pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(found.view(np.int64))),
-                     pa.array(least[:, 0]), pa.array(least[:, 1])],
-                    ["id", "n", "class", "signatures", "even", "odd"],
+                    [batch.column("id")[part], pa.array(np.diff(first)), pa.array(_classes(elements, first)), pa.array(least[:, 0]), pa.array(least[:, 1])],
+                    ["id", "n", "class", "even", "odd"],
                 )
 
-    rows.mapInArrow(sign, "id long, n long, class long, signatures array<long>, even long, odd long").write.parquet(f"{folder}/signed")
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch.column("text")):
+                elements, first = sets_of(batch.column("text")[part], size)
+                found, start, _ = signatures(elements, first, percent)
+                lists = pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(found.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(_classes(elements, first)), lists], ["class", "signatures"])
+
+    rows.mapInArrow(describe, "id long, n long, class long, even long, odd long").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     filled = signed.where("n > 0")
     together = Window.partitionBy("s")
-    members = filled.select("class", F.explode("signatures").alias("s"))
+    # Signatures take more room than texts. They are made anew for the shuffle, not stored as well; a text without words has none.
+    members = rows.mapInArrow(sign, "class long, signatures array<long>").select("class", F.explode("signatures").alias("s"))
     shared = members.withColumns({"a": F.min("class").over(together), "z": F.max("class").over(together)}).where("a <> z")
     shared.select("class", "s").distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared").withColumn("side", F.col("s").bitwiseAND(F.lit(1)))

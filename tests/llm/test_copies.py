@@ -53,6 +53,13 @@ def test_similar_groups_lose_no_link(spark, made_up, scratch, monkeypatch, size,
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == groups(rows, size, percent)
 
 
+def test_signatures_are_not_stored(spark, scratch, made_up):
+    prepare(spark)
+    df = spark.createDataFrame([(i, " ".join(made_up(300, i))) for i in range(20)], "doc_id long, text string")
+    similar_sets.similar_groups(df, f"{scratch}/similar", 5, 80)
+    assert not [c for c, kind in spark.read.parquet(f"{scratch}/similar/signed").dtypes if kind != "bigint"]
+
+
 def test_an_empty_table_has_no_groups(spark, scratch):
     prepare(spark)
     df = spark.createDataFrame([], "doc_id long, text string")
