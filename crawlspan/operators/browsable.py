@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, St
 from crawlspan.operators.links import describe_anchors
 from crawlspan.operators.numbering import hash_rank
 from crawlspan.operators.pages import url_key
-from crawlspan.session import ship_package
+from crawlspan.session import prepare
 
 
 _PLACE = StructType([StructField("href", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
@@ -56,7 +56,7 @@ def browsable_pages(spark: SparkSession, archive: DataFrame, chains: DataFrame)
     empty, lead to a place on their own page, to another host or to no page of the archive stay as written, and
     so do all links of pages without URL. Read ``archive`` from a stored table: it is read three times.
     """
-    ship_package(spark)
+    prepare(spark)
     pages = archive.where("html is not null").select("url_key", "url", "html")
     names = hash_rank(pages.select("url_key"), "url_key", out="n").select("url_key", F.format_string("page_%d.html", "n").alias("file_name"))
     written = pages.where("url is not null").select("url_key", F.col("url").alias("src_url"), F.explode(_places("html")).alias("at"))

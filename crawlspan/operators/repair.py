@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlspan.functions.codec import recoverable, recovered
 from crawlspan.operators.pages import good_page, latest_by, url_key
-from crawlspan.session import ship_package
+from crawlspan.session import prepare
 
 
 def known_urls(tables: list[DataFrame]) -> DataFrame:
@@ -24,7 +24,7 @@ def repaired_entries(spark: SparkSession, archive: DataFrame, fetches: DataFrame
     The greatest run with content wins. A run's content is its last readable entry or, without one, the
     run's last good fetch of the URL. Bodies are tested where they are read; only the winners' move.
     """
-    ship_package(spark)
+    prepare(spark)
     entries = archive.select("url_key", "run_id", "stored_at", recoverable("body", "codec").alias("readable"))
     runs = entries.groupBy("url_key", "run_id").agg(F.max(F.when(F.col("readable"), F.col("stored_at"))).alias("stored_at"))
     # Keys are hashed once for every known URL and matched with the archive's.

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from crawlspan.functions.codec import decode_col, decoded_length_col, gzip_col
 from crawlspan.operators.numbering import hash_rank
 from crawlspan.operators.pages import current_pages, latest_by, url_key
-from crawlspan.session import new_output, ship_package
+from crawlspan.session import new_output, prepare
 from crawlspan.sources import versioned
 from crawlspan.sources.tables import PAGE_ARCHIVE
 
@@ -27,7 +27,7 @@ class UndecodableEntry(RuntimeError):
 
 def entries_of_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archive rows for selected pages (url, run_id, fetched_at, body): gzip body under the URL key."""
-    ship_package(spark)
+    prepare(spark)
     return pages.select(
         url_key().alias("url_key"), "url", gzip_col("body").alias("body"), F.lit("gzip").alias("codec"),
         "run_id", F.col("fetched_at").alias("stored_at"),
@@ -57,7 +57,7 @@ def archive_scan(spark: SparkSession, archive: DataFrame, strict: bool = False)
 
     With ``strict`` the job fails on the first entry that does not decode.
     """
-    ship_package(spark)
+    prepare(spark)
     scanned = archive.select(
         "url_key", "url", "run_id", "stored_at", decode_col("body", "codec").alias("html")
     ).withColumn("ok", F.col("html").isNotNull())
@@ -121,7 +121,7 @@ def upsert_to(spark: SparkSession, table: str, fetches: DataFrame, run_id: int)
 
 def archive_integrity(spark: SparkSession, archive: DataFrame) -> DataFrame:
     """Per entry: key matches its URL, body decodes, and whether it is the latest of its key."""
-    ship_package(spark)
+    prepare(spark)
     newest = archive.groupBy("url_key").agg(F.max(F.struct("run_id", "stored_at")).alias("_newest"))
     # Decoded where the entries are read, so that no body goes through the join.
     entries = archive.select("url_key", "url", "run_id", "stored_at", decoded_length_col("body", "codec").isNotNull().alias("decode_ok"))
@@ -141,7 +141,7 @@ def reindex_entries(spark: SparkSession, archive: DataFrame) -> tuple[DataFrame,
     picked while still compressed, and only the winners are decoded, so
     decoded pages never cross the network.
     """
-    ship_package(spark)
+    prepare(spark)
     sized = archive.select(
         "url_key", "run_id", "stored_at", "body", "codec", decoded_length_col("body", "codec").alias("_n")
     )
@@ -171,7 +171,7 @@ def _file_uri(folder: str) -> str:
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write each page's ``html`` to its ``file_name`` under ``folder``; the other columns are returned, listed in its ``_manifest``."""
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     named = pages.withColumnRenamed("html", "body").withColumn("codec", F.lit("identity"))
     manifest = f"{folder.rstrip('/')}/_manifest"
     named.mapInPandas(_write_files(folder), pages.drop("html").schema).write.mode("overwrite").parquet(manifest)
@@ -205,7 +205,7 @@ def export_archive(spark: SparkSession, archive: DataFrame, folder: str) -> Data
     and decoded length alone. Bodies are shuffled once, still compressed, to
     find each key's latest, and decoded in the task that writes them.
     """
-    ship_package(spark)
+    prepare(spark)
     # Entries of one key, run and time are told apart by their bytes, so both passes pick the same one.
     order = ["run_id", "stored_at", "_sum", "codec"]
     entries = archive.select("url_key", "run_id", "stored_at", "body", "codec", F.crc32("body").alias("_sum"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField,
 
 from crawlspan.functions.urls import host_of
 from crawlspan.operators.pages import captures
-from crawlspan.session import ship_package
+from crawlspan.session import prepare
 
 RESPONSES = StructType([
     StructField("url", StringType()), StructField("host", StringType()), StructField("status", IntegerType()),
@@ -157,7 +157,7 @@ def fetch_pages(
 
     Without a pause the URLs of a host are spread over tasks.
     """
-    ship_package(spark)
+    prepare(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     planned = transport.prepare(frontier.select("url").withColumn("host", host_of("url")))
     return (in_turns(planned.repartition(n, "host")) if delay_ms else planned).mapInPandas(_fetch_partition(transport, delay_ms, timeout_s, user_agent), RESPONSES)

@@ -2,11 +2,14 @@
 
 import os
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import frames
 from brute import Corpus
 from crawlspan import jobs
+from crawlspan.operators import links, text
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -122,3 +125,13 @@ def test_href_stages(spark, case):
     _same(same, jobs.same_host_links(spark, folder))
     _same(resolved, jobs.resolve_links(spark, folder))
     _same(web, jobs.web_links(spark, folder))
+
+
+@pytest.mark.parametrize("job", ["pages"])
+def test_workers_get_few_rows_at_a_time(spark, job):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(setting)
+    rows = spark.range(0, 1200, 1, 1).select(F.lit("http://a.test/").alias("src_url"), F.lit("b").alias("href"), F.lit(b"<p>a").alias("body"))
+    text.parse_pages(spark, rows) if job == "pages" else links.describe_anchors(spark, rows)
+    size = F.pandas_udf(lambda urls: pd.Series([len(urls)] * len(urls)), "long")
+    assert rows.select(size("src_url").alias("n")).agg(F.max("n")).first()[0] <= 500
