@@ -127,7 +127,7 @@ def test_href_stages(spark, case):
     _same(web, jobs.web_links(spark, folder))
 
 
-@pytest.mark.parametrize("job", ["pages"])
+@pytest.mark.parametrize("job", ["pages", "anchors"])
 def test_workers_get_few_rows_at_a_time(spark, job):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.unset(setting)
