@@ -91,3 +91,10 @@ def test_postings_of_one_term_are_written_by_several_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(r.n for r in rows) == 20_000 and len({r.task for r in rows}) > 3
+
+
+def test_an_index_moves_its_postings_once(spark):
+    terms = spark.createDataFrame([(f"k{i}", f"t{i % 7}", 1) for i in range(50)], "url_key string, term string, freq long")
+    rows = inverted_index_rows(terms, max_postings=7)
+    assert "hashpartitioning(term" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {(r["term"], r["df"]) for r in rows.collect()} == {(f"t{i}", 8 if i == 0 else 7) for i in range(7)}
