@@ -27,3 +27,11 @@ def test_term_counts(spark, text, counts):
 def test_tokens_keep_order_and_drop_empty_pieces(spark):
     df = spark.createDataFrame([("  Hello, WORLD!! 42 ",)], "text string")
     assert df.select(token_array(F.col("text")).alias("t")).first()["t"] == ["hello", "world", "42"]
+
+
+def test_each_row_is_counted_by_itself(spark):
+    rows = [(1, "two one two"), (2, "two"), (3, None), (4, "of"), (None, "one")]
+    counts = count_terms(spark.createDataFrame(rows, "id int, text string"), ["id"])
+    assert sorted((r["id"] or 0, r["term"], r["freq"]) for r in counts.collect()) == [(0, "one", 1), (1, "one", 1), (1, "two", 2), (2, "two", 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
