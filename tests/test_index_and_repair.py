@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from brute import Corpus, current_pages, good, is_term, read, sha, tokens
 from crawlspan import jobs
 from crawlspan.functions.html import parse_anchors, parse_body
 from crawlspan.functions.urls import link_fields
+from crawlspan.operators.index import apply_changes
 from crawlspan.sources import versioned
 
 
@@ -77,6 +79,20 @@ def test_index_follows_the_runs(spark, folder, scratch):
     _same([(*k, n) for k, n in _index(fetches).items()], stored)
 
 
+def test_changes_meet_the_index_by_page(spark):
+    index = spark.createDataFrame([("a", "one", 1), ("a", "two", 2), ("b", "one", 3)], "url_key string, term string, freq bigint")
+    changes = spark.createDataFrame([("a", "one", 1, 0), ("a", "two", 2, 5), ("c", "one", 0, 1)], "url_key string, term string, old_freq bigint, new_freq bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        once = apply_changes(index, changes)
+        _same([("a", "two", 5), ("b", "one", 3), ("c", "one", 1)], once)
+        _same([("a", "two", 5), ("b", "one", 3), ("c", "one", 1)], apply_changes(once, changes))
+        dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", once._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert dealt_by and not any("term" in keys for keys in dealt_by)
+
+
 def _decoded(body, codec):
     try:
         if codec == "identity":
