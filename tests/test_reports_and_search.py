@@ -1,6 +1,7 @@
 """Link reports, search, statistics, per-run terms and frontier rounds against plain Python."""
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -210,3 +211,10 @@ def test_approx_unseen_with_default_sizing(spark, case):
     approx = {tuple(r) for r in jobs.approx_unseen_urls(spark, folder).collect()}
     assert approx <= exact
     assert len(exact) - len(approx) <= 2 * 0.001 * len(exact) + 3
+
+
+def test_host_terms_are_summed_without_grouping_by_page(spark, case):
+    plan = jobs.corpus_top_terms(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("term#" in keys for keys in grouped)
+    assert not any("term#" in keys and "url#" in keys for keys in grouped)
