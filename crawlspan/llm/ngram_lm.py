@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +86,17 @@ def spellings(texts: pa.Array, letters: np.ndarray) -> np.ndarray:
     return np.insert(total[ends] - total[starts] + letters[256], np.searchsorted(starts, offsets[1:]), 0.0)
 
 
+def spelt_sums(texts: pa.Array, first: np.ndarray, new: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Sum of ``spellings`` over each text's ``new`` tokens; only texts that have such tokens are spelt."""
+    sums = np.zeros(len(texts))
+    some = np.logical_or.reduceat(new, first[:-1])
+    if some.any():
+        spelt = np.where(new[np.repeat(some, np.diff(first))], spellings(texts.filter(pa.array(some)), letters), 0.0)
+        ends = np.cumsum(np.diff(first)[some])
+        sums[some] = np.add.reduceat(spelt, np.append(0, ends[:-1]))
+    return sums
+
+
 def _counts(texts: DataFrame, items: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(item, n) over all texts; tasks count before the shuffle."""
 
@@ -134,13 +146,15 @@ class CountFilter:
     def _levels(self, items: np.ndarray) -> np.ndarray:
         found = np.zeros(len(items), np.int64)
         at = np.arange(len(items))
-        segment = segment_of(items, self.n).astype(np.int64) - self.first
-        for _ in range(self.top):
-            there = np.ones(len(at), bool)
-            for bit in entry_bits(items[at], found[at] + 1, self.segments.shape[1] * 8):
-                there &= (self.segments[segment[at], bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            at = at[there]
-            found[at] += 1
+        size = self.segments.shape[1]
+        start = (segment_of(items, self.n).astype(np.int64) - self.first) * size
+        data = self.segments.reshape(-1)
+        for level in range(1, self.top + 1):
+            # One missing bit tells that an entry is absent, so its other bits aren't read.
+            for probe in range(PROBES):
+                bit = entry_bit(items[at], level, probe, size * 8)
+                at = at[(data[start[at] + (bit >> 3)] >> (bit & 7)) & 1 == 1]
+            found[at] = level
         return found
 
     def parts(self) -> Iterator[CountFilter]:
@@ -161,12 +175,11 @@ def segment_of(items: np.ndarray, n: int) -> np.ndarray:
     return (items >> np.uint64(40)) & np.uint64(n - 1)
 
 
-def entry_bits(items: np.ndarray, level: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """The bits of (item, level) entries in a segment of ``bits`` bits."""
-    first = mix(items + level.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+def entry_bit(items: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
+    """One of the PROBES bits of each (item, level) entry in a segment of ``bits`` bits."""
+    first = mix(items + np.array([level], np.uint64) * np.uint64(0xD1B54A32D192ED03))
     step = (first >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        yield (first + np.uint64(i) * step) % np.uint64(bits)
+    return ((first + np.uint64(probe) * step) % np.uint64(bits)).astype(np.int64)
 
 
 @dataclass
@@ -214,8 +227,8 @@ def _filter_of(counts: DataFrame, tokens: int) -> CountFilter:
         items = np.asarray(table["item"]).view(np.uint64)
         top, bits = np.asarray(table["level"]), np.zeros(size * 8, bool)
         for level in range(1, int(top.max()) + 1):
-            for bit in entry_bits(items[top >= level], np.full((top >= level).sum(), level), size * 8):
-                bits[bit] = True
+            for probe in range(PROBES):
+                bits[entry_bit(items[top >= level], level, probe, size * 8)] = True
         return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     segment = F.shiftrightunsigned("item", 40).bitwiseAND(F.lit(n - 1)).alias("segment")
@@ -257,19 +270,26 @@ def _scores_by_parts(rows: DataFrame, model: Model, text: str) -> DataFrame:
                     ends, levels = (first * 2).astype(np.int32), sent.value.levels(tokens)
                     column = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(levels.tobytes())])
                     new = sent.value.filter.covers(tokens) & (levels[:, 0] == 0)
-                    spelt = np.add.reduceat(np.where(new, spellings(batch.column(text)[part], sent.value.letters), 0.0), first[:-1])
+                    spelt = spelt_sums(batch.column(text)[part], first, new, sent.value.letters)
                     yield pa.RecordBatch.from_arrays([batch.column("_row")[part], column, pa.array(spelt)], ["_row", "levels", "spelt"])
 
         return rows.select("_row", text).mapInArrow(run, "_row long, levels binary, spelt double")
 
     totals = replace(model, filter=None, head=None, head_counts=None)
+    parts = [found(held) for held in model.filter.parts()]
+    n = len(parts)
 
     @F.arrow_udf("double")
     def summed(levels: pa.Array) -> pa.Array:
-        texts = (sum(np.frombuffer(x, np.uint8) for x in parts) for parts in levels.to_pylist())
-        return pa.array([float(totals.log10(x.reshape(-1, 2)).sum()) for x in texts], pa.float64())
-
-    levels = reduce(DataFrame.union, map(found, model.filter.parts()))
+        scores = np.zeros(len(levels))
+        held = [pc.list_element(levels, i) for i in range(n)]
+        for some in blocks(held[0]):
+            both = sum(np.frombuffer(b"".join(x[some].to_pylist()), np.uint8) for x in held).reshape(-1, 2)
+            ends = np.cumsum(np.asarray(pc.binary_length(held[0][some])) // 2)
+            scores[some] = np.add.reduceat(totals.log10(both), np.append(0, ends[:-1]))
+        return pa.array(scores)
+
+    levels = reduce(DataFrame.union, parts)
     return levels.groupBy("_row").agg(F.collect_list("levels").alias("levels"), F.sum("spelt").alias("spelt")).select(
         "_row", (summed("levels") + F.col("spelt")).alias("_score")
     )
@@ -309,13 +329,13 @@ def score(docs: DataFrame, model: Model, words: DataFrame, folder: str, text: st
                 rare_doc, rare_word = doc[~known][rare], tokens[~known][rare]
                 new = np.flatnonzero(np.concatenate([[True], (rare_doc[1:] != rare_doc[:-1]) | (rare_word[1:] != rare_word[:-1])])[: len(rare)])
                 ends = np.searchsorted(rare_doc[new], np.arange(len(first))).astype(np.int32)
-                score = np.zeros(len(tokens))
+                sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base)]
+                score = np.zeros(len(first) - 1)
                 if whole:
                     levels = model.levels(tokens)
-                    score = model.log10(levels) + np.where(levels[:, 0] == 0, spellings(batch.column(text)[part], model.letters), 0.0)
-                sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, score)]
+                    score = np.add.reduceat(model.log10(levels), first[:-1]) + spelt_sums(batch.column(text)[part], first, levels[:, 0] == 0, model.letters)
                 columns = [
-                    pa.array(np.diff(first)), *map(pa.array, sums),
+                    pa.array(np.diff(first)), *map(pa.array, [*sums, score]),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rare_word[new].view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.diff(np.append(new, len(rare))).astype(np.int32))),
                 ]

@@ -122,3 +122,25 @@ def test_a_filter_larger_than_one_part_scores_alike(spark, scratch, monkeypatch)
     assert all(math.isclose(parts[i].score, whole[i].score, rel_tol=1e-9) and parts[i][:-1] == whole[i][:-1] for i in whole)
     sent = [part.segments.nbytes for part in model.filter.parts()]
     assert len(sent) > 2 and max(sent) <= 6000
+
+
+def test_only_texts_with_new_words_are_spelt(monkeypatch):
+    texts = pa.array(["known new", None, "known", "", "new known newer"])
+    letters = -np.arange(1.0, 258.0)
+    tokens, first = ngram_lm.token_hashes(texts)
+    new = ~np.isin(tokens, ngram_lm.token_hashes(pa.array(["known"]))[0])
+    want = np.add.reduceat(np.where(new, ngram_lm.spellings(texts, letters), 0.0), first[:-1])
+    asked, spellings = [], ngram_lm.spellings
+    monkeypatch.setattr(ngram_lm, "spellings", lambda some, of: asked.extend(some.to_pylist()) or spellings(some, of))
+    assert np.allclose(ngram_lm.spelt_sums(texts, first, new, letters), want) and want[0] < 0 and want[2] == 0
+    assert asked == ["known new", "new known newer"]
+    assert not ngram_lm.spelt_sums(texts, first, np.zeros(len(tokens), bool), letters).any() and len(asked) == 2
+
+
+def test_an_absent_entry_is_given_up_at_its_first_missing_bit(monkeypatch):
+    """An empty filter has no bit of any item, so only the first is asked for."""
+    asked, entry_bit = [], ngram_lm.entry_bit
+    monkeypatch.setattr(ngram_lm, "entry_bit", lambda items, *of: asked.append(len(items)) or entry_bit(items, *of))
+    held = ngram_lm.CountFilter(np.zeros((256, 64), np.uint8), 0, 256, top=2)
+    assert not held.levels(np.arange(100, dtype=np.uint64)).any()
+    assert sum(asked) == 100
