similar_documents: read again only the texts that stand for their class

Symptom: shuffled data grew by a power of 1.17 of the input from 0.10 to 0.51 GB, and the last pass over the texts took 58 task seconds for 23,508 sets.
Evidence: that pass hashed all 256,410 texts and moved 32,542 sets, exact copies included, to drop the copies after the join. For every block of texts it also went through the whole list of wanted classes, which grows with the corpus.
Fix: documents are picked by id before their texts are hashed, by binary search in the sorted ids, so copies are neither hashed nor moved.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 577 -> 515 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 15531 -> 2361 s, shuffle 9.69 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 19.01 GB, longest task 316 -> 19 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 518 -> 475 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ from crawlspan.llm.words import blocks, mix, shingle_hashes, word_hashes
 TILE_SETS = 256
 #: Elements of a tile compared at a time.
 TILE_ELEMENTS = 4096
-#: Up to this many classes with possible partners (8 bytes each) are sent to the workers; more are joined.
+#: Up to this many ids of classes with possible partners (8 bytes each) are sent to the workers; more are joined.
 SENT_CLASSES = 1_000_000
+#: Stands for a null id among those sent.
+NO_ID = -(1 << 63)
 
 
 def sets_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +99,12 @@ def _classes(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(elements), owner, len(first) - 1) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def with_ids(batch: pa.RecordBatch, ids: np.ndarray) -> pa.RecordBatch:
+    """The rows whose id is in the sorted array ``ids``, which is searched, not read: it grows with the corpus."""
+    own = np.asarray(pc.fill_null(batch.column("id"), NO_ID))
+    return batch.filter(pa.array(np.searchsorted(ids, own, "left") < np.searchsorted(ids, own, "right")))
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (i, j) that connect the same sets as all pairs with a Jaccard similarity of ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
@@ -178,14 +187,16 @@ def similar_groups(docs: DataFrame, folder: str, size: int, percent: int, id_col
     n = wanted.count()
     sent = None
     if n <= SENT_CLASSES:
-        sent = spark.sparkContext.broadcast(np.sort(np.asarray(wanted.select("class").toArrow()["class"])))
+        sent = spark.sparkContext.broadcast(np.sort(np.asarray(pc.fill_null(wanted.select("id").toArrow()["id"], NO_ID))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # One document stands for its class; texts of the others aren't needed again.
+            batch = batch if sent is None else with_ids(batch, sent.value)
             for part in blocks(batch.column("text")):
                 elements, first = sets_of(batch.column("text")[part], size)
                 kinds = _classes(elements, first)
-                keep = np.flatnonzero(np.diff(first) > 0 if sent is None else np.isin(kinds, sent.value))
+                keep = np.flatnonzero(np.diff(first))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[part].take(pa.array(keep)), pa.array(kinds[keep]),
                      pa.array([elements[first[i] : first[i + 1]].tobytes() for i in keep], pa.binary())],

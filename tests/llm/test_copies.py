@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crawlspan.llm import passages, repeated_lines, similar_sets
@@ -60,6 +61,23 @@ def test_signatures_are_not_stored(spark, scratch, made_up):
     assert not [c for c, kind in spark.read.parquet(f"{scratch}/similar/signed").dtypes if kind != "bigint"]
 
 
+def test_only_texts_that_stand_for_a_class_are_read_again():
+    batch = pa.RecordBatch.from_pydict({"id": pa.array([7, None, 3, 7, 9, -4], pa.int64()), "text": list("abcdef")})
+    assert similar_sets.with_ids(batch, np.array([-4, 7, 8]))["text"].to_pylist() == ["a", "d", "f"]
+    assert similar_sets.with_ids(batch, np.array([similar_sets.NO_ID, 3]))["text"].to_pylist() == ["b", "c"]
+    assert similar_sets.with_ids(batch, np.array([], np.int64)).num_rows == 0
+
+
+def test_repeated_and_missing_ids_still_link(spark, scratch, made_up):
+    """One id has two texts with near copies of their own; other near copies have no id at all."""
+    prepare(spark)
+    a, b, c = (made_up(200, i) for i in (1, 2, 3))
+    rows = [(5, a), (5, b), (2, changed(a, 1, 1)), (1, changed(b, 1, 2)), (None, c), (None, changed(c, 1, 3)), (8, changed(c, 1, 4)), (None, ["alone"])]
+    rows = [(i, " ".join(text)) for i, text in [*rows, rows[0]]]
+    got = similar_sets.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/similar", 3, 90).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == groups(rows, 3, 90)
+
+
 def test_an_empty_table_has_no_groups(spark, scratch):
     prepare(spark)
     df = spark.createDataFrame([], "doc_id long, text string")
